@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from geopulse.functions.geo import address_part
 from geopulse.functions.text import location_key
 from geopulse.operators.joins import broadcast_if_bounded
+from geopulse.session import ship_package
 
 
 def best_hits(gazetteer: DataFrame) -> DataFrame:
@@ -104,6 +105,7 @@ def geocode_with_resolver(df: DataFrame, text_col: str, resolver_factory: Callab
                           cache_size: int = 100_000) -> DataFrame:
     """Add ``state`` and ``country`` from an outside resolver (null when it
     has no complete answer)."""
+    ship_package(df.sparkSession)
     udf = resolver_udf(resolver_factory, cache_size)
     geo = udf(F.col(text_col))
     resolved = df.withColumn("_geo", geo)
