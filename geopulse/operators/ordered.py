@@ -17,33 +17,33 @@ def previous_value(df: DataFrame, group: list[str], order: str, value: str, buck
                    out: str) -> DataFrame:
     """Add ``out``: ``value`` of the previous row in ``order`` within ``group``
     (null for the first row). ``order`` must be unique within a group."""
-    b = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy(*group, "_bucket").orderBy(order)
-    b = b.withColumn("_prev", F.lag(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).over(w))
-    last = (b.groupBy(*group, "_bucket")
-            .agg(F.max(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("_last")))
-    carry = (last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*group).orderBy("_bucket")))
-             .select(*group, "_bucket", "_carry"))
-    joined = b.join(carry, [*group, "_bucket"], "left")
-    return (joined.withColumn(out, F.coalesce(F.col("_prev"), F.col("_carry"))["v"])
-            .drop("_prev", "_carry", "_bucket"))
+    b = df.withColumn("_ov_bucket", bucket)
+    w = Window.partitionBy(*group, "_ov_bucket").orderBy(order)
+    b = b.withColumn("_ov_prev", F.lag(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).over(w))
+    last = (b.groupBy(*group, "_ov_bucket")
+            .agg(F.max(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("_ov_last")))
+    carry = (last.withColumn("_ov_carry", F.lag("_ov_last").over(Window.partitionBy(*group).orderBy("_ov_bucket")))
+             .select(*group, "_ov_bucket", "_ov_carry"))
+    joined = b.join(carry, [*group, "_ov_bucket"], "left")
+    return (joined.withColumn(out, F.coalesce(F.col("_ov_prev"), F.col("_ov_carry"))["v"])
+            .drop("_ov_prev", "_ov_carry", "_ov_bucket"))
 
 
 def last_marked(df: DataFrame, group: list[str], order: str, marker: str, value: str,
                 bucket: Column, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the latest row at or before each row (in
     ``order`` within ``group``) whose ``marker`` is true."""
-    b = df.withColumn("_bucket", bucket)
+    b = df.withColumn("_ov_bucket", bucket)
     marked = F.when(F.col(marker), F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
-    w = (Window.partitionBy(*group, "_bucket").orderBy(order)
+    w = (Window.partitionBy(*group, "_ov_bucket").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    b = b.withColumn("_here", F.max(marked).over(w))
-    last = b.groupBy(*group, "_bucket").agg(F.max(marked).alias("_last"))
-    wb = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.withColumn("_carry", F.max("_last").over(wb)).select(*group, "_bucket", "_carry")
-    joined = b.join(carry, [*group, "_bucket"], "left")
-    return (joined.withColumn(out, F.coalesce(F.col("_here"), F.col("_carry"))["v"])
-            .drop("_here", "_carry", "_bucket"))
+    b = b.withColumn("_ov_here", F.max(marked).over(w))
+    last = b.groupBy(*group, "_ov_bucket").agg(F.max(marked).alias("_ov_last"))
+    wb = Window.partitionBy(*group).orderBy("_ov_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.withColumn("_ov_carry", F.max("_ov_last").over(wb)).select(*group, "_ov_bucket", "_ov_carry")
+    joined = b.join(carry, [*group, "_ov_bucket"], "left")
+    return (joined.withColumn(out, F.coalesce(F.col("_ov_here"), F.col("_ov_carry"))["v"])
+            .drop("_ov_here", "_ov_carry", "_ov_bucket"))
 
 
 def sessions(df: DataFrame, group: str, ts: str, gap_seconds: int, bucket: Column) -> DataFrame:
@@ -55,7 +55,7 @@ def sessions(df: DataFrame, group: str, ts: str, gap_seconds: int, bucket: Colum
     starts = with_prev.withColumn("_start", F.col("_prev_ts").isNull() | (gap >= gap_seconds * 1_000_000))
     tagged = last_marked(starts, [group], ts, "_start", ts, bucket, "session_start")
     return (tagged.groupBy(group, "session_start")
-            .agg(F.max(ts).alias("_last"), F.count(F.lit(1)).alias("events"))
+            .agg(F.max(ts).alias("_ov_last"), F.count(F.lit(1)).alias("events"))
             .select(group, "session_start",
-                    (F.col("_last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+                    (F.col("_ov_last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
                     "events"))
