@@ -38,8 +38,14 @@ def lang_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
              .select("id", "lang", F.regexp_replace("text", _NOISE, " ").alias("clean")))
     usable = F.col("lang").isNotNull() & ~F.col("lang").isin(*UNUSABLE_LANGS)
     sizes = posts.where(usable).groupBy("lang").count().where(F.col("count") >= MIN_LABEL_POSTS)
-    labelled = posts.join(F.broadcast(sizes.select("lang")), "lang", "left_semi")
+    labels = sizes.select("lang")
+    labelled = posts.join(F.broadcast(labels), "lang", "left_semi")
     held = F.col("id").endswith("0")
+    if labels.limit(2).count() < 2:
+        # Fewer than two languages qualify: there is nothing to tell apart.
+        _write_metrics(spark, f"{work}/metrics", {"held_out_accuracy": None, "labels": [],
+                                                  "note": "fewer than two labels with enough posts"})
+        return spark.createDataFrame([], "id string, predicted_lang string")
     model = learn.train_text_classifier(labelled.where(~held), "clean", "lang")
     model.write().overwrite().save(f"{work}/model")
     test = learn.predict_labels(model, labelled.where(held), "clean", "predicted_lang")
@@ -63,6 +69,10 @@ def location_state_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     lk = lookup_table(spark, base_dir).select("key", "state")
     keyed = keys.join(lk, "key", "left").withColumn("_held", learn.code_point_sum(F.col("key")) % 10 == 0)
     resolved = keyed.where(F.col("state").isNotNull())
+    if resolved.select("state").distinct().limit(2).count() < 2:
+        _write_metrics(spark, f"{work}/metrics", {"held_out_accuracy": None,
+                                                  "note": "fewer than two states to learn"})
+        return spark.createDataFrame([], "key string, predicted_state string, confidence double")
     # Location keys are short: a small hashed space keeps the per-state
     # weight table (states x features) small.
     model = learn.train_text_classifier(resolved.where(~F.col("_held")), "key", "state",
