@@ -17,6 +17,7 @@ from pyspark.ml.feature import HashingTF, NGram, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geopulse.functions.text import collapse_whitespace, strip_whitespace
 
@@ -68,7 +69,7 @@ def accuracy(predicted: DataFrame, label_col: str, pred_col: str) -> float:
     return float(row["a"]) if row["a"] is not None else float("nan")
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(T.LongType())
 def code_point_sum(texts: pd.Series) -> pd.Series:
     """Sum of the Unicode code points of each text."""
     return texts.map(lambda t: sum(map(ord, t)) if isinstance(t, str) else None)
