@@ -35,24 +35,46 @@ def lang_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "lang-model")
     posts = (stored_tweets_current(spark, base_dir).where(F.col("text").isNotNull())
-             .select("id", "lang", F.regexp_replace("text", _NOISE, " ").alias("clean")))
+             .select("id", "lang", F.regexp_replace("text", _NOISE, " ").alias("clean"),
+                     F.col("text").startswith("RT @").alias("retweet")))
     usable = F.col("lang").isNotNull() & ~F.col("lang").isin(*UNUSABLE_LANGS)
     sizes = posts.where(usable).groupBy("lang").count().where(F.col("count") >= MIN_LABEL_POSTS)
     labels = sizes.select("lang")
     labelled = posts.join(F.broadcast(labels), "lang", "left_semi")
-    held = F.col("id").endswith("0")
     if labels.limit(2).count() < 2:
         # Fewer than two languages qualify: there is nothing to tell apart.
         _write_metrics(spark, f"{work}/metrics", {"held_out_accuracy": None, "labels": [],
                                                   "note": "fewer than two labels with enough posts"})
         return spark.createDataFrame([], "id string, predicted_lang string")
-    model = learn.train_text_classifier(labelled.where(~held), "clean", "lang")
+    held = F.col("id").endswith("0")
+    train, test = labelled.where(~held), labelled.where(held)
+    # Retweets copy another post's text but carry a label of their own, so the
+    # text model learns from original posts. For retweets the job keeps the
+    # text model or the most common retweet label, whichever is right more
+    # often on the training retweets.
+    model = learn.train_text_classifier(train.where(~F.col("retweet")), "clean", "lang")
     model.write().overwrite().save(f"{work}/model")
-    test = learn.predict_labels(model, labelled.where(held), "clean", "predicted_lang")
-    acc = learn.accuracy(test, "lang", "predicted_lang")
-    _write_metrics(spark, f"{work}/metrics", {"held_out_accuracy": acc, "labels": model.stages[0].labels})
-    unknown = posts.where(~usable)
-    return learn.predict_labels(model, unknown, "clean", "predicted_lang").select("id", "predicted_lang")
+    train_rt = learn.predict_labels(model, train.where(F.col("retweet")), "clean", "predicted_lang")
+    rt_counts = train_rt.groupBy("lang").count().orderBy(F.col("count").desc(), F.col("lang")).first()
+    rt_total = train_rt.count()
+    model_acc = learn.accuracy(train_rt, "lang", "predicted_lang") if rt_total else 0.0
+    majority = rt_counts["lang"] if rt_counts else None
+    majority_acc = rt_counts["count"] / rt_total if rt_total else 0.0
+    rt_label = majority if majority is not None and majority_acc > model_acc else None
+
+    def predict(rows: DataFrame) -> DataFrame:
+        scored = learn.predict_labels(model, rows, "clean", "predicted_lang")
+        if rt_label is None:
+            return scored
+        return scored.withColumn("predicted_lang", F.when(F.col("retweet"), F.lit(rt_label))
+                                 .otherwise(F.col("predicted_lang")))
+
+    acc = learn.accuracy(predict(test), "lang", "predicted_lang")
+    _write_metrics(spark, f"{work}/metrics", {
+        "held_out_accuracy": acc, "labels": model.stages[0].labels,
+        "retweet_rule": "majority" if rt_label else "text", "retweet_label": rt_label,
+        "train_retweet_text_accuracy": model_acc, "train_retweet_majority_share": majority_acc})
+    return predict(posts.where(~usable)).select("id", "predicted_lang")
 
 
 def location_state_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
