@@ -111,17 +111,24 @@ def resolved_rows(base):
 
 
 def current_posts(base):
+    """One row per id: the most retweets (null lowest); ties between differing
+    copies go to the greatest row, field by field, nulls lowest."""
+    def rank(r):
+        coords = ((r["geo"] or {}).get("coordinates") or {}).get("coordinates")
+        coords = list(coords) if coords is not None else []
+        flat = dict(r, place_id=(r["geo"] or {}).get("place_id"),
+                    lon=coords[0] if len(coords) > 0 else None, lat=coords[1] if len(coords) > 1 else None)
+        fields = ["created_at", "author_id", "text", "lang", "source", "place_id", "lon", "lat",
+                  "possibly_sensitive", "retweet_count"]
+        rc = r["retweet_count"] if r["retweet_count"] is not None else -(1 << 63)
+        return (rc, *[(0,) if flat[f] is None else (1, flat[f]) for f in fields]), flat
+
     best = {}
     for r in table(base, "stored_tweets"):
-        rc = r["retweet_count"] if r["retweet_count"] is not None else -(1 << 63)
-        if r["id"] not in best or rc > best[r["id"]][0]:
-            best[r["id"]] = (rc, r)
-    out = []
-    for rc, r in best.values():
-        coords = ((r["geo"] or {}).get("coordinates") or {}).get("coordinates") or []
-        out.append(dict(r, place_id=(r["geo"] or {}).get("place_id"),
-                        lon=coords[0] if len(coords) > 0 else None, lat=coords[1] if len(coords) > 1 else None))
-    return out
+        k, flat = rank(r)
+        if r["id"] not in best or k > best[r["id"]][0]:
+            best[r["id"]] = (k, flat)
+    return [flat for _, flat in best.values()]
 
 
 def haversine(lat1, lon1, lat2, lon2):

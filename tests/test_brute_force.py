@@ -11,9 +11,14 @@ from geopulse.plans import feed, geocoder, people, resolved, state_counts, state
 from tests import brute
 
 
-@pytest.fixture(scope="module")
-def base(sf01):
-    return sf01
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(request, data_root):
+    """sf0.01, and the small copy with nulls, repeated rows and repeated keys."""
+    import os
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def utc(t):
@@ -322,3 +327,214 @@ def test_validate_state_log(spark, base):
         expected[(r["partition"], r["offset"])] = s
     got = {(r["partition"], r["offset"]): r["status"] for r in states.validate_state_log(spark, base).collect()}
     assert got == expected
+
+
+def _homes(base):
+    resolve = brute.resolver(base)
+    latest = {}
+    for p in brute.table(base, "profiles"):
+        if p["user_id"] not in latest or p["observed_at"] > latest[p["user_id"]]["observed_at"]:
+            latest[p["user_id"]] = p
+    homes = {}
+    for u, p in latest.items():
+        res = resolve(p["location"]) if p["location"] is not None else None
+        homes[u] = (p["location"], res[0] if res else None, res[1] if res else None)
+    return homes
+
+
+def test_home_state_joins(spark, base):
+    homes = _homes(base)
+    got = {r["user_id"]: (r["location"], r["state"], r["country"])
+           for r in people.author_home_state(spark, base).collect()}
+    assert got == homes
+    posts = brute.current_posts(base)
+    by = collections.Counter()
+    for p in posts:
+        h = homes.get(p["author_id"])
+        if h and h[1] is not None:
+            by[(h[1], p["lang"])] += 1
+    totals = collections.Counter()
+    for (st, _), n in by.items():
+        totals[st] += n
+    got_lang = {(r["state"], r["lang"]): (r["posts"], round(r["share"], 12))
+                for r in people.lang_by_state(spark, base).collect()}
+    assert got_lang == {k: (n, round(n / totals[k[0]], 12)) for k, n in by.items()}
+    import re
+    tags = collections.Counter()
+    for p in posts:
+        h = homes.get(p["author_id"])
+        if h and h[1] is not None and p["text"] is not None:
+            for t in {"#" + t.lower() for t in re.findall(r"(?:^|(?<=[^\w]))#(\w+)", p["text"])}:
+                tags[(h[1], t)] += 1
+    per_state = collections.defaultdict(list)
+    for (st, t), n in tags.items():
+        per_state[st].append((-n, t))
+    expected = {}
+    for st, items in per_state.items():
+        for rank, (neg, t) in enumerate(sorted(items)[:5], 1):
+            expected[(st, rank)] = (t, -neg)
+    got_top = {(r["state"], r["rank"]): (r["tag"], r["posts"])
+               for r in people.top_hashtags_per_state(spark, base).collect()}
+    assert got_top == expected
+
+
+def test_place_countries(spark, base):
+    places = {p["id"]: p for p in brute.table(base, "places")}
+    homes = _homes(base)
+    per_country = collections.defaultdict(lambda: [0, set()])
+    agree = collections.Counter()
+    for p in brute.current_posts(base):
+        if p["place_id"] is None:
+            continue
+        pl = places.get(p["place_id"])
+        c = pl["country"] if pl else None
+        per_country[c][0] += 1
+        if pl:
+            per_country[c][1].add(p["place_id"])
+        h = homes.get(p["author_id"])
+        if pl and pl["country"] is not None and h and h[1] is not None:
+            agree[(pl["country"], h[2])] += 1
+    got = {r["country"]: (r["posts"], r["places"]) for r in people.posts_per_place_country(spark, base).collect()}
+    assert got == {c: (v[0], len(v[1])) for c, v in per_country.items()}
+    got_agree = {(r["place_country"], r["home_country"]): (r["posts"], r["agree"])
+                 for r in people.place_vs_profile_country(spark, base).collect()}
+    assert got_agree == {k: (n, k[0] == k[1]) for k, n in agree.items()}
+
+
+def test_expand_tweets(spark, base):
+    snaps = collections.defaultdict(dict)
+    for p in brute.table(base, "profiles"):
+        snaps[p["user_id"]][p["observed_at"]] = p
+    places = {p["id"]: p for p in brute.table(base, "places")}
+    expected = {}
+    for post in brute.current_posts(base):
+        s = snaps.get(post["author_id"], {})
+        chosen = None
+        if s:
+            times = sorted(s)
+            if post["created_at"] is not None:
+                before = [t for t in times if t <= post["created_at"]]
+                chosen = s[before[-1]] if before else None
+            if chosen is None:
+                chosen = s[times[0]]
+        pl = places.get(post["place_id"]) if post["place_id"] is not None else None
+        expected[post["id"]] = (post["text"], post["author_id"],
+                                chosen["username"] if chosen else None, chosen["name"] if chosen else None,
+                                chosen["location"] if chosen else None, post["place_id"],
+                                pl["full_name"] if pl else None, pl["country"] if pl else None,
+                                pl["place_type"] if pl else None)
+    got = {r["id"]: tuple(r)[1:] for r in people.expand_tweets(spark, base).collect()}
+    assert got == expected
+
+
+def test_rule_matching_and_audit(spark, base):
+    import re
+    rules = [r for r in brute.table(base, "feed_rules") if r["active"]]
+    terms = {r["rule_id"]: {t.lower() for t in r["value"].split() if t.startswith("#")} for r in rules}
+    expected = {}
+    for p in brute.current_posts(base):
+        if p["text"] is None:
+            continue
+        tags = {"#" + t.lower() for t in re.findall(r"(?:^|(?<=[^\w]))#(\w+)", p["text"])}
+        ids = sorted(rid for rid, ts in terms.items() if ts and ts <= tags)
+        if ids:
+            expected[p["id"]] = ids
+    got = {r["id"]: r["rule_ids"] for r in stored.match_hashtag_rules(spark, base).collect()}
+    assert got == expected
+    pat = re.compile(r"(?i)(^|[^\w])#covid19($|[^\w])")
+    covid_ids = {r["rule_id"] for r in brute.table(base, "feed_rules") if pat.search(r["value"])}
+    audit = collections.Counter()
+    for r in brute.distinct_records(brute.table(base, "feed_log")):
+        env = brute.envelope(r["value"])
+        d = brute.data(env)
+        if brute.as_text(d.get("id")) is None:
+            continue
+        rules_ = env.get("matching_rules") if isinstance(env.get("matching_rules"), list) else []
+        claimed = any(isinstance(x, dict) and isinstance(x.get("id"), int) and x["id"] in covid_ids for x in rules_)
+        text = d.get("text")
+        actual = isinstance(text, str) and bool(pat.search(text))
+        audit[(claimed, actual)] += 1
+    got_audit = {(r["claimed"], r["actual"]): r["records"] for r in feed.rule_match_audit(spark, base).collect()}
+    assert got_audit == dict(audit)
+
+
+def test_gazetteer_conflicts(spark, base):
+    best = {}
+    for h in brute.table(base, "gazetteer"):
+        q = h["query"]
+        if q not in best or (h["rank"], h["hit_id"]) < best[q][:2]:
+            best[q] = (h["rank"], h["hit_id"], h)
+    per_key = collections.defaultdict(dict)
+    for q, (_, _, h) in best.items():
+        addr = h["address"] or []
+        st = next((e["value"] for e in addr if e["key"] == "state"), None)
+        co = next((e["value"] for e in addr if e["key"] == "country"), None)
+        per_key[brute.key(q)][q] = (st, co)
+    expected = {k: (len(v), len(set(v.values()))) for k, v in per_key.items()
+                if len(v) >= 2 and len(set(v.values())) >= 2}
+    got = {r["key"]: (r["spellings"], r["results"]) for r in geocoder.gazetteer_conflicts(spark, base).collect()}
+    assert got == expected
+
+
+def test_geocode_locations(spark, base):
+    resolve = brute.resolver(base)
+    expected = {}
+    for r in brute.distinct_records(brute.table(base, "location_log")):
+        res = resolve(r["value"].decode("utf-8", "replace"))
+        if res:
+            expected[(r["partition"], r["offset"])] = res
+    got = {}
+    import json
+    for r in state_counts.geocode_locations(spark, base).collect():
+        assert json.loads(r["value"]) == {"state": r["state"], "country": r["country"]}
+        got[(r["partition"], r["offset"])] = (r["state"], r["country"])
+    assert got == expected
+
+
+def test_select_fields_and_quarantine(spark, base):
+    import json
+    expected, status = {}, {}
+    for r in brute.distinct_records(brute.table(base, "feed_log")):
+        v = r["value"]
+        env = brute.envelope(v)
+        d = brute.data(env)
+        if env is not None and brute.as_text(d.get("id")) is not None:
+            inc = env.get("includes") if isinstance(env.get("includes"), dict) else {}
+            us = inc.get("users") if isinstance(inc.get("users"), list) else None
+            pid = brute.as_text((d.get("geo") or {}).get("place_id")) if isinstance(d.get("geo"), dict) else None
+            pls = inc.get("places") if isinstance(inc.get("places"), list) else []
+            pl = next((p for p in pls if isinstance(p, dict) and pid is not None and brute.as_text(p.get("id")) == pid),
+                      None)
+            expected[(r["partition"], r["offset"])] = (
+                brute.as_text(d.get("lang")), brute.as_text(d.get("source")), pid,
+                [brute.as_text(u.get("location")) if isinstance(u, dict) else None for u in us] if us is not None else None,
+                brute.as_text(pl.get("country")) if pl else None, brute.as_text(pl.get("place_type")) if pl else None,
+                json.dumps(pl["geo"], separators=(",", ":")) if pl and pl.get("geo") is not None else None)
+        if v is None:
+            s = "null_value"
+        else:
+            try:
+                v.decode("utf-8")
+                ok8 = True
+            except UnicodeDecodeError:
+                ok8 = False
+            if not ok8:
+                s = "bad_encoding"
+            elif env is None:
+                s = "malformed"
+            elif "disconnect" in env:
+                s = "control"
+            elif not isinstance(d.get("id"), str):
+                s = "no_id"
+            elif isinstance(env.get("includes"), dict) and "users" in env["includes"] and \
+                    env["includes"]["users"] is not None and not isinstance(env["includes"]["users"], list):
+                s = "bad_users"
+            else:
+                s = "ok"
+        status[(r["partition"], r["offset"])] = s
+    got = {(r["partition"], r["offset"]): (r["lang"], r["source"], r["place_id"], r["user_locations"],
+                                           r["place_country"], r["place_type"], r["place_geo"])
+           for r in feed.select_tweet_fields(spark, base).collect()}
+    assert got == expected
+    got_status = {(r["partition"], r["offset"]): r["status"] for r in feed.quarantine_feed_records(spark, base).collect()}
+    assert got_status == status
