@@ -33,7 +33,7 @@ def location_history(snapshots: DataFrame) -> DataFrame:
     snapshots is spread over tasks.
     """
     snaps = (snapshots.select("user_id", "observed_at", "location")
-             .dropDuplicates(["user_id", "observed_at"])
+             .distinct()
              .withColumn("_loc", F.struct("location")))
     with_prev = ordered.previous_value(snaps, ["user_id"], "observed_at", "_loc",
                                        _month("observed_at"), "_prev")

@@ -17,14 +17,15 @@ DEFAULT_REPEAT_DELAY = "1 hour"
 def distinct_records(df: DataFrame, repeat_delay: str = DEFAULT_REPEAT_DELAY) -> DataFrame:
     """Keep one row per (partition, offset).
 
-    An export or a replay can repeat a record verbatim. In a batch this is an
-    aggregation whose partial step runs before the shuffle, so a record
-    repeated many times is collapsed where it lies. In a stream the state is
-    bounded by a watermark on broker time.
+    An export or a replay repeats a record verbatim, so in a batch whole-row
+    ``distinct`` gives one row per record: a hash aggregation whose partial
+    step runs before the shuffle, so a record repeated many times is collapsed
+    where it lies, with no sort. In a stream the state is bounded by a
+    watermark on broker time.
     """
     if df.isStreaming:
         return df.withWatermark("ts", repeat_delay).dropDuplicatesWithinWatermark(RECORD_ID)
-    return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def decode_values(records: DataFrame) -> DataFrame:

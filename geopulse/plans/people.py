@@ -83,7 +83,7 @@ def expand_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
     snapshot of its author.
     """
     posts = stored_tweets_current(spark, base_dir).select("id", "text", "author_id", "created_at", "place_id")
-    snaps = read_table(spark, base_dir, "profiles").dropDuplicates(["user_id", "observed_at"])
+    snaps = read_table(spark, base_dir, "profiles").distinct()
     snap_val = F.struct("username", "name", "location")
     events = (snaps.select(F.col("user_id").alias("author_id"), F.col("observed_at").alias("t"),
                            F.lit(0).alias("kind"), F.lit(None).cast("string").alias("id"),

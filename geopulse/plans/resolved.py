@@ -30,7 +30,8 @@ def resolved_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Users are exploded and resolved (a broadcast lookup when the cache is
     small) before repeated export rows are removed, so the de-duplicating
-    shuffle carries narrow rows only.
+    shuffle carries narrow rows only; repeats are verbatim, so a whole-row
+    distinct removes them with a hash aggregation.
     """
     env = parse_envelope(decode_utf8("value"), _POST_DDL)
     users = (read_table(spark, base_dir, "feed_log")
@@ -44,8 +45,7 @@ def resolved_users(spark: SparkSession, base_dir: str) -> DataFrame:
                      F.col("u.location").alias("location")))
     located = tweets.drop_null_locations(users)
     resolved = geocode.drop_unresolved(geocode.geocode(located, "location", lookup_table(spark, base_dir)))
-    return (resolved.drop("location", "hit_id")
-            .dropDuplicates(["partition", "offset", "position"]))
+    return resolved.drop("location", "hit_id").distinct()
 
 
 def daily_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:

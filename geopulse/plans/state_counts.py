@@ -29,8 +29,10 @@ def state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     feed = read_table(spark, base_dir, "feed_log").select("partition", "offset", "value")
     locs = tweets.drop_null_locations(tweets.explode_locations(feed))
+    # Repeated export rows of a record are verbatim, so its rows agree on the
+    # key too and a whole-row distinct is a hash aggregation with no sort.
     per_key = (locs.select("partition", "offset", "position", location_key("location").alias("key"))
-               .dropDuplicates(["partition", "offset", "position"])
+               .distinct()
                .groupBy("key").agg(F.count(F.lit(1)).alias("n")))
     resolved = per_key.join(lookup_table(spark, base_dir), "key").where(F.col("state").isNotNull())
     return resolved.groupBy("state").agg(F.sum("n").alias("count"))
