@@ -64,23 +64,20 @@ def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
     env = parse_envelope(decode_utf8("value"),
                          "data struct<id:string,text:string,author_id:string,created_at:string,lang:string>")
     return (feed_records(spark, base_dir)
-            .select("partition", "offset", "ts", "value", env.alias("e"))
+            .select("partition", "offset", "ts", env.alias("e"))
             .where(F.col("e.data.id").isNotNull()))
 
 
 def first_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per post id: the first delivery (smallest ts, partition, offset) with its
-    post fields and payload, and the number of distinct records carrying it.
+    author and creation time, and the number of distinct records carrying it.
 
-    A minimum over structs, so a post delivered many times is reduced before
-    the shuffle.
+    A minimum over small structs, so a post delivered many times is reduced
+    before the shuffle and no payload crosses it.
     """
     first = F.min(F.struct("ts", "partition", "offset",
                            F.col("e.data.author_id").alias("author_id"),
-                           F.col("e.data.created_at").alias("created_at"),
-                           F.col("e.data.lang").alias("lang"),
-                           F.col("e.data.text").alias("text"),
-                           "value"))
+                           F.col("e.data.created_at").alias("created_at")))
     return (_posts(spark, base_dir)
             .groupBy(F.col("e.data.id").alias("tweet_id"))
             .agg(first.alias("f"), F.count(F.lit(1)).alias("deliveries"))
