@@ -50,10 +50,15 @@ def clean_locations(spark: SparkSession, base_dir: str) -> DataFrame:
                       decode_utf8("value").alias("value"))
 
 
-def geocode_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Geocode stage over the stored location topic, written to a state topic folder."""
+def geocode_locations(spark: SparkSession, base_dir: str, starting: str = "earliest") -> DataFrame:
+    """Geocode stage over the stored location topic, written to a state topic folder.
+
+    ``starting="latest"`` skips what the topic held when the stage first
+    started, as a stage subscribed at the latest offset does.
+    """
     work = new_work_dir(spark, "geocode")
-    locations = stream_table(spark, base_dir, "location_log")
+    locations = stream_table(spark, base_dir, "location_log", starting=starting,
+                             start_marker=f"{work}/checkpoint-start")
     stream = jobs.geocode_stream(locations, lookup_table(spark, base_dir))
     q = runner.write_append(stream, f"{work}/states", f"{work}/checkpoint", interval=None)
     runner.finish(q)

@@ -72,3 +72,24 @@ def test_archive_rolls_by_record_count(spark, tmp_path):
     stream = spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(topic)
     runner.finish(streams.archive_stream(stream, out, ckpt, interval=None, max_records=10))
     assert spark.read.text(out).count() == len(payloads)
+
+
+def test_start_at_latest_skips_existing_files(spark, tmp_path):
+    from geopulse.sources.tables import stream_table
+    base = str(tmp_path)
+    table = os.path.join(base, "t.parquet")
+    spark.createDataFrame([(0, 0, "a")], "partition int, offset bigint, v string").coalesce(1).write.parquet(table)
+    marker, out, ckpt = str(tmp_path / "start"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        s = stream_table(spark, base, "t", starting="latest", start_marker=marker)
+        q = (s.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+             .trigger(availableNow=True).start())
+        runner.finish(q)
+
+    run()
+    assert spark.read.parquet(out).count() == 0
+    spark.createDataFrame([(0, 1, "b")], "partition int, offset bigint, v string") \
+        .coalesce(1).write.mode("append").parquet(table)
+    run()
+    assert [r["v"] for r in spark.read.parquet(out).collect()] == ["b"]
