@@ -22,16 +22,18 @@ def version_path(table_dir: str, version: int) -> str:
     return f"{table_dir}/v={version:012d}"
 
 
+def apply_batch(table_dir: str, merge: Merge, batch: DataFrame, batch_id: int) -> None:
+    """Write version ``batch_id``: the previous version merged with ``batch``.
+    Running it again for the same batch rewrites the same version."""
+    spark = batch.sparkSession
+    previous = spark.read.parquet(version_path(table_dir, batch_id - 1)) if batch_id > 0 else None
+    merge(previous, batch).write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+
+
 def upsert_stream(stream: DataFrame, table_dir: str, checkpoint: str, merge: Merge,
                   interval: str | None = None, name: str | None = None) -> StreamingQuery:
     """Start a stream that merges every micro-batch into the table."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = spark.read.parquet(version_path(table_dir, batch_id - 1)) if batch_id > 0 else None
-        merge(previous, batch).write.mode("overwrite").parquet(version_path(table_dir, batch_id))
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(table_dir, merge, batch, batch_id)).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     return with_trigger(writer, interval).start()
