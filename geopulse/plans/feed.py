@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from geopulse.functions.payload import parse_envelope
 from geopulse.functions.text import COVID19_PATTERN, decode_utf8, iso_utc_timestamp
 from geopulse.operators import ordered, records, tweets, validate
-from geopulse.operators.tweets import rule_terms
 from geopulse.session import new_work_dir
 from geopulse.sources.tables import read_table
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from geopulse.functions.payload import parse_envelope
 from geopulse.functions.text import decode_utf8, iso_utc_timestamp
 from geopulse.functions.time import utc_day
-from geopulse.operators import geocode, records, tweets
+from geopulse.operators import geocode, tweets
 from geopulse.plans.state_counts import lookup_table
 from geopulse.session import new_work_dir
 from geopulse.sources.tables import read_table, stream_table
-from geopulse.streaming import runner
+from geopulse.streaming import jobs, runner
 
 _POST_DDL = ("data struct<id:string,created_at:string,lang:string>, "
              "includes struct<users:array<struct<id:string,location:string>>>")
@@ -110,12 +110,7 @@ def exactly_once_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     users and counting.
     """
     work = new_work_dir(spark, "exactly-once")
-    env = parse_envelope(decode_utf8("value"), _POST_DDL)
-    posts = (records.distinct_records(stream_table(spark, base_dir, "feed_log"))
-             .select("ts", env.alias("e"))
-             .where(F.col("e.data.id").isNotNull())
-             .select("ts", F.col("e.data.id").alias("tweet_id"), F.col("e.includes.users").alias("users"))
-             .dropDuplicatesWithinWatermark(["tweet_id"]))
+    posts = jobs.first_deliveries_stream(stream_table(spark, base_dir, "feed_log"))
     locs = tweets.drop_null_locations(posts.select(F.explode("users.location").alias("location")))
     resolved = geocode.drop_unresolved(geocode.geocode(locs, "location", lookup_table(spark, base_dir)))
     counted = resolved.groupBy("state").agg(F.count(F.lit(1)).alias("count"))

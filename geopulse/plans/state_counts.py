@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.functions.text import decode_utf8, location_key
-from geopulse.operators import counts, geocode, records, tweets
+from geopulse.operators import counts, geocode, tweets
 from geopulse.session import new_work_dir
 from geopulse.sources.tables import read_table, stream_table
 from geopulse.sources.topics import read_topic_dir

@@ -80,9 +80,9 @@ def hourly_volume_stream(feed: DataFrame, lateness: str = "2 hours") -> DataFram
 def hourly_feed_volume(spark: SparkSession, base_dir: str, lateness: str = "2 hours") -> DataFrame:
     """Closed hourly windows of post counts, written in append mode.
 
-    The stored feed is replayed a file at a time in broker order, so the
-    watermark advances as it would live; windows still open at the end of
-    the replay are not emitted.
+    Each replayed micro-batch moves the watermark; a window is written once
+    the watermark passes its end, and windows still open when the replay ends
+    are not emitted.
     """
     work = new_work_dir(spark, "hourly")
     stream = hourly_volume_stream(stream_table(spark, base_dir, "feed_log"), lateness)

@@ -66,3 +66,23 @@ def lang_counts_stream(feed: DataFrame, repeat_delay: str = records.DEFAULT_REPE
              .where(F.col("e.data.id").isNotNull())
              .select(F.col("e.data.lang").alias("lang")))
     return counts.count_by(posts, "lang")
+
+
+FIRST_DELIVERY_DDL = ("data struct<id:string,created_at:string,lang:string>, "
+                      "includes struct<users:array<struct<id:string,location:string>>>")
+
+
+def first_deliveries_stream(feed: DataFrame, repeat_delay: str = records.DEFAULT_REPEAT_DELAY) -> DataFrame:
+    """Posts of the feed, each id emitted once, on its first delivery.
+
+    Seen ids live in the checkpointed state for the watermark span on broker
+    time, which must cover how late a producer retry can arrive.
+    """
+    from geopulse.functions.payload import parse_envelope
+    env = parse_envelope(decode_utf8("value"), FIRST_DELIVERY_DDL)
+    return (records.distinct_records(feed, repeat_delay)
+            .select("partition", "offset", "ts", env.alias("e"))
+            .where(F.col("e.data.id").isNotNull())
+            .select("partition", "offset", "ts", F.col("e.data.id").alias("tweet_id"),
+                    F.col("e.includes.users").alias("users"))
+            .dropDuplicatesWithinWatermark(["tweet_id"]))
