@@ -34,6 +34,18 @@ def match_hashtag_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return tweets.match_rules(posts, read_table(spark, base_dir, "feed_rules"))
 
 
+def lang_report_files(spark: SparkSession, json_path: str, out_path: str) -> None:
+    """Count posts per language in a JSON-lines store (schema inferred) and
+    write one CSV file with a header to ``out_path``, failing if it exists."""
+    posts = files.json_scan(spark, json_path)
+    files.csv_sink(counts.count_by(posts, "lang"), out_path)
+
+
+def line_count_file(spark: SparkSession, text_path: str) -> DataFrame:
+    """Lines of a text file or folder, blank lines included."""
+    return files.text_scan(spark, text_path).agg(F.count(F.lit(1)).alias("count"))
+
+
 def lang_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per language written as one CSV file with a header.
 
@@ -44,9 +56,7 @@ def lang_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "lang-report")
     files.write_json_lines(read_table(spark, base_dir, "stored_tweets"), f"{work}/posts")
-    posts = files.json_scan(spark, f"{work}/posts")
-    report = counts.count_by(posts, "lang")
-    files.csv_sink(report, f"{work}/report")
+    lang_report_files(spark, f"{work}/posts", f"{work}/report")
     return spark.read.schema("lang string, count bigint").option("header", "true").csv(f"{work}/report")
 
 
@@ -79,7 +89,7 @@ def line_count(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "line-count")
     texts = read_table(spark, base_dir, "stored_tweets").where(F.col("text").isNotNull()).select("text")
     files.write_text_lines(texts, f"{work}/texts")
-    return files.text_scan(spark, f"{work}/texts").agg(F.count(F.lit(1)).alias("count"))
+    return line_count_file(spark, f"{work}/texts")
 
 
 def hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:

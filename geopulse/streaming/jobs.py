@@ -20,10 +20,19 @@ from geopulse.functions.text import decode_utf8
 from geopulse.operators import counts, geocode, records, tweets
 
 
-def clean_stream(feed: DataFrame, repeat_delay: str = records.DEFAULT_REPEAT_DELAY) -> DataFrame:
+def _once(df: DataFrame, dedup: bool, repeat_delay: str) -> DataFrame:
+    return records.distinct_records(df, repeat_delay) if dedup else df
+
+
+def clean_stream(feed: DataFrame, dedup: bool = True,
+                 repeat_delay: str = records.DEFAULT_REPEAT_DELAY) -> DataFrame:
     """Feed records to location strings; keeps the source record and the
-    user's position beside the ``value``."""
-    return tweets.clean_locations(records.distinct_records(feed, repeat_delay))
+    user's position beside the ``value``.
+
+    ``dedup`` removes repeated (partition, offset) rows, as exported topics
+    hold them; a live source delivers each record once and needs none.
+    """
+    return tweets.clean_locations(_once(feed, dedup, repeat_delay))
 
 
 def geocode_stream(locations: DataFrame, lookup: DataFrame, dedup: bool = True,
@@ -33,7 +42,7 @@ def geocode_stream(locations: DataFrame, lookup: DataFrame, dedup: bool = True,
     ``dedup`` applies to exported topics that may repeat a record; a topic
     folder written by the clean stage needs none.
     """
-    src = records.distinct_records(locations, repeat_delay) if dedup else locations
+    src = _once(locations, dedup, repeat_delay)
     text = src.select("partition", "offset", decode_utf8("value").alias("location"))
     resolved = geocode.drop_unresolved(geocode.geocode(text, "location", lookup))
     return resolved.select("partition", "offset", "state", "country",
@@ -44,15 +53,14 @@ def aggregate_stream(states: DataFrame, keys: tuple[str, ...] = ("state",), dedu
                      repeat_delay: str = records.DEFAULT_REPEAT_DELAY) -> DataFrame:
     """State records to a running count per key. Malformed records fall in the
     null group; the country is ignored unless it is one of ``keys``."""
-    src = records.distinct_records(states, repeat_delay) if dedup else states
+    src = _once(states, dedup, repeat_delay)
     return counts.count_by(counts.parse_state_records(src), *keys)
 
 
-def fused_state_counts(feed: DataFrame, lookup: DataFrame,
+def fused_state_counts(feed: DataFrame, lookup: DataFrame, dedup: bool = True,
                        repeat_delay: str = records.DEFAULT_REPEAT_DELAY) -> DataFrame:
     """Feed records straight to a running count of included users per state."""
-    locs = tweets.drop_null_locations(
-        tweets.explode_locations(records.distinct_records(feed, repeat_delay)))
+    locs = tweets.drop_null_locations(tweets.explode_locations(_once(feed, dedup, repeat_delay)))
     resolved = geocode.drop_unresolved(geocode.geocode(locs, "location", lookup))
     return counts.count_by(resolved, "state")
 

@@ -93,3 +93,20 @@ def test_start_at_latest_skips_existing_files(spark, tmp_path):
         .coalesce(1).write.mode("append").parquet(table)
     run()
     assert [r["v"] for r in spark.read.parquet(out).collect()] == ["b"]
+
+
+def test_stage_starters_chain_through_topic_folders(spark, tmp_path, sf001):
+    from geopulse.sources.tables import read_table
+    from geopulse.streaming import stages
+    from geopulse.plans import state_counts
+    feed = str(tmp_path / "feed")
+    read_table(spark, sf001, "feed_log").write.parquet(feed)
+    gz = read_table(spark, sf001, "gazetteer")
+    loc, st, cnt = (str(tmp_path / n) for n in ("locations", "states", "counts"))
+    runner.finish(stages.start_clean(spark, feed, loc, str(tmp_path / "c1"), interval=None))
+    runner.finish(stages.start_geocode(spark, loc, gz, st, str(tmp_path / "c2"), interval=None))
+    runner.finish(stages.start_aggregate(spark, st, cnt, str(tmp_path / "c3"), interval=None))
+    latest = counts.latest_per_key(runner.read_changelog(spark, cnt))
+    got = sorted((r["key"].decode(), int(r["value"])) for r in latest.collect())
+    want = sorted((r["state"], r["count"]) for r in state_counts.state_counts(spark, sf001).collect())
+    assert got == want
