@@ -24,10 +24,14 @@ from geopulse.functions.text import collapse_whitespace, strip_whitespace
 NUM_FEATURES = 1 << 16
 
 
-def with_tokens(df: DataFrame, text_col: str, out_col: str = "_tokens") -> DataFrame:
-    """Add the words and the character 1-, 2- and 3-grams (padded at the text
-    edges) of a lower-cased text as one token array."""
+def with_tokens(df: DataFrame, text_col: str, out_col: str = "_tokens", char_grams: bool = True) -> DataFrame:
+    """Add the words and (unless ``char_grams`` is false) the character 1-, 2-
+    and 3-grams (padded at the text edges) of a lower-cased text as one token
+    array."""
     t = F.lower(strip_whitespace(collapse_whitespace(F.col(text_col))))
+    if not char_grams:
+        words = F.filter(F.split(F.regexp_replace(t, "[^\\p{L}\\p{N}]+", " "), " "), lambda w: F.length(w) > 0)
+        return df.withColumn(out_col, F.transform(words, lambda w: F.concat(F.lit("w:"), w)))
     prepared = df.withColumn("_words", F.filter(F.split(t, " "), lambda w: F.length(w) > 0)) \
                  .withColumn("_chars", F.split(F.concat(F.lit(" "), t, F.lit(" ")), ""))
     prepared = NGram(n=2, inputCol="_chars", outputCol="_bi").transform(prepared)
@@ -37,27 +41,29 @@ def with_tokens(df: DataFrame, text_col: str, out_col: str = "_tokens") -> DataF
 
 
 def train_text_classifier(train: DataFrame, text_col: str, label_col: str,
-                          smoothing: float = 0.5, num_features: int = NUM_FEATURES) -> PipelineModel:
+                          smoothing: float = 0.5, num_features: int = NUM_FEATURES,
+                          char_grams: bool = True, model_type: str = "multinomial") -> PipelineModel:
     """Fit tokens -> hashed counts -> naive Bayes on (text, label) rows."""
-    prepared = with_tokens(train, text_col)
+    prepared = with_tokens(train, text_col, char_grams=char_grams)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol=label_col, outputCol="_label", handleInvalid="skip"),
         HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=num_features),
         NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=smoothing,
-                   modelType="multinomial", predictionCol="_pred", probabilityCol="_prob",
+                   modelType=model_type, predictionCol="_pred", probabilityCol="_prob",
                    rawPredictionCol="_raw"),
     ])
     return pipeline.fit(prepared)
 
 
 def predict_labels(model: PipelineModel, df: DataFrame, text_col: str,
-                   out_col: str = "predicted", confidence_col: str | None = None) -> DataFrame:
+                   out_col: str = "predicted", confidence_col: str | None = None,
+                   char_grams: bool = True) -> DataFrame:
     """Add the predicted label (and optionally its probability) to each row."""
     labels = model.stages[0].labels
     label_arr = F.array(*[F.lit(x) for x in labels])
     # The label indexer is only needed for training.
     scorer = PipelineModel(stages=model.stages[1:])
-    scored = scorer.transform(with_tokens(df, text_col))
+    scored = scorer.transform(with_tokens(df, text_col, char_grams=char_grams))
     out = scored.withColumn(out_col, F.get(label_arr, F.col("_pred").cast("int")))
     if confidence_col:
         out = out.withColumn(confidence_col, F.array_max(vector_to_array("_prob")))

@@ -33,7 +33,12 @@ def lang_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     Labels are the languages with at least 100 posts. Posts whose id ends in
     0 are held out; held-out accuracy is written next to the saved model.
     """
-    work = new_work_dir(spark, "lang-model")
+    return fit_lang_classifier(spark, base_dir, new_work_dir(spark, "lang-model"))[0]
+
+
+def fit_lang_classifier(spark: SparkSession, base_dir: str, work: str) -> tuple[DataFrame, dict]:
+    """Train, save and evaluate the language model under ``work``; returns the
+    predictions for posts without a usable language and the metrics."""
     posts = (stored_tweets_current(spark, base_dir).where(F.col("text").isNotNull())
              .select("id", "lang", F.regexp_replace("text", _NOISE, " ").alias("clean"),
                      F.col("text").startswith("RT @").alias("retweet")))
@@ -43,9 +48,9 @@ def lang_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     labelled = posts.join(F.broadcast(labels), "lang", "left_semi")
     if labels.limit(2).count() < 2:
         # Fewer than two languages qualify: there is nothing to tell apart.
-        _write_metrics(spark, f"{work}/metrics", {"held_out_accuracy": None, "labels": [],
-                                                  "note": "fewer than two labels with enough posts"})
-        return spark.createDataFrame([], "id string, predicted_lang string")
+        metrics = {"held_out_accuracy": None, "labels": [], "note": "fewer than two labels with enough posts"}
+        _write_metrics(spark, f"{work}/metrics", metrics)
+        return spark.createDataFrame([], "id string, predicted_lang string"), metrics
     held = F.col("id").endswith("0")
     train, test = labelled.where(~held), labelled.where(held)
     # Retweets copy another post's text but carry a label of their own, so the
@@ -70,11 +75,11 @@ def lang_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
                                  .otherwise(F.col("predicted_lang")))
 
     acc = learn.accuracy(predict(test), "lang", "predicted_lang")
-    _write_metrics(spark, f"{work}/metrics", {
-        "held_out_accuracy": acc, "labels": model.stages[0].labels,
-        "retweet_rule": "majority" if rt_label else "text", "retweet_label": rt_label,
-        "train_retweet_text_accuracy": model_acc, "train_retweet_majority_share": majority_acc})
-    return predict(posts.where(~usable)).select("id", "predicted_lang")
+    metrics = {"held_out_accuracy": acc, "labels": model.stages[0].labels,
+               "retweet_rule": "majority" if rt_label else "text", "retweet_label": rt_label,
+               "train_retweet_text_accuracy": model_acc, "train_retweet_majority_share": majority_acc}
+    _write_metrics(spark, f"{work}/metrics", metrics)
+    return predict(posts.where(~usable)).select("id", "predicted_lang"), metrics
 
 
 def location_state_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,32 +89,42 @@ def location_state_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     sum is divisible by 10 are held out. Held-out accuracy and the share of
     the most common held-out state are written next to the saved model.
     """
+    return fit_location_classifier(spark, base_dir, new_work_dir(spark, "location-model"))[0]
+
+
+def fit_location_classifier(spark: SparkSession, base_dir: str, work: str) -> tuple[DataFrame, dict]:
+    """Train, save and evaluate the location model under ``work``; returns the
+    suggestions for unresolved keys and the metrics."""
     ship_package(spark)
-    work = new_work_dir(spark, "location-model")
     keys = (records.decode_values(records.distinct_records(read_table(spark, base_dir, "location_log")))
             .select(location_key("value").alias("key")).distinct())
     lk = lookup_table(spark, base_dir).select("key", "state")
     keyed = keys.join(lk, "key", "left").withColumn("_held", learn.code_point_sum(F.col("key")) % 10 == 0)
     resolved = keyed.where(F.col("state").isNotNull())
     if resolved.select("state").distinct().limit(2).count() < 2:
-        _write_metrics(spark, f"{work}/metrics", {"held_out_accuracy": None,
-                                                  "note": "fewer than two states to learn"})
-        return spark.createDataFrame([], "key string, predicted_state string, confidence double")
-    # Location keys are short: a small hashed space keeps the per-state
-    # weight table (states x features) small.
-    model = learn.train_text_classifier(resolved.where(~F.col("_held")), "key", "state",
-                                        num_features=1 << 14)
+        metrics = {"held_out_accuracy": None, "note": "fewer than two states to learn"}
+        _write_metrics(spark, f"{work}/metrics", metrics)
+        return spark.createDataFrame([], "key string, predicted_state string, confidence double"), metrics
+    # Location keys are short: words (the place and the state name or its
+    # abbreviation) carry the signal, while character n-grams of place names
+    # that recur across states blur it. Complement naive Bayes copes best
+    # with the uneven number of keys per state; a small hashed space keeps the
+    # per-state weight table small.
+    model = learn.train_text_classifier(resolved.where(~F.col("_held")), "key", "state", smoothing=0.1,
+                                        num_features=1 << 14, char_grams=False, model_type="complement")
     model.write().overwrite().save(f"{work}/model")
-    test = learn.predict_labels(model, resolved.where(F.col("_held")), "key", "predicted_state")
+    test = learn.predict_labels(model, resolved.where(F.col("_held")), "key", "predicted_state",
+                                char_grams=False)
     acc = learn.accuracy(test, "state", "predicted_state")
     held_n = test.count()
     top = test.groupBy("state").count().orderBy(F.col("count").desc()).first()
     baseline = (top["count"] / held_n) if held_n else float("nan")
-    _write_metrics(spark, f"{work}/metrics", {"held_out_accuracy": acc, "majority_share": baseline,
-                                              "held_out_keys": held_n})
+    metrics = {"held_out_accuracy": acc, "majority_share": baseline, "held_out_keys": held_n}
+    _write_metrics(spark, f"{work}/metrics", metrics)
     unresolved = keyed.where(F.col("state").isNull()).select("key")
-    return learn.predict_labels(model, unresolved, "key", "predicted_state", "confidence").select(
-        "key", "predicted_state", "confidence")
+    return learn.predict_labels(model, unresolved, "key", "predicted_state", "confidence",
+                                char_grams=False).select(
+        "key", "predicted_state", "confidence"), metrics
 
 
 def location_clusters(spark: SparkSession, base_dir: str, k: int = 12) -> DataFrame:
