@@ -24,3 +24,17 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     survivors = salted.withColumn("_tk_row", F.row_number().over(w1)).where(F.col("_tk_row") <= k).drop("_tk_row", "_tk_salt")
     w2 = Window.partitionBy(*group).orderBy(*order)
     return survivors.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
+
+
+def ranked_share(counted: DataFrame, key: str, measure: str, n: int) -> DataFrame:
+    """The top ``n`` rows of ``counted`` by ``measure`` (descending), ties by
+    ``key``, with ``rank`` from 1 and ``share`` of the measure's total.
+
+    The total is one scalar aggregate; the top-n step keeps at most ``n`` rows
+    per task before they meet, and the numbering window sees only those rows.
+    """
+    total = counted.agg(F.sum(measure)).first()[0] or 0
+    top = counted.orderBy(F.col(measure).desc(), F.col(key).asc()).limit(n)
+    w = Window.orderBy(F.col(measure).desc(), F.col(key).asc())
+    return top.select(F.row_number().over(w).alias("rank"), key, measure,
+                      (F.col(measure) / F.lit(total)).alias("share"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions import payload
-from geopulse.functions.text import (COVID19_PATTERN, decode_utf8, hashtags)
+from geopulse.functions.text import COVID19_PATTERN, decode_utf8, hashtags
+from geopulse.operators.joins import broadcast_if_bounded
 from geopulse.schemas import (ENVELOPE_DDL, FATAL_DISCONNECT_CODES, FULL_ENVELOPE_DDL,
                               LOCATIONS_ONLY_DDL)
 
@@ -137,9 +138,10 @@ def match_rules(posts: DataFrame, rules: DataFrame, id_col: str = "id",
     they match. A rule matches when the post carries all its hashtags.
 
     Expressed as an equi-join of each post's distinct hashtags with the rules'
-    terms, so no post is paired with a rule it shares no tag with.
+    terms, so no post is paired with a rule it shares no tag with. The term
+    table is broadcast when its size check allows.
     """
-    terms = F.broadcast(rule_terms(rules))
+    terms = broadcast_if_bounded(rule_terms(rules))
     post_tags = posts.select(id_col, F.explode(hashtags(text_col)).alias("tag"))
     hits = (post_tags.join(terms, "tag")
             .groupBy(id_col, "rule_id", "terms")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.payload import parse_envelope
 from geopulse.functions.text import COVID19_PATTERN, decode_utf8, iso_utc_timestamp
-from geopulse.operators import ordered, records, tweets, validate
+from geopulse.operators import ordered, records, topk, tweets, validate
+from geopulse.operators.joins import broadcast_if_bounded
 from geopulse.session import new_work_dir
 from geopulse.sources.tables import read_table
 
@@ -100,22 +101,11 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("lag_seconds") > 3600))
 
 
-def _ranked_share(counted: DataFrame, key: str, measure: str, n: int) -> DataFrame:
-    """Top ``n`` of ``counted`` by ``measure`` desc then ``key``, with rank and share."""
-    total = counted.agg(F.sum(measure)).first()[0] or 0
-    top = counted.orderBy(F.col(measure).desc(), F.col(key).asc()).limit(n)
-    # The window sees only the n rows left after the top-n step.
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col(measure).desc(), F.col(key).asc())
-    return top.select(F.row_number().over(w).alias("rank"), key, measure,
-                      (F.col(measure) / F.lit(total)).alias("share"))
-
-
 def top_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hundred most active authors by first deliveries, with their share."""
     posts = (first_deliveries(spark, base_dir).where(F.col("author_id").isNotNull())
              .groupBy("author_id").agg(F.count(F.lit(1)).alias("posts")))
-    return _ranked_share(posts, "author_id", "posts", 100)
+    return topk.ranked_share(posts, "author_id", "posts", 100)
 
 
 def author_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,7 +132,7 @@ def rule_match_audit(spark: SparkSession, base_dir: str) -> DataFrame:
              .select("partition", "offset", env.alias("e"))
              .where(F.col("e.data.id").isNotNull()))
     claims = (posts.select("partition", "offset", F.explode("e.matching_rules.id").alias("rule_id"))
-              .join(F.broadcast(covid_rules), "rule_id", "left_semi")
+              .join(broadcast_if_bounded(covid_rules), "rule_id", "left_semi")
               .select("partition", "offset").distinct()
               .withColumn("claimed", F.lit(True)))
     audited = (posts.join(claims, ["partition", "offset"], "left")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.geo import ADDRESS_KEYS, address_part
 from geopulse.functions.text import location_key
-from geopulse.operators import geocode, records, sketches
-from geopulse.plans.feed import _ranked_share
+from geopulse.operators import geocode, records, sketches, topk
 from geopulse.plans.state_counts import lookup_table
 from geopulse.session import new_work_dir
 from geopulse.sources.tables import read_table
@@ -85,7 +84,7 @@ def top_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty most frequent raw location texts."""
     per_text = (location_values(spark, base_dir).groupBy(F.col("value").alias("location"))
                 .agg(F.count(F.lit(1)).alias("records")))
-    return _ranked_share(per_text, "location", "records", 20).select("rank", "location", "records")
+    return topk.ranked_share(per_text, "location", "records", 20).select("rank", "location", "records")
 
 
 def heavy_hitter_locations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,6 +45,7 @@ def fit_lang_classifier(spark: SparkSession, base_dir: str, work: str) -> tuple[
     usable = F.col("lang").isNotNull() & ~F.col("lang").isin(*UNUSABLE_LANGS)
     sizes = posts.where(usable).groupBy("lang").count().where(F.col("count") >= MIN_LABEL_POSTS)
     labels = sizes.select("lang")
+    # At most one row per language.
     labelled = posts.join(F.broadcast(labels), "lang", "left_semi")
     if labels.limit(2).count() < 2:
         # Fewer than two languages qualify: there is nothing to tell apart.

@@ -115,5 +115,5 @@ def exactly_once_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     resolved = geocode.drop_unresolved(geocode.geocode(locs, "location", lookup_table(spark, base_dir)))
     counted = resolved.groupBy("state").agg(F.count(F.lit(1)).alias("count"))
     runner.finish(runner.write_changelog(counted, f"{work}/counts", f"{work}/checkpoint", interval=None))
-    from geopulse.plans.state_counts import _final_totals
-    return _final_totals(spark, f"{work}/counts")
+    from geopulse.plans.state_counts import final_totals
+    return final_totals(spark, f"{work}/counts")

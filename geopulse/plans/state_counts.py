@@ -66,7 +66,7 @@ def geocode_locations(spark: SparkSession, base_dir: str, starting: str = "earli
     return out.select("partition", "offset", "state", "country", decode_utf8("value").alias("value"))
 
 
-def _final_totals(spark: SparkSession, changelog_dir: str) -> DataFrame:
+def final_totals(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """Compact a count changelog folder to the latest total per state."""
     latest = counts.latest_per_key(runner.read_changelog(spark, changelog_dir))
     return latest.select(decode_utf8("key").alias("state"),
@@ -80,7 +80,7 @@ def aggregate_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     q = runner.write_changelog(jobs.aggregate_stream(states), f"{work}/counts",
                                f"{work}/checkpoint", interval=None)
     runner.finish(q)
-    return _final_totals(spark, f"{work}/counts")
+    return final_totals(spark, f"{work}/counts")
 
 
 def count_by_country_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def count_by_country_state(spark: SparkSession, base_dir: str) -> DataFrame:
     q = runner.write_changelog(keyed, f"{work}/counts", f"{work}/checkpoint", interval=None)
     runner.finish(q)
     pair = F.from_json(F.col("state"), "country string, state string")
-    return (_final_totals(spark, f"{work}/counts")
+    return (final_totals(spark, f"{work}/counts")
             .select(pair["country"].alias("country"), pair["state"].alias("state"), "count"))
 
 
@@ -103,7 +103,7 @@ def state_counts_fused(spark: SparkSession, base_dir: str) -> DataFrame:
     q = runner.write_changelog(jobs.fused_state_counts(feed, lookup_table(spark, base_dir)),
                                f"{work}/counts", f"{work}/checkpoint", interval=None)
     runner.finish(q)
-    return _final_totals(spark, f"{work}/counts")
+    return final_totals(spark, f"{work}/counts")
 
 
 def state_counts_staged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,4 +121,4 @@ def state_counts_staged(spark: SparkSession, base_dir: str) -> DataFrame:
     runner.finish(runner.write_changelog(jobs.aggregate_stream(states, dedup=False),
                                          f"{work}/counts", f"{work}/checkpoint-aggregate",
                                          interval=None))
-    return _final_totals(spark, f"{work}/counts")
+    return final_totals(spark, f"{work}/counts")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geopulse.functions.payload import parse_envelope
 from geopulse.functions.text import decode_utf8, iso_utc_timestamp
 from geopulse.operators import records
-from geopulse.plans.state_counts import _final_totals
+from geopulse.plans.state_counts import final_totals
 from geopulse.session import new_work_dir
 from geopulse.sources.tables import stream_table
 from geopulse.streaming import jobs, runner
@@ -52,7 +52,7 @@ def lang_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     counted = jobs.lang_counts_stream(stream_table(spark, base_dir, "feed_log"))
     runner.finish(runner.write_changelog(counted, f"{work}/counts", f"{work}/checkpoint",
                                          key="lang", interval=None))
-    return _final_totals(spark, f"{work}/counts").withColumnRenamed("state", "lang")
+    return final_totals(spark, f"{work}/counts").withColumnRenamed("state", "lang")
 
 
 def hourly_volume_stream(feed: DataFrame, lateness: str = "2 hours") -> DataFrame:
