@@ -538,3 +538,62 @@ def test_select_fields_and_quarantine(spark, base):
     assert got == expected
     got_status = {(r["partition"], r["offset"]): r["status"] for r in feed.quarantine_feed_records(spark, base).collect()}
     assert got_status == status
+
+
+def test_envelopes_and_values(spark, base):
+    expected_values, expected_env = {}, {}
+    for r in brute.distinct_records(brute.table(base, "feed_log")):
+        rid = (r["partition"], r["offset"])
+        expected_values[rid] = r["value"].decode("utf-8", "replace") if r["value"] is not None else None
+        env = brute.envelope(r["value"])
+        d = brute.data(env)
+        inc = env.get("includes") if env and isinstance(env.get("includes"), dict) else {}
+        us = inc.get("users") if isinstance(inc.get("users"), list) else None
+        rules = env.get("matching_rules") if env and isinstance(env.get("matching_rules"), list) else None
+        ids = None if rules is None else [
+            x.get("id") if isinstance(x, dict) and isinstance(x.get("id"), int) and not isinstance(x.get("id"), bool)
+            else None for x in rules]
+        expected_env[rid] = (brute.as_text(d.get("id")), brute.as_text(d.get("author_id")),
+                             brute.as_text(d.get("text")), len(us) if us is not None else None, ids)
+    got_values = {(r["partition"], r["offset"]): r["value"] for r in feed.decode_feed_values(spark, base).collect()}
+    assert got_values == expected_values
+    got_env = {(r["partition"], r["offset"]): (r["tweet_id"], r["author_id"], r["text"], r["n_users"], r["rule_ids"])
+               for r in feed.parse_envelopes(spark, base).collect()}
+    assert got_env == expected_env
+
+
+def test_lang_counts_stream(spark, base):
+    from geopulse.plans import streams
+    expected = collections.Counter()
+    for r in brute.distinct_records(brute.table(base, "feed_log")):
+        d = brute.data(brute.envelope(r["value"]))
+        if brute.as_text(d.get("id")) is not None:
+            expected[brute.as_text(d.get("lang"))] += 1
+    got = {r["lang"]: r["count"] for r in streams.lang_counts_stream(spark, base).collect()}
+    assert got == dict(expected)
+
+
+def test_daily_ranks(spark, base):
+    daily = collections.Counter((utc(r["event_time"]).date(), r["state"]) for r in brute.resolved_rows(base))
+    expected = {}
+    for (day, st), n in daily.items():
+        higher = sum(1 for (d2, _), m in daily.items() if d2 == day and m > n)
+        expected[(day, st)] = (n, higher + 1)
+    got = {(r["day"], r["state"]): (r["count"], r["rank"]) for r in resolved.state_rank_daily(spark, base).collect()}
+    assert got == expected
+
+
+def test_hourly_windows_are_whole_hours(spark, base):
+    from geopulse.plans import streams
+    rows = streams.hourly_feed_volume(spark, base).collect()
+    posts = sum(1 for r in brute.distinct_records(brute.table(base, "feed_log"))
+                if brute.as_text(brute.data(brute.envelope(r["value"])).get("id")) is not None)
+    assert rows and sum(r["posts"] for r in rows) <= posts
+    for r in rows:
+        assert r["window_end"] - r["window_start"] == dt.timedelta(hours=1)
+        assert r["window_start"].minute == 0 and r["window_start"].second == 0
+
+
+def test_inferred_schema_has_the_language(spark, base):
+    fields = {r["field"]: r["type"] for r in stored.infer_stored_schema(spark, base).collect()}
+    assert fields["lang"] == "string" and fields["id"] == "string" and "geo.place_id" in fields
