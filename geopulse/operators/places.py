@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.geo import bbox
 from geopulse.operators.joins import broadcast_if_bounded
+from geopulse.session import shared_root
 
 
 def with_bbox(places: DataFrame) -> DataFrame:
@@ -32,6 +33,7 @@ def ancestors(places: DataFrame, max_rounds: int = 64) -> DataFrame:
     Rounds are checkpointed to cut the growing plan. The edge table (one row
     per parent link) is broadcast when its size allows.
     """
+    shared_root(places.sparkSession)
     ids = places.select("id")
     edges = (places.select(F.col("id").alias("child"), F.explode("contained_within").alias("parent"))
              .where(F.col("parent").isNotNull())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.geo import EARTH_RADIUS_KM, haversine_km
 from geopulse.operators.joins import broadcast_if_bounded
+from geopulse.session import shared_root
 
 # Cells on a one-degree grid: 360 columns of longitude, 180 rows of latitude.
 _LON_CELLS = 360
@@ -74,6 +75,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, point_id: str = "id",
     globe, so every point is settled. Each level's result is checkpointed,
     which keeps the plan short. Returns ``point_id, site_id, distance_km``.
     """
+    shared_root(points.sparkSession)
     size = start_deg
     pending = points.select(point_id, "lon", "lat")
     found = None

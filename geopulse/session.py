@@ -39,7 +39,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or a directory set with
-    ``SparkContext.setCheckpointDir``). Only a local session may fall back to a
+    ``SparkContext.setCheckpointDir``); ``DataFrame.checkpoint`` writes there
+    too, so jobs that cut lineage call this first. Only a local session may fall back to a
     fresh temporary folder; on a cluster every executor must see the folder,
     so an unset value is an error there.
     """
