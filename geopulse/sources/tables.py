@@ -56,3 +56,13 @@ def files_at_start(spark: SparkSession, batch: DataFrame, marker: str) -> DataFr
     except AnalysisException:
         batch.select(F.col("_metadata.file_path").alias("_file")).distinct().write.parquet(marker)
         return spark.read.parquet(marker)
+
+
+def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once to ``folder`` (in the shared folder) and read it back.
+
+    A stream-static join evaluates its static side in every micro-batch; a
+    written table makes that a small scan, and it cuts the lineage too.
+    """
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)

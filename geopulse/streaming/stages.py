@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from geopulse.operators import geocode
+from geopulse.session import new_work_dir
+from geopulse.sources.tables import materialize
 from geopulse.sources.topics import KafkaTopic, read_kafka, read_topic_dir
 from geopulse.streaming import jobs, runner
 
@@ -34,10 +36,15 @@ def start_clean(spark: SparkSession, feed, locations, checkpoint: str,
                                locations, checkpoint, interval, name="clean")
 
 
+def lookup(spark: SparkSession, gazetteer: DataFrame) -> DataFrame:
+    """The geocoder cache reduced to one resolution per key, written once."""
+    return materialize(spark, geocode.resolutions(gazetteer), new_work_dir(spark, "lookup"))
+
+
 def start_geocode(spark: SparkSession, locations, gazetteer: DataFrame, states, checkpoint: str,
                   interval: str | None = "10 seconds") -> StreamingQuery:
     """Location strings to state records, through the geocoder cache."""
-    stream = jobs.geocode_stream(read_source(spark, locations), geocode.resolutions(gazetteer), dedup=False)
+    stream = jobs.geocode_stream(read_source(spark, locations), lookup(spark, gazetteer), dedup=False)
     return runner.write_append(stream.select("value"), states, checkpoint, interval, name="geocode")
 
 
@@ -51,7 +58,7 @@ def start_aggregate(spark: SparkSession, states, counts, checkpoint: str,
 def start_fused(spark: SparkSession, feed, gazetteer: DataFrame, counts, checkpoint: str,
                 interval: str | None = runner.COUNT_INTERVAL) -> StreamingQuery:
     """Feed to the changelog of per-state counts in one query."""
-    stream = jobs.fused_state_counts(read_source(spark, feed), geocode.resolutions(gazetteer), dedup=False)
+    stream = jobs.fused_state_counts(read_source(spark, feed), lookup(spark, gazetteer), dedup=False)
     return runner.write_changelog(stream, counts, checkpoint, interval=interval, name="fused")
 
 
