@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,9 @@ def fit_lang_classifier(spark: SparkSession, base_dir: str, work: str) -> tuple[
     posts = (stored_tweets_current(spark, base_dir).where(F.col("text").isNotNull())
              .select("id", "lang", F.regexp_replace("text", _NOISE, " ").alias("clean"),
                      F.col("text").startswith("RT @").alias("retweet")))
+    # Training, evaluation and the retweet rule read the prepared posts several
+    # times; keep them (memory, then disk) until the model is evaluated.
+    posts = posts.persist(StorageLevel.MEMORY_AND_DISK)
     usable = F.col("lang").isNotNull() & ~F.col("lang").isin(*UNUSABLE_LANGS)
     sizes = posts.where(usable).groupBy("lang").count().where(F.col("count") >= MIN_LABEL_POSTS)
     labels = sizes.select("lang")
@@ -51,6 +55,7 @@ def fit_lang_classifier(spark: SparkSession, base_dir: str, work: str) -> tuple[
         # Fewer than two languages qualify: there is nothing to tell apart.
         metrics = {"held_out_accuracy": None, "labels": [], "note": "fewer than two labels with enough posts"}
         _write_metrics(spark, f"{work}/metrics", metrics)
+        posts.unpersist()
         return spark.createDataFrame([], "id string, predicted_lang string"), metrics
     held = F.col("id").endswith("0")
     train, test = labelled.where(~held), labelled.where(held)
@@ -80,6 +85,7 @@ def fit_lang_classifier(spark: SparkSession, base_dir: str, work: str) -> tuple[
                "retweet_rule": "majority" if rt_label else "text", "retweet_label": rt_label,
                "train_retweet_text_accuracy": model_acc, "train_retweet_majority_share": majority_acc}
     _write_metrics(spark, f"{work}/metrics", metrics)
+    posts.unpersist()
     return predict(posts.where(~usable)).select("id", "predicted_lang"), metrics
 
 
