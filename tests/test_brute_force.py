@@ -597,3 +597,58 @@ def test_hourly_windows_are_whole_hours(spark, base):
 def test_inferred_schema_has_the_language(spark, base):
     fields = {r["field"]: r["type"] for r in stored.infer_stored_schema(spark, base).collect()}
     assert fields["lang"] == "string" and fields["id"] == "string" and "geo.place_id" in fields
+
+
+def _first_deliveries(base):
+    first = {}
+    for r in brute.distinct_records(brute.table(base, "feed_log")):
+        env = brute.envelope(r["value"])
+        tid = brute.as_text(brute.data(env).get("id"))
+        if tid is None:
+            continue
+        k = (utc(r["ts"]), r["partition"], r["offset"])
+        if tid not in first or k < first[tid][0]:
+            first[tid] = (k, env)
+    return first
+
+
+def test_top_authors_exact(spark, base):
+    posts = collections.Counter()
+    for _, env in _first_deliveries(base).values():
+        a = brute.as_text(brute.data(env).get("author_id"))
+        if a is not None:
+            posts[a] += 1
+    total = sum(posts.values())
+    ranked = sorted(posts.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
+    expected = [(i, a, n, n / total) for i, (a, n) in enumerate(ranked, 1)]
+    got = [(r["rank"], r["author_id"], r["posts"], r["share"]) for r in feed.top_authors(spark, base).collect()]
+    assert sorted(got) == expected
+
+
+def test_exactly_once_exact(spark, base):
+    resolve = brute.resolver(base)
+    expected = collections.Counter()
+    for _, env in _first_deliveries(base).values():
+        for u in brute.users(env):
+            loc = brute.as_text(u.get("location")) if isinstance(u, dict) else None
+            if loc is not None and loc != "null":
+                res = resolve(loc)
+                if res:
+                    expected[res[0]] += 1
+    got = {r["state"]: r["count"] for r in resolved.exactly_once_state_counts(spark, base).collect()}
+    assert got == dict(expected)
+
+
+def test_resolver_udf_equals_join(spark, base):
+    join = {(r["location"], r["state"], r["country"]) for r in geocoder.geocode_join(spark, base).collect()}
+    udf = {(r["location"], r["state"], r["country"]) for r in geocoder.geocode_resolver_udf(spark, base).collect()}
+    assert udf == join
+
+
+def test_raw_archive_lines(spark, base):
+    from geopulse.plans import streams
+    expected = collections.Counter(r["value"].decode("utf-8", "replace")
+                                   for r in brute.distinct_records(brute.table(base, "feed_log"))
+                                   if r["value"] is not None)
+    got = collections.Counter(r["value"] for r in streams.raw_archive(spark, base).collect())
+    assert got == expected
