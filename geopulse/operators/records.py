@@ -20,7 +20,9 @@ def distinct_records(df: DataFrame, repeat_delay: str = DEFAULT_REPEAT_DELAY) ->
     ``distinct`` gives one row per record: a hash aggregation whose partial
     step runs before the shuffle, so a record repeated many times is collapsed
     where it lies, with no sort. In a stream the state is bounded by a
-    watermark on broker time.
+    watermark on broker time: records arriving behind the watermark are still
+    kept, and only a repeat arriving more than ``repeat_delay`` after its
+    first copy could be counted twice.
     """
     if df.isStreaming:
         return df.withWatermark("ts", repeat_delay).dropDuplicatesWithinWatermark(RECORD_ID)
