@@ -110,3 +110,22 @@ def test_stage_starters_chain_through_topic_folders(spark, tmp_path, sf001):
     got = sorted((r["key"].decode(), int(r["value"])) for r in latest.collect())
     want = sorted((r["state"], r["count"]) for r in state_counts.state_counts(spark, sf001).collect())
     assert got == want
+
+
+def test_stream_dedup_keeps_late_records(spark, tmp_path):
+    import datetime as dt
+    from geopulse.operators import records
+    src = str(tmp_path / "src")
+    now = dt.datetime(2020, 6, 1, 12, 0, 0)
+    spark.createDataFrame([(0, 1, now, None, b"x"), (0, 2, now, None, b"y")], TOPIC_RECORD) \
+        .coalesce(1).write.parquet(f"{src}/a")
+    spark.createDataFrame([(1, 1, now - dt.timedelta(days=2), None, b"old"), (0, 1, now, None, b"x")],
+                          TOPIC_RECORD).coalesce(1).write.parquet(f"{src}/b")
+    stream = (spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).parquet(src))
+    out = str(tmp_path / "out")
+    q = (records.distinct_records(stream).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    runner.finish(q)
+    got = sorted((r["partition"], r["offset"], r["value"]) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 1, b"x"), (0, 2, b"y"), (1, 1, b"old")]
