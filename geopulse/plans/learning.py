@@ -25,7 +25,7 @@ _NOISE = "https?://\\S+|@\\w+|#\\w+"
 
 
 def _write_metrics(spark: SparkSession, path: str, metrics: dict) -> None:
-    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").write.mode("overwrite").text(path)
+    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").write.text(path)
 
 
 def lang_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def fit_lang_classifier(spark: SparkSession, base_dir: str, work: str) -> tuple[
     # text model or the most common retweet label, whichever is right more
     # often on the training retweets.
     model = learn.train_text_classifier(train.where(~F.col("retweet")), "clean", "lang")
-    model.write().overwrite().save(f"{work}/model")
+    model.write().save(f"{work}/model")
     train_rt = learn.predict_labels(model, train.where(F.col("retweet")), "clean", "predicted_lang")
     rt_counts = train_rt.groupBy("lang").count().orderBy(F.col("count").desc(), F.col("lang")).first()
     rt_total = train_rt.count()
@@ -119,7 +119,7 @@ def fit_location_classifier(spark: SparkSession, base_dir: str, work: str) -> tu
     # per-state weight table small.
     model = learn.train_text_classifier(resolved.where(~F.col("_held")), "key", "state", smoothing=0.1,
                                         num_features=1 << 14, char_grams=False, model_type="complement")
-    model.write().overwrite().save(f"{work}/model")
+    model.write().save(f"{work}/model")
     test = learn.predict_labels(model, resolved.where(F.col("_held")), "key", "predicted_state",
                                 char_grams=False)
     acc = learn.accuracy(test, "state", "predicted_state")

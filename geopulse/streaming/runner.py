@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +15,23 @@ from geopulse.sources.topics import TOPIC_COLUMNS, KafkaTopic
 COUNT_INTERVAL = "1 minute"
 
 
+def write_batch_once(df: DataFrame, path: str) -> bool:
+    """Write one micro-batch's rows under ``path`` unless an earlier attempt of
+    the same batch committed there; returns whether it wrote.
+
+    Each attempt writes to a fresh ``attempt=<id>`` sub-folder, so nothing is
+    ever deleted. An attempt that failed leaves only Spark's ``_temporary``
+    folder, which readers skip; a committed attempt leaves ``_SUCCESS``.
+    """
+    spark = df.sparkSession
+    try:
+        spark.read.text(f"{path}/attempt=*/_SUCCESS")
+        return False
+    except AnalysisException:
+        df.write.parquet(f"{path}/attempt={uuid.uuid4().hex}")
+        return True
+
+
 def with_trigger(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """``interval=None`` processes what is available now and stops, which is how
     a bounded backlog is replayed; otherwise a processing-time trigger."""
@@ -86,12 +106,12 @@ def write_changelog(counts: DataFrame, sink, checkpoint: str, key: str = "state"
                   .options(**sink.writer_options()))
     else:
         def publish(batch: DataFrame, batch_id: int) -> None:
-            (batch.select(F.lit(0).alias("partition"),
-                          F.lit(batch_id).cast("bigint").alias("offset"),
-                          F.current_timestamp().alias("ts"),
-                          F.col("key").cast("binary").alias("key"),
-                          F.col("value").cast("binary").alias("value"))
-             .write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}"))
+            records = batch.select(F.lit(0).alias("partition"),
+                                   F.lit(batch_id).cast("bigint").alias("offset"),
+                                   F.current_timestamp().alias("ts"),
+                                   F.col("key").cast("binary").alias("key"),
+                                   F.col("value").cast("binary").alias("value"))
+            write_batch_once(records, f"{sink}/batch={batch_id:012d}")
         writer = encoded.writeStream.foreachBatch(publish)
     writer = writer.outputMode("update").option("checkpointLocation", checkpoint)
     if name:

@@ -1,9 +1,9 @@
 """A current-value table kept up to date from a stream, one version per micro-batch.
 
 Each micro-batch merges its rows into the previous version and writes the
-result as version ``batch_id``. A replayed micro-batch rewrites the same
-version from the same inputs, so the table does not change. Older versions
-stay as history, like a table format's time travel.
+result as version ``batch_id``, once: a replayed micro-batch finds its
+committed version and leaves the table as it is. Older versions stay as
+history, like a table format's time travel.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from geopulse.streaming.runner import with_trigger
+from geopulse.streaming.runner import with_trigger, write_batch_once
 
 Merge = Callable[["DataFrame | None", DataFrame], DataFrame]
 
@@ -24,10 +24,10 @@ def version_path(table_dir: str, version: int) -> str:
 
 def apply_batch(table_dir: str, merge: Merge, batch: DataFrame, batch_id: int) -> None:
     """Write version ``batch_id``: the previous version merged with ``batch``.
-    Running it again for the same batch rewrites the same version."""
+    Running it again for the same batch writes nothing."""
     spark = batch.sparkSession
-    previous = spark.read.parquet(version_path(table_dir, batch_id - 1)) if batch_id > 0 else None
-    merge(previous, batch).write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+    previous = read_version(spark, table_dir, batch_id - 1) if batch_id > 0 else None
+    write_batch_once(merge(previous, batch), version_path(table_dir, batch_id))
 
 
 def upsert_stream(stream: DataFrame, table_dir: str, checkpoint: str, merge: Merge,
@@ -40,7 +40,7 @@ def upsert_stream(stream: DataFrame, table_dir: str, checkpoint: str, merge: Mer
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(table_dir, version))
+    return spark.read.parquet(version_path(table_dir, version)).drop("attempt")
 
 
 def last_version(query: StreamingQuery) -> int:
