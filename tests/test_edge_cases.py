@@ -21,6 +21,7 @@ def envelope(users, rules=None, text="t", data_id="1", author="7"):
 
 
 def test_clean_locations_edge_cases(spark):
+    # Made-up envelopes, including deliberately truncated and invalid UTF-8 payloads.
     payloads = [
         envelope([{"id": "7", "location": "Austin, TX"}]),
         envelope([{"id": "1", "location": "a"}, {"id": "2", "location": "b"}]),
@@ -49,6 +50,7 @@ def test_quoted_rule_id_is_null_but_row_survives(spark):
 
 
 def test_control_frames(spark):
+    # Made-up control frames and a post that only mentions the word.
     payloads = [json.dumps({"disconnect": {"code": c, "reason": "r"}}) for c in (2, 5, 6, 7, 3)]
     payloads += [json.dumps({"disconnect": {"code": "2"}}), envelope([], text="disconnect now"),
                  '{"disconnect": ', json.dumps({"disconnect": {"reason": "no code"}})]
@@ -58,6 +60,7 @@ def test_control_frames(spark):
 
 
 def test_feed_status_order(spark):
+    # Made-up payloads, deliberately broken in each way the validation checks.
     payloads = [None, b"\xff\xfe", "[1]", json.dumps({"disconnect": {"code": 1}}),
                 json.dumps({"data": {"id": 5}}), json.dumps({"data": {"id": "5"}, "includes": {"users": {"a": 1}}}),
                 json.dumps({"data": {"id": "5"}, "includes": {"users": None}})]

@@ -43,6 +43,7 @@ def test_running_count_survives_restart(spark, tmp_path):
     write_batch(spark, topic, "b0", [state("Texas", "US"), state("Texas", "US"), state("Punjab", "India"),
                                      state("Ohio", "US")], 0)
     run()
+    # The last record is deliberately malformed (made up for the test).
     write_batch(spark, topic, "b1", [state("Texas", "US"), state("Punjab", "Pakistan"), "{not json"], 4)
     run()
     batches = changelog_batches(spark, sink)
@@ -55,6 +56,7 @@ def test_running_count_survives_restart(spark, tmp_path):
 def test_archive_rolls_by_record_count(spark, tmp_path):
     topic = str(tmp_path / "feed")
     os.makedirs(topic)
+    # Made-up payloads; the last two are deliberately not JSON.
     payloads = [json.dumps({"n": i}) for i in range(25)] + ["not json", ""]
     write_batch(spark, topic, "b0", payloads, 0)
     stream = spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(topic)
