@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions import payload
-from geopulse.functions.text import COVID19_PATTERN, decode_utf8, hashtags
+from geopulse.functions.text import COVID19_PATTERN, decode_utf8, hashtags, whole_hashtag_pattern
 from geopulse.operators.joins import broadcast_if_bounded
 from geopulse.schemas import (ENVELOPE_DDL, FATAL_DISCONNECT_CODES, FULL_ENVELOPE_DDL,
                               LOCATIONS_ONLY_DDL)
@@ -121,6 +121,15 @@ def covid19_matches(text_col: str = "text"):
     return F.coalesce(F.col(text_col).rlike(COVID19_PATTERN), F.lit(False))
 
 
+def search_posts(posts: DataFrame, tag: str = "#covid19", max_posts: int = 10,
+                 id_col: str = "id", text_col: str = "text") -> DataFrame:
+    """The ``max_posts`` posts with the highest numeric ids carrying the whole
+    hashtag ``tag`` in any letter case. Planned as a top-k: each task keeps its
+    best ``max_posts`` rows before they meet."""
+    found = posts.where(F.coalesce(F.col(text_col).rlike(whole_hashtag_pattern(tag)), F.lit(False)))
+    return found.orderBy(F.col(id_col).try_cast("bigint").desc_nulls_last(), F.col(id_col).desc()).limit(max_posts)
+
+
 def rule_terms(rules: DataFrame) -> DataFrame:
     """Hashtag terms of active rules: (rule_id, tag, terms) with the tag
     lower-cased; other operators in the rule text are ignored."""

@@ -19,13 +19,11 @@ def stored_tweets_current(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.current_posts(read_table(spark, base_dir, "stored_tweets"))
 
 
-def search_tweets(spark: SparkSession, base_dir: str, max_tweets: int = 10) -> DataFrame:
-    """The posts with the highest numeric ids that carry the whole #COVID19 tag."""
-    posts = stored_tweets_current(spark, base_dir)
-    found = posts.where(tweets.covid19_matches("text"))
-    return (found.orderBy(F.col("id").try_cast("bigint").desc_nulls_last(), F.col("id").desc())
-            .limit(max_tweets)
-            .select("id", "author_id", "text", "lang", "source", "place_id"))
+def search_tweets(spark: SparkSession, base_dir: str, tag: str = "#covid19", max_tweets: int = 10) -> DataFrame:
+    """The posts with the highest numeric ids that carry the whole hashtag
+    (``#COVID19`` by default)."""
+    found = tweets.search_posts(stored_tweets_current(spark, base_dir), tag, max_tweets)
+    return found.select("id", "author_id", "text", "lang", "source", "place_id")
 
 
 def match_hashtag_rules(spark: SparkSession, base_dir: str) -> DataFrame:

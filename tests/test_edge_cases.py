@@ -166,3 +166,16 @@ def test_match_rules_needs_all_terms(spark):
 def test_location_key_strips_unicode_space(spark):
     df = spark.createDataFrame([("  Austin\n",), ("​X",)], "t string")
     assert [r[0] for r in df.select(location_key("t")).collect()] == ["austin", "​x"]
+
+
+def test_empty_changelog_gives_empty_map(spark):
+    empty = spark.createDataFrame([], "key binary, partition int, offset bigint, ts timestamp, value binary")
+    latest = counts.latest_per_key(empty).select(F.col("key").cast("string").alias("state"),
+                                                 strict_long(F.col("value").cast("string")).alias("count"))
+    assert maps.state_map_table(latest, maps.default_state_codes(spark)).count() == 0
+
+
+def test_search_any_tag(spark):
+    posts = spark.createDataFrame([("5", "#MaskUp now"), ("12", "#maskup!"), ("7", "#MaskUpNow"), ("3", None)],
+                                  "id string, text string")
+    assert [r["id"] for r in tweets.search_posts(posts, "#maskup", 10).collect()] == ["12", "5"]
