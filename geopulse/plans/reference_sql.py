@@ -230,6 +230,87 @@ FROM (SELECT "partition", "offset", count(*) AS n, min(ts) AS ts FROM {t} GROUP
 GROUP BY "partition\"""" for t in ("feed_log", "location_log", "state_log", "count_log"))
 
 
+# White-space runs as Python's str.split() sees them, for RE2.
+_WS_RUN = ("[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
+           "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+")
+
+RETWEET_GROUPS_SQL = f"""
+WITH {_CURRENT},
+b AS (
+  SELECT lower(trim(regexp_replace(regexp_replace(text, '^(RT @[^ \\t\\n\\x0b\\x0c\\r]+: )+', ''),
+                                   '{_WS_RUN}', ' ', 'g'), {_WS})) AS base,
+         starts_with(text, 'RT @') AS rt
+  FROM current WHERE text IS NOT NULL)
+SELECT base, count(*) AS posts, sum(CASE WHEN rt THEN 1 ELSE 0 END)::BIGINT AS retweets
+FROM b GROUP BY base HAVING count(*) >= 2"""
+
+HASHTAG_COOCCURRENCE_SQL = f"""
+WITH {_CURRENT},
+tags AS (
+  SELECT DISTINCT id, lower('#' || t) AS tag
+  FROM current, unnest(regexp_extract_all(text, '(^|[^\\p{{L}}\\p{{N}}_])#([\\p{{L}}\\p{{N}}_]+)', 2)) AS u(t)
+  WHERE text IS NOT NULL)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+FROM tags a JOIN tags b ON a.id = b.id AND a.tag < b.tag
+GROUP BY 1, 2"""
+
+_HOMES = f"""
+latest_p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY observed_at DESC) AS rn FROM profiles)
+  WHERE rn = 1),
+homes AS (
+  SELECT p.user_id, p.location, r.state, r.country
+  FROM latest_p p LEFT JOIN resolution r ON r.key = {_key('p.location')})"""
+
+AUTHOR_HOME_STATE_SQL = f"""
+WITH {_BEST}, {_HOMES}
+SELECT user_id, location, state, country FROM homes"""
+
+LANG_BY_STATE_SQL = f"""
+WITH {_BEST}, {_HOMES}, {_CURRENT}
+SELECT h.state, c.lang, count(*) AS posts,
+       count(*) / sum(count(*)) OVER (PARTITION BY h.state) AS share
+FROM current c JOIN homes h ON h.user_id = c.author_id
+WHERE h.state IS NOT NULL GROUP BY h.state, c.lang"""
+
+PROFILE_LOCATION_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT user_id, observed_at, location FROM profiles),
+f AS (
+  SELECT *, CASE WHEN lag(observed_at) OVER w IS NULL
+                   OR lag(location) OVER w IS DISTINCT FROM location THEN 1 ELSE 0 END AS start
+  FROM s WINDOW w AS (PARTITION BY user_id ORDER BY observed_at)),
+g AS (SELECT *, sum(start) OVER (PARTITION BY user_id ORDER BY observed_at) AS run FROM f),
+i AS (SELECT user_id, run, min(observed_at) AS valid_from, count(*) AS snapshots, any_value(location) AS location
+      FROM g GROUP BY user_id, run)
+SELECT user_id, location, valid_from,
+       lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to, snapshots
+FROM i"""
+
+POSTS_PER_PLACE_COUNTRY_SQL = f"""
+WITH {_CURRENT}
+SELECT p.country, count(*) AS posts, count(DISTINCT p.id) AS places
+FROM current c LEFT JOIN places p ON p.id = c.place_id
+WHERE c.place_id IS NOT NULL GROUP BY p.country"""
+
+EXPAND_TWEETS_SQL = f"""
+WITH {_CURRENT},
+snaps AS (SELECT DISTINCT user_id, observed_at, username, name, location FROM profiles),
+as_of AS (
+  SELECT c.id, s.username, s.name, s.location
+  FROM current c ASOF JOIN snaps s ON s.user_id = c.author_id AND s.observed_at <= c.created_at),
+earliest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY observed_at) AS rn FROM snaps)
+  WHERE rn = 1)
+SELECT c.id, c.text, c.author_id,
+       CASE WHEN a.id IS NOT NULL THEN a.username ELSE e.username END AS username,
+       CASE WHEN a.id IS NOT NULL THEN a.name ELSE e.name END AS name,
+       CASE WHEN a.id IS NOT NULL THEN a.location ELSE e.location END AS location,
+       c.place_id, p.full_name AS place_full_name, p.country AS place_country, p.place_type
+FROM current c LEFT JOIN as_of a ON a.id = c.id
+LEFT JOIN earliest e ON e.user_id = c.author_id
+LEFT JOIN places p ON p.id = c.place_id"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name to reference SQL."""
     return {
@@ -262,4 +343,11 @@ def reference_queries() -> dict[str, str]:
         "latest_profiles": LATEST_PROFILES_SQL,
         "stored_tweets_current": STORED_TWEETS_CURRENT_SQL,
         "topic_offsets_report": TOPIC_OFFSETS_REPORT_SQL,
+        "retweet_groups": RETWEET_GROUPS_SQL,
+        "hashtag_cooccurrence": HASHTAG_COOCCURRENCE_SQL,
+        "author_home_state": AUTHOR_HOME_STATE_SQL,
+        "lang_by_state": LANG_BY_STATE_SQL,
+        "profile_location_history": PROFILE_LOCATION_HISTORY_SQL,
+        "posts_per_place_country": POSTS_PER_PLACE_COUNTRY_SQL,
+        "expand_tweets": EXPAND_TWEETS_SQL,
     }
