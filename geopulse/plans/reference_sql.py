@@ -311,6 +311,40 @@ LEFT JOIN earliest e ON e.user_id = c.author_id
 LEFT JOIN places p ON p.id = c.place_id"""
 
 
+PLACE_VS_PROFILE_COUNTRY_SQL = f"""
+WITH {_BEST}, {_HOMES}, {_CURRENT}
+SELECT p.country AS place_country, h.country AS home_country, count(*) AS posts,
+       p.country = h.country AS agree
+FROM current c JOIN places p ON p.id = c.place_id JOIN homes h ON h.user_id = c.author_id
+WHERE p.country IS NOT NULL AND h.country IS NOT NULL
+GROUP BY 1, 2"""
+
+TOP_HASHTAGS_PER_STATE_SQL = f"""
+WITH {_BEST}, {_HOMES}, {_CURRENT},
+tags AS (
+  SELECT DISTINCT c.id, h.state, lower('#' || t) AS tag
+  FROM current c JOIN homes h ON h.user_id = c.author_id,
+       unnest(regexp_extract_all(c.text, '(^|[^\\p{{L}}\\p{{N}}_])#([\\p{{L}}\\p{{N}}_]+)', 2)) AS u(t)
+  WHERE c.text IS NOT NULL AND h.state IS NOT NULL),
+counted AS (SELECT state, tag, count(*) AS posts FROM tags GROUP BY state, tag)
+SELECT state, rank, tag, posts FROM (
+  SELECT state, tag, posts, CAST(row_number() OVER (PARTITION BY state ORDER BY posts DESC, tag) AS INTEGER) AS rank
+  FROM counted) WHERE rank <= 5"""
+
+GAZETTEER_CONFLICTS_SQL = f"""
+WITH per_query AS (
+  SELECT query,
+         list_filter(address, lambda e: e.key = 'state')[1].value AS state,
+         list_filter(address, lambda e: e.key = 'country')[1].value AS country
+  FROM (SELECT *, row_number() OVER (PARTITION BY query ORDER BY rank, hit_id) AS rn FROM gazetteer)
+  WHERE rn = 1)
+SELECT {_key('query')} AS key, count(DISTINCT query) AS spellings,
+       count(DISTINCT coalesce(state, chr(0)) || chr(1) || coalesce(country, chr(0))) AS results
+FROM per_query GROUP BY 1
+HAVING count(DISTINCT query) >= 2
+   AND count(DISTINCT coalesce(state, chr(0)) || chr(1) || coalesce(country, chr(0))) >= 2"""
+
+
 def reference_queries() -> dict[str, str]:
     """Job name to reference SQL."""
     return {
@@ -350,4 +384,7 @@ def reference_queries() -> dict[str, str]:
         "profile_location_history": PROFILE_LOCATION_HISTORY_SQL,
         "posts_per_place_country": POSTS_PER_PLACE_COUNTRY_SQL,
         "expand_tweets": EXPAND_TWEETS_SQL,
+        "place_vs_profile_country": PLACE_VS_PROFILE_COUNTRY_SQL,
+        "top_hashtags_per_state": TOP_HASHTAGS_PER_STATE_SQL,
+        "gazetteer_conflicts": GAZETTEER_CONFLICTS_SQL,
     }
