@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def byte_slices(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose ``column`` holds about ``most`` bytes; a row is never cut."""
+    _, offsets = text_bytes(batch.column(column))
+    at = 0
+    while at < len(batch):
+        upto = max(int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1, at + 1)
+        yield batch.slice(at, upto - at)
+        at = upto
+
+
 def _tables() -> tuple[np.ndarray, np.ndarray]:
     values = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
     values[65:91] = values[97:123]  # A-Z hash as a-z

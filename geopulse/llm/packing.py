@@ -13,15 +13,18 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cached_property, partial
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import read, written
+from geopulse.llm.common import byte_slices, hash_spans, read, text_bytes, words_of, written
 
 PIECE = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, "
          "sequence_id bigint, offset bigint, open boolean")
@@ -29,48 +32,91 @@ FIELDS = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
           ("ids", pa.binary()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("open", pa.bool_())]
 # Sequence ids hold the task's number above this many bits, and a counter below.
 COUNTER_BITS = 32
+# Text whose words are encoded together.
+SLICE_BYTES = 12 << 20
+# Words remembered from one slice to the next.
+MEMO = 300_000
+
+
+# Byte-level vocabularies write these bytes as the characters from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
 
 
 class WordTokenizer:
-    """A tokenizer whose result for a text is that of its space-separated parts in turn.
+    """Encodes many texts at once, each distinct word of them a single time.
 
-    True of tokenizers that split at white space and drop it. Parts are looked
-    up in a memo of at most ``memo`` entries, so frequent words are encoded once.
+    For byte-level BPE files that lower-case the text, split it at white space
+    and drop that, and take runs of letters as units. Words are told apart by
+    a 64-bit hash. Texts with the start of a special token go to the tokenizer
+    whole.
     """
 
-    def __init__(self, path: str, memo: int = 400_000) -> None:
+    def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.limit = memo
-        self.memo: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.memo) + len(words) > self.limit:
-            self.memo = {"": b""}
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)) if ids else [0] * len(words)
-        ends = (4 * np.cumsum(counts)).tolist()
-        self.memo.update(zip(words, (ids[a:b] for a, b in zip([0, *ends], ends))))
-
-    def encode(self, text: str) -> bytes:
-        """The text's token ids as little-endian 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        memo = self.memo
-        missing = [w for w in set(words) if w not in memo]
-        if missing:
+        self.unit = self.tokenizer.model.tokenize
+        self.known: dict[str, list[int]] = {}
+
+    def _letters(self, word: str) -> list[int]:
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [token.id for token in self.unit(word)]
+
+    def _words(self, words: list[str]) -> list[list[int]]:
+        """Token ids of each word."""
+        if len(self.known) > MEMO:
+            self.known = {}
+        known = self.known
+        out: list = []
+        other = []
+        for word in words:
             # A full stop or comma after a letter is a token of its own.
-            stems = {w: w[:-1] for w in missing if w[-1] in ".," and w[-2:-1].isalpha() and w[-2] < "ɐ"}
-            fresh = {stems.get(w, w) for w in missing} | {".", ","}
-            self._learn(list(fresh))
-            memo = self.memo
-            memo.update({w: memo[stem] + memo[w[-1]] for w, stem in stems.items()})
-            if any(w not in memo for w in words):  # the memo was emptied
-                self._learn(list(set(words)))
-                memo = self.memo
-        return b"".join([memo[w] for w in words])
+            stem, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
+            if stem.isalpha() and max(stem) < "\u0130":
+                ids = known.get(stem)
+                if ids is None:
+                    ids = known[stem] = self._letters(stem)
+                out.append(ids + self.marks[mark] if mark else ids)
+            else:
+                other.append(len(out))
+                out.append(None)
+        if other:
+            encoded = self.tokenizer.encode([words[i] for i in other], is_pretokenized=True, add_special_tokens=False)
+            for i in other:
+                out[i] = []
+            for token, word in zip(encoded.ids, encoded.word_ids):
+                out[other[word]].append(token)
+        return out
+
+    @cached_property
+    def marks(self) -> dict[str, list[int]]:
+        return {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,"}
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The token ids of each text; a null text has none."""
+        data, offsets = text_bytes(texts)
+        starts, ends, first = words_of(data, offsets)
+        codes, distinct = pd.factorize(hash_spans(data, starts, ends))
+        example = np.zeros(len(distinct), np.int64)
+        example[codes[::-1]] = np.arange(len(codes))[::-1]
+        raw = data.tobytes()
+        ids = self._words([raw[a:b].decode() for a, b in zip(starts[example].tolist(), ends[example].tolist())])
+        flat = np.fromiter(chain.from_iterable(ids), "<u4")
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        begin = np.cumsum(counts) - counts
+        special = pc.match_substring(texts.fill_null(""), "<|").to_numpy(zero_copy_only=False)
+        for row, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
+            if special[row]:
+                yield np.array(self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, "<u4")
+                continue
+            own = codes[a:b]
+            sizes = counts[own]
+            upto = np.cumsum(sizes)
+            yield flat[np.repeat(begin[own] - upto + sizes, sizes) + np.arange(upto[-1] if b > a else 0)]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -135,25 +181,25 @@ class PieceWriter:
 def pack_partition(batches: Iterator[pa.RecordBatch], size: int, windows: int, tokenizer: str | None,
                    end_id: int, leave_open: bool) -> Iterator[pa.RecordBatch]:
     """Pack (doc_id, text) rows, or pieces when ``tokenizer`` is None."""
-    part = TaskContext.get().partitionId()
-    writer = PieceWriter((part * 2 + (not leave_open)) << COUNTER_BITS)
+    task = TaskContext.get().partitionId()
+    writer = PieceWriter((task * 2 + (not leave_open)) << COUNTER_BITS)
     held = OpenWindows(size, windows, writer.emit)
     end = np.array([end_id], "<u4").tobytes()
     for batch in batches:
-        columns = [c.to_pylist() for c in batch.columns]
         if tokenizer is None:
-            for piece in zip(*columns):
+            for piece in zip(*(c.to_pylist() for c in batch.columns)):
                 held.place(piece, piece[2])
                 yield from writer.batches(1 << 23)
             continue
-        encode = word_tokenizer(tokenizer).encode
-        for doc_id, text in zip(*columns):
-            ids = encode(text or "") + end
-            total = len(ids) // 4
-            for start in range(0, total, size):
-                length = min(size, total - start)
-                held.place((doc_id, start, length, total, ids[4 * start:4 * (start + length)]), length)
-            yield from writer.batches(1 << 23)
+        for part in byte_slices(batch, 1, SLICE_BYTES):
+            encoded = word_tokenizer(tokenizer).encode(part.column(1))
+            for doc_id, tokens in zip(part.column(0).to_pylist(), encoded):
+                ids = tokens.tobytes() + end
+                total = len(ids) // 4
+                for start in range(0, total, size):
+                    length = min(size, total - start)
+                    held.place((doc_id, start, length, total, ids[4 * start:4 * (start + length)]), length)
+                yield from writer.batches(1 << 23)
     for window in held.windows.values():
         writer.emit(window, leave_open)
     yield from writer.batches(0)

@@ -211,31 +211,33 @@ class TextCnn:
         return 1 / (1 + np.exp(-np.clip(logits + np.log(cut / (1 - cut)), -30, 30)))
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-          most: int = 8000, most_bytes: int = 24 << 20) -> TextCnn:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic", most: int = 8000, most_bytes: int = 16 << 20) -> TextCnn:
     """A classifier fitted on at most ``most`` labelled texts of at most ``most_bytes`` together.
 
-    The sample is the rows with the smallest hash of their text, half of them
-    toxic where there are so many. Rows without text or label take no part.
+    The sample is the labels with the smallest hash of their id, half of it
+    toxic where there are so many; no other text leaves its partition. Rows
+    without id, text or label take no part.
     """
-    rows = labelled.filter(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(
-        F.col(text_col).alias("text"), (F.col(label_col) > 0).cast("int").alias("label"))
-    sample = []
-    for label in (1, 0):
-        held = 0
-        own = rows.filter(F.col("label") == label).withColumn("order", F.xxhash64("text"))
-        limit = own.select("order", F.octet_length("text").alias("n")).orderBy("order").limit(most // 2).collect()
-        last = None
-        for row in limit:
-            held += row["n"]
-            if held > most_bytes // 2 and last is not None:
-                break
-            last = row["order"]
-        if last is not None:
-            sample += own.filter(F.col("order") <= last).dropDuplicates(["text"]).select("text", "label").collect()
-    sample.sort()
-    return TextCnn().fit(pa.array([r["text"] for r in sample], pa.string()),
-                         np.array([r["label"] for r in sample], np.float32))
+    known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
+        F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("label"),
+        F.xxhash64(id_col).alias("order"))
+    chosen = [known.filter(F.col("label") == label).orderBy("order", "id").limit(most // 2) for label in (0, 1)]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").isNotNull())
+    # Both broadcasts hold at most ``most`` ids.
+    sizes = (texts.select("id", F.octet_length("text").alias("size"))
+             .join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").orderBy("order", "id").collect())
+    room = {0: most_bytes // 2, 1: most_bytes // 2}
+    ids = []
+    for row in sizes:
+        room[row["label"]] -= row["size"]
+        if room[row["label"]] >= 0:
+            ids.append((row["id"], row["label"]))
+    spark = docs.sparkSession
+    sample = texts.join(F.broadcast(spark.createDataFrame(ids, "id long, label int")), "id").collect()
+    sample = sorted({(r["text"], r["label"]) for r in sample})
+    return TextCnn().fit(pa.array([text for text, _ in sample], pa.string()),
+                         np.array([label for _, label in sample], np.float32))
 
 
 def add_score(docs: DataFrame, model: TextCnn, text_col: str = "text", cut: float = 0.7,
@@ -262,8 +264,7 @@ def held_out(id_col: str = "doc_id"):
 
 def train_on_labels(spark: SparkSession, base_dir: str) -> TextCnn:
     """A model of the labelled documents that are not held out."""
-    docs, labels = read(spark, base_dir, "documents"), read(spark, base_dir, "labels")
-    return train(docs.filter(~held_out()).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    return train(read(spark, base_dir, "documents"), read(spark, base_dir, "labels").filter(~held_out()))
 
 
 def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
