@@ -240,6 +240,21 @@ def keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["spans", "kept", *part.schema.names[2:]])
 
 
+def add_details(texts: DataFrame, details: DataFrame, label: str) -> DataFrame:
+    """``texts`` joined with ``details`` by row, where null for texts that have none.
+
+    Texts without details stay where they are, as long as the keys of those
+    with details are few enough to ship to every task.
+    """
+    details = written(details, label)
+    keys = details.select("row")
+    bounded = broadcast_if_bounded(keys)
+    if bounded is keys:
+        return texts.join(details, "row", "left")
+    rest = texts.join(bounded, "row", "left_anti")
+    return texts.join(bounded, "row", "left_semi").join(details, "row").unionByName(rest, allowMissingColumns=True)
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
     """``id, n_bytes, spans, kept``: each text without the bytes of repeated strings.
 
@@ -271,7 +286,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.pmod(F.xxhash64("anchor", deal), F.lit(shards)).cast("int").alias("shard"))
         .groupBy("row").agg(F.collect_list(F.struct("first", "starts", "known", "split", "shard")).alias("segments")))
     found = written(
-        texts.join(broadcast_if_bounded(written(wanted, "wanted-segments"), 200_000), "row")
+        add_details(texts.drop("id"), wanted, "wanted-segments").filter("segments is not null")
         .dropDuplicates(["row"]).select("text", "row", "segments")
         .mapInArrow(partial(cut_segments, length=length), "shard int, row bigint, first int, starts int, known boolean, "
                                                           "split boolean, bytes binary")
@@ -281,7 +296,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .mapInArrow(merge_shards, "row bigint, low int, high int"))
     repeats = (whole.unionByName(found.filter("print is null").drop("print")).unionByName(merged)
                .groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("repeats")))
-    return (texts.join(broadcast_if_bounded(written(repeats, "repeats-by-text"), 200_000), "row", "left")
+    return (add_details(texts, repeats, "repeats-by-text")
             .select("text", "repeats", "id", F.octet_length("text").cast("long").alias("n_bytes"))
             .mapInArrow(keep_rest, f"spans array<struct<low:int,high:int>>, kept binary, id {docs.schema[id_col].dataType.simpleString()}, n_bytes bigint")
             .select("id", "n_bytes", "spans", "kept"))
