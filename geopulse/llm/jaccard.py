@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from geopulse.llm.common import byte_slices, mix, read, word_hashes, written
 from geopulse.llm.graph import components
+from geopulse.operators.joins import broadcast_if_bounded
 
 BITS = 1024
 # A tile holds at most about so many n-grams and sets of each of its two blocks.
@@ -88,30 +89,35 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
-def summarize(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, n_shingles, two fingerprints of the set, part keys)."""
+def fingerprint(grams: np.ndarray) -> int:
+    """A 64-bit hash of a set."""
+    return int(mix(np.add.reduce(mix(grams ^ np.uint64(0x5555)), keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
+
+
+def summarize(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """(id, text) to (id, n_shingles, fingerprint of the set)."""
     for batch in batches:
         for part in byte_slices(batch, 1, 8 << 20):
-            sizes, sums, others, keys = [], [], [], []
-            for grams in shingle_sets(part.column(1), words):
-                sizes.append(len(grams))
-                sums.append(int(np.add.reduce(grams).view(np.int64)))
-                others.append(int(np.add.reduce(mix(grams ^ np.uint64(0x5555))).view(np.int64)))
-                keys.append(part_keys(grams, percent))
-            offsets = np.r_[0, np.cumsum([len(k) for k in keys])].astype(np.int32)
-            yield pa.record_batch([part.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()),
-                                   pa.array(others, pa.int64()),
-                                   pa.ListArray.from_arrays(offsets, np.concatenate(keys))],
-                                  names=["id", "n_shingles", "sum", "other", "keys"])
-
-
-def full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """(id, text, tile columns) to (id, n-grams as bytes, tile columns)."""
+            found = [(len(g), fingerprint(g)) for g in shingle_sets(part.column(1), words)]
+            sizes, prints = zip(*found)
+            yield pa.record_batch([part.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64())],
+                                  names=["id", "n_shingles", "print"])
+
+
+def deal_parts(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """(text) to (part key, fingerprint of the set), once for each distinct set of a batch."""
     for batch in batches:
-        for part in byte_slices(batch, 1, 8 << 20):
-            grams = pa.array([g.tobytes() for g in shingle_sets(part.column(1), words)], pa.binary())
-            yield pa.record_batch([part.column(0), grams, *part.columns[2:]],
-                                  names=["id", "grams", *part.schema.names[2:]])
+        seen: set[int] = set()
+        for part in byte_slices(batch, 0, 8 << 20):
+            keys, prints = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for grams in shingle_sets(part.column(0), words):
+                own = fingerprint(grams)
+                if own not in seen:
+                    seen.add(own)
+                    keys.append(part_keys(grams, percent))
+                    prints.append(np.full(len(keys[-1]), own))
+            yield pa.record_batch([pa.array(np.concatenate(keys)), pa.array(np.concatenate(prints))],
+                                  names=["key", "print"])
 
 
 def links_of_tile(ids: list[int], sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -151,12 +157,13 @@ def links_of_tile(ids: list[int], sets: list[np.ndarray], blocks: np.ndarray, pe
                 yield ids[i], ids[j]
 
 
-def link_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links of each tile, from rows (id, grams, block, tile...) that are sorted by tile."""
+def link_tiles(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links of each tile, from rows (set, text, block, tile...) that are sorted by tile."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     for _, tile in groupby(rows, key=itemgetter(slice(3, None))):
-        ids, grams, blocks = list(zip(*tile))[:3]
-        found = list(links_of_tile(ids, [np.frombuffer(g, np.uint64) for g in grams], np.array(blocks), percent))
+        ids, texts, blocks = list(zip(*tile))[:3]
+        sets = list(shingle_sets(pa.array(texts, pa.large_string()), words))
+        found = list(links_of_tile(ids, sets, np.array(blocks), percent))
         if found:
             a, b = zip(*found)
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -176,36 +183,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if percent < 70:
         raise ValueError("percent must be at least 70")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = written(texts.mapInArrow(partial(summarize, words=words, percent=percent),
-                                    "id bigint, n_shingles bigint, sum bigint, other bigint, keys array<bigint>"),
-                   "shingle-keys")
-    # Equal sets are one from here on, known by their smallest id.
-    same = ["n_shingles", "sum", "other"]
-    sets = written(rows.filter("n_shingles > 0").groupBy(*same)
-                   .agg(F.min("id").alias("set_id"), F.min_by("keys", "id").alias("keys")), "shingle-sets")
-    parts = sets.select("set_id", F.explode("keys").alias("key"))
-    shared = parts.groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
-    meet = (parts.join(shared.filter("least < most"), "key").filter("set_id > least")
-            .select(F.col("set_id").alias("a"), F.col("least").alias("b")))
-    family = components(meet)
-    sized = family.join(sets.select(F.col("set_id").alias("node"), "n_shingles"), "node")
+    rows = written(texts.mapInArrow(partial(summarize, words=words), "id bigint, n_shingles bigint, print bigint"),
+                   "shingle-sets")
+    # Equal sets are one from here on.
+    sets = rows.filter("n_shingles > 0").groupBy("print").agg(F.min("id").alias("set_id"),
+                                                              F.first("n_shingles").alias("n_shingles"))
+    parts = (texts.select("text").mapInArrow(partial(deal_parts, words=words, percent=percent),
+                                             "key bigint, print bigint").repartition("key"))
+    shared = parts.groupBy("key").agg(F.min("print").alias("least"), F.max("print").alias("most"))
+    meet = (parts.join(shared.filter("least < most"), "key").filter("print > least")
+            .select(F.col("print").alias("a"), F.col("least").alias("b")))
+    family = components(meet).withColumnRenamed("node", "print")
+    sized = written(family.join(sets, "print"), "families")
     blocks = sized.groupBy("component").agg(F.greatest(
-        F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count("node") / TILE_SETS)).cast("int").alias("blocks"))
+        F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count("print") / TILE_SETS)).cast("int").alias("blocks"))
     placed = (sized.join(blocks, "component")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("node", "block", "component", F.least("block", "with").alias("low"),
-                      F.greatest("block", "with").alias("high")))
-    tiles = (texts.join(placed, F.col("id") == F.col("node"))
-             .select("id", "text", "block", "component", "low", "high")
-             .mapInArrow(partial(full_sets, words=words),
-                         "id bigint, grams binary, block int, component bigint, low int, high int")
+              .withColumn("block", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int"))
+              .select("set_id", "print", "block", "component", "blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tiles = (texts.join(broadcast_if_bounded(written(placed, "tile-sets"), 200_000), F.col("id") == F.col("set_id"))
+             .select("print", "text", "block", "component", other.alias("other"))
+             .select("print", "text", "block", "component", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high"))
              .repartition("component", "low", "high").sortWithinPartitions("component", "low", "high"))
-    links = tiles.mapInArrow(partial(link_tiles, percent=percent), "a bigint, b bigint")
-    classes = components(links).select(F.col("node").alias("set_id"), F.col("component"))
-    labelled = sets.select(*same, "set_id").join(classes, "set_id", "left").select(
-        *same, F.coalesce("component", "set_id").alias("component_id"))
-    return (rows.select("id", *same).join(labelled, same, "left")
+    links = tiles.mapInArrow(partial(link_tiles, words=words, percent=percent), "a bigint, b bigint")
+    joined = components(links).withColumnRenamed("node", "print").join(sets, "print")
+    classes = joined.join(joined.groupBy("component").agg(F.min("set_id").alias("component_id")), "component")
+    labelled = sets.join(classes.select("print", "component_id"), "print", "left").select(
+        "print", F.coalesce("component_id", "set_id").alias("component_id"))
+    return (rows.join(labelled, "print", "left")
             .select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
 
 
