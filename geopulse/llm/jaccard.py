@@ -11,6 +11,7 @@ a large group of near copies costs about one comparison per member.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache, partial
 from itertools import groupby
@@ -120,14 +121,15 @@ def deal_parts(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
                                   names=["key", "print"])
 
 
-def links_of_tile(ids: list[int], sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+def links_of_tile(ids: list[int], sets: list[np.ndarray], blocks: np.ndarray, guests: np.ndarray,
+                  percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect the sets of a tile as all its links would.
 
     ``blocks`` tells the tile's two blocks apart; pairs within a block belong
-    to another tile when both blocks are present.
+    to another tile when both blocks are present, as do pairs of two guests.
     """
     order = sorted(range(len(ids)), key=lambda i: (len(sets[i]), ids[i]))
-    ids, sets, blocks = [ids[i] for i in order], [sets[i] for i in order], blocks[order]
+    ids, sets, blocks, guests = [ids[i] for i in order], [sets[i] for i in order], blocks[order], guests[order]
     sizes = np.array([len(s) for s in sets])
     bitmaps = np.zeros((len(sets), BITS // 64), np.uint64)
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -136,7 +138,7 @@ def links_of_tile(ids: list[int], sets: list[np.ndarray], blocks: np.ndarray, pe
     own_bits = np.bitwise_count(bitmaps).sum(1, dtype=np.int64)
     group = np.arange(len(sets))
     across = blocks.min() != blocks.max()
-    for i in range(len(sets) - 1):
+    for i in np.flatnonzero(~guests).tolist():  # a guest is larger than all others
         end = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
         near = np.flatnonzero(group[i + 1:end] != group[i]) + i + 1
         if across:
@@ -158,12 +160,12 @@ def links_of_tile(ids: list[int], sets: list[np.ndarray], blocks: np.ndarray, pe
 
 
 def link_tiles(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links of each tile, from rows (set, text, block, tile...) that are sorted by tile."""
+    """Links of each tile, from rows (set, text, block, guest, tile...) that are sorted by tile."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    for _, tile in groupby(rows, key=itemgetter(slice(3, None))):
-        ids, texts, blocks = list(zip(*tile))[:3]
+    for _, tile in groupby(rows, key=itemgetter(slice(4, None))):
+        ids, texts, blocks, guests = list(zip(*tile))[:4]
         sets = list(shingle_sets(pa.array(texts, pa.large_string()), words))
-        found = list(links_of_tile(ids, sets, np.array(blocks), percent))
+        found = list(links_of_tile(ids, sets, np.array(blocks), np.array(guests), percent))
         if found:
             a, b = zip(*found)
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -195,17 +197,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select(F.col("print").alias("a"), F.col("least").alias("b")))
     family = components(meet).withColumnRenamed("node", "print")
     sized = written(family.join(sets, "print"), "families")
-    blocks = sized.groupBy("component").agg(F.greatest(
-        F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count("print") / TILE_SETS)).cast("int").alias("blocks"))
-    placed = (sized.join(blocks, "component")
-              .withColumn("block", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int"))
-              .select("set_id", "print", "block", "component", "blocks"))
+    # A large family is cut into bands of size, so wide that a set's partners are
+    # in its own band or the next. Tile t compares the sets of band t with each
+    # other and with band t + 1, its guests.
+    family_size = (sized.groupBy("component")
+                   .agg(F.sum("n_shingles").alias("grams"), F.count("print").alias("members"))
+                   .select("component", ((F.col("grams") > TILE_SHINGLES) | (F.col("members") > TILE_SETS)).alias("large")))
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100.1 / percent)).cast("int")
+    member = (sized.join(family_size, "component").withColumn("band", F.when(F.col("large"), band).otherwise(0))
+              .withColumn("tile", F.explode(F.when(F.col("large"), F.array("band", F.col("band") - 1))
+                                            .otherwise(F.array("band")))))
+    # A tile that is still too large is compared block by block.
+    blocks = member.groupBy("component", "tile").agg(F.greatest(
+        F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count("print") / TILE_SETS)).cast("int").alias("blocks"),
+        F.min("band").alias("lowest")).filter(F.col("lowest") == F.col("tile")).drop("lowest")
+    placed = (member.join(blocks, ["component", "tile"])
+              .select("set_id", "print", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int").alias("block"),
+                      (F.col("band") > F.col("tile")).alias("guest"), "component", "tile", "blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tiles = (texts.join(broadcast_if_bounded(written(placed, "tile-sets"), 200_000), F.col("id") == F.col("set_id"))
-             .select("print", "text", "block", "component", other.alias("other"))
-             .select("print", "text", "block", "component", F.least("block", "other").alias("low"),
+             .select("print", "text", "block", "guest", "component", "tile", other.alias("other"))
+             .select("print", "text", "block", "guest", "component", "tile", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high"))
-             .repartition("component", "low", "high").sortWithinPartitions("component", "low", "high"))
+             .repartition("component", "tile", "low", "high")
+             .sortWithinPartitions("component", "tile", "low", "high"))
     links = tiles.mapInArrow(partial(link_tiles, words=words, percent=percent), "a bigint, b bigint")
     joined = components(links).withColumnRenamed("node", "print").join(sets, "print")
     classes = joined.join(joined.groupBy("component").agg(F.min("set_id").alias("component_id")), "component")
