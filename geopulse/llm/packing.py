@@ -33,9 +33,9 @@ FIELDS = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
 # Sequence ids hold the task's number above this many bits, and a counter below.
 COUNTER_BITS = 32
 # Text whose words are encoded together.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 # Words remembered from one slice to the next.
-MEMO = 300_000
+MEMO = 150_000
 
 
 # Byte-level vocabularies write these bytes as the characters from 256 on.
