@@ -28,8 +28,8 @@ from geopulse.operators.joins import broadcast_if_bounded
 
 BITS = 1024
 # A tile holds at most about so many n-grams and sets of each of its two blocks.
-TILE_SHINGLES = 1 << 20
-TILE_SETS = 4096
+TILE_SHINGLES = 1 << 22
+TILE_SETS = 8192
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -121,6 +121,23 @@ def deal_parts(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> I
                                   names=["key", "print"])
 
 
+def meet_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted (key, set), each set with the first one of its key, once for each batch."""
+    last_key = last_first = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys, prints = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        heads = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        firsts = prints[heads]
+        if keys[0] == last_key:
+            firsts[0] = last_first
+        last_key, last_first = keys[-1], firsts[-1]
+        least = np.repeat(firsts, np.diff(np.r_[heads, len(keys)]))
+        pairs = np.unique(np.stack([prints, least], 1)[prints != least], axis=0)
+        yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+
 def links_of_tile(ids: list[int], sets: list[np.ndarray], blocks: np.ndarray, guests: np.ndarray,
                   percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect the sets of a tile as all its links would.
@@ -190,11 +207,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Equal sets are one from here on.
     sets = rows.filter("n_shingles > 0").groupBy("print").agg(F.min("id").alias("set_id"),
                                                               F.first("n_shingles").alias("n_shingles"))
-    parts = (texts.select("text").mapInArrow(partial(deal_parts, words=words, percent=percent),
-                                             "key bigint, print bigint").repartition("key"))
-    shared = parts.groupBy("key").agg(F.min("print").alias("least"), F.max("print").alias("most"))
-    meet = (parts.join(shared.filter("least < most"), "key").filter("print > least")
-            .select(F.col("print").alias("a"), F.col("least").alias("b")))
+    meet = (texts.select("text").mapInArrow(partial(deal_parts, words=words, percent=percent),
+                                            "key bigint, print bigint")
+            .repartition("key").sortWithinPartitions("key", "print").mapInArrow(meet_first, "a bigint, b bigint"))
     family = components(meet).withColumnRenamed("node", "print")
     sized = written(family.join(sets, "print"), "families")
     # A large family is cut into bands of size, so wide that a set's partners are
