@@ -12,8 +12,9 @@ import math
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, NGram, StringIndexer, VectorAssembler
+from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.feature import (CountVectorizer, HashingTF, NGram, StopWordsRemover, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,3 +103,30 @@ def hotspots(points: DataFrame, k: int = 12, seed: int = 42) -> DataFrame:
             .select("cluster", "posts",
                     (F.atan2("y", "x") * deg).alias("center_lon"),
                     (F.atan2("z", F.sqrt(F.col("x") ** 2 + F.col("y") ** 2)) * deg).alias("center_lat")))
+
+
+STOP_WORD_LANGUAGES = ("english", "french", "german", "italian", "portuguese", "spanish")
+
+
+def train_topics(words: DataFrame, words_col: str, k: int = 10, vocabulary: int = 20_000,
+                 seed: int = 42) -> PipelineModel:
+    """Fit ``k`` topics on rows of word arrays: counts of the most frequent
+    words, common function words left out, and an online topic model."""
+    stop = [w for lang in STOP_WORD_LANGUAGES for w in StopWordsRemover.loadDefaultStopWords(lang)]
+    return Pipeline(stages=[
+        StopWordsRemover(inputCol=words_col, outputCol="_kept", stopWords=stop),
+        CountVectorizer(inputCol="_kept", outputCol="_counts", vocabSize=vocabulary),
+        LDA(featuresCol="_counts", topicDistributionCol="_topics", k=k, maxIter=20, seed=seed),
+    ]).fit(words)
+
+
+def topic_terms(model: PipelineModel, terms: int = 8) -> DataFrame:
+    """``topic, terms``: the words that weigh most in each topic."""
+    vocabulary = F.array(*[F.lit(w) for w in model.stages[1].vocabulary])
+    return model.stages[2].describeTopics(terms).select(
+        "topic", F.transform("termIndices", lambda i: F.get(vocabulary, i)).alias("terms"))
+
+
+def topic_weights(model: PipelineModel, words: DataFrame) -> DataFrame:
+    """Add ``weights``, each row's share of every topic."""
+    return model.transform(words).withColumn("weights", vector_to_array("_topics")).drop("_kept", "_counts", "_topics")

@@ -55,3 +55,13 @@ def ancestors(places: DataFrame, max_rounds: int = 64) -> DataFrame:
     types = places.select(F.col("id").alias("ancestor_id"), F.col("place_type").alias("ancestor_type"))
     return found.join(broadcast_if_bounded(types), "ancestor_id", "left").select(
         "id", "ancestor_id", "depth", "ancestor_type")
+
+
+def regions(places: DataFrame) -> DataFrame:
+    """``id, region_id``: the administrative area each place is or lies in, the
+    nearest one up the hierarchy; places without one are left out."""
+    own = places.where(F.col("place_type") == "admin").select("id", F.lit(0).alias("depth"), F.col("id").alias("region_id"))
+    above = (ancestors(places).where(F.col("ancestor_type") == "admin")
+             .select("id", "depth", F.col("ancestor_id").alias("region_id")))
+    return (own.unionByName(above).groupBy("id").agg(F.min(F.struct("depth", "region_id")).alias("r"))
+            .select("id", "r.region_id"))

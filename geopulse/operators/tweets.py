@@ -48,6 +48,14 @@ def included_users(records: DataFrame) -> DataFrame:
                     F.coalesce(F.col("u.id") == F.col("d.author_id"), F.lit(False)).alias("is_author")))
 
 
+def mentions(records: DataFrame) -> DataFrame:
+    """Distinct ``source, target``: an author, and another user included in a post of theirs."""
+    env = payload.parse_envelope(decode_utf8("value"), ENVELOPE_DDL)
+    return (records.select(env.alias("e"))
+            .select(F.col("e.data.author_id").alias("source"), F.explode("e.includes.users.id").alias("target"))
+            .where(F.col("source") != F.col("target")).distinct())
+
+
 def explode_locations(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Profile location of every included user, with its position in the list.
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.payload import parse_envelope
 from geopulse.functions.text import COVID19_PATTERN, decode_utf8, iso_utc_timestamp
-from geopulse.operators import ordered, records, topk, tweets, validate
+from geopulse.operators import influence, ordered, records, topk, tweets, validate
 from geopulse.operators.joins import broadcast_if_bounded
+from geopulse.schemas import FULL_ENVELOPE_DDL
 from geopulse.session import new_work_dir
 from geopulse.sources.tables import read_table
 
@@ -89,6 +90,53 @@ def dedup_feed_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_deliveries(spark, base_dir).select("tweet_id", "partition", "offset", "ts", "deliveries")
 
 
+STORED_POST_DDL = ("id string, created_at timestamp, author_id string, text string, lang string, "
+                   "place_id string, author_location string")
+# Spark's default JSON format would cut timestamps to milliseconds.
+_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def read_post_store(spark: SparkSession, path: str) -> DataFrame:
+    """The posts of a store that ``extend_post_store`` writes."""
+    return spark.read.schema(STORED_POST_DDL).option("timestampFormat", _MICROS).json(path)
+
+
+def extend_post_store(records: DataFrame, path: str) -> None:
+    """Add the posts of distinct feed records to a store of JSON lines.
+
+    A post is taken from its first delivery; posts that the store has already
+    are left as they are, so a repeated run adds nothing. One run at a time
+    may write to a store.
+    """
+    spark = records.sparkSession
+    env = parse_envelope(decode_utf8("value"), FULL_ENVELOPE_DDL)
+    author = F.get(F.filter("e.includes.users", lambda u: u["id"] == F.col("e.data.author_id")), 0)
+    post = F.struct(iso_utc_timestamp(F.col("e.data.created_at")).alias("created_at"),
+                    F.col("e.data.author_id").alias("author_id"), F.col("e.data.text").alias("text"),
+                    F.col("e.data.lang").alias("lang"), F.col("e.data.geo.place_id").alias("place_id"),
+                    author["location"].alias("author_location"))
+    posts = (records.select("ts", "partition", "offset", env.alias("e")).where(F.col("e.data.id").isNotNull())
+             .groupBy(F.col("e.data.id").alias("id"))
+             .agg(F.min(F.struct("ts", "partition", "offset", post.alias("post")))["post"].alias("post"))
+             .select("id", "post.*"))
+    # Writing no rows creates the store on the first run.
+    spark.createDataFrame([], STORED_POST_DDL).write.mode("append").json(path)
+    new = posts.join(read_post_store(spark, path).select("id"), "id", "left_anti")
+    new.write.mode("append").option("timestampFormat", _MICROS).json(path)
+
+
+def post_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed's posts as a store of JSON lines, the input of the language report."""
+    path = f"{new_work_dir(spark, 'post-store')}/posts"
+    extend_post_store(feed_records(spark, base_dir), path)
+    return read_post_store(spark, path)
+
+
+def author_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts scored by who mentions them; a mention by an influential account weighs more."""
+    return influence.influence(tweets.mentions(feed_records(spark, base_dir))).withColumnRenamed("account", "user_id")
+
+
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts that reached the broker more than an hour after creation."""
     created = iso_utc_timestamp(F.col("e.data.created_at"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.functions.text import location_key
+from geopulse.functions.time import utc_day
 from geopulse.operators import learn, records, stored
 from geopulse.plans.state_counts import lookup_table
 from geopulse.plans.stored import stored_tweets_current
@@ -139,3 +140,29 @@ def location_clusters(spark: SparkSession, base_dir: str, k: int = 12) -> DataFr
     posts = stored.valid_coordinates(stored_tweets_current(spark, base_dir)).select("lon", "lat")
     return learn.hotspots(posts, k=k)
 
+
+def post_topics(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Topics of the stored posts and each topic's share of every UTC month.
+
+    Topics are learned from original posts and then weighed in all posts,
+    retweets included. ``share`` is the mean weight of the topic in the month's
+    posts, ``posts`` the number of posts in which it weighs most.
+    """
+    clean = F.split(F.lower(F.regexp_replace("text", _NOISE, " ")), "[^\\p{L}\\p{N}]+")
+    posts = (stored_tweets_current(spark, base_dir).where(F.col("created_at").isNotNull() & F.col("text").isNotNull())
+             .select(F.trunc(utc_day("created_at"), "month").alias("month"),
+                     F.col("text").startswith("RT @").alias("retweet"),
+                     F.filter(clean, lambda w: F.char_length(w) >= 3).alias("words"))
+             .where(F.size("words") > 0))
+    original = posts.where(~F.col("retweet"))
+    if original.isEmpty():
+        return spark.createDataFrame([], "month date, topic int, terms array<string>, posts bigint, share double")
+    model = learn.train_topics(original, "words", k)
+    model.write().save(f"{new_work_dir(spark, 'topic-model')}/model")
+    weighed = (learn.topic_weights(model, posts)
+               .select("month", F.array_position("weights", F.array_max("weights")).alias("main"),
+                       F.posexplode("weights").alias("topic", "weight")))
+    return (weighed.groupBy("month", "topic")
+            .agg(F.count_if(F.col("main") == F.col("topic") + 1).alias("posts"), F.avg("weight").alias("share"))
+            .join(F.broadcast(learn.topic_terms(model)), "topic")  # one row per topic
+            .select("month", "topic", "terms", "posts", "share"))

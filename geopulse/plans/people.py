@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geopulse.functions.time import utc_day
 from geopulse.operators import ordered, places, profiles, spatial, stored, topk
 from geopulse.operators.joins import broadcast_if_bounded
 from geopulse.plans.state_counts import lookup_table
@@ -64,15 +65,28 @@ def posts_per_place_country(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.countDistinct(F.when(F.col("_known"), F.col("place_id"))).alias("places")))
 
 
-def place_vs_profile_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Posts per (place country, author home country) and whether they agree."""
+def _posts_with_both_countries(spark: SparkSession, base_dir: str) -> DataFrame:
     pl = broadcast_if_bounded(_places(spark, base_dir).where(F.col("country").isNotNull())
                               .select(F.col("id").alias("place_id"), F.col("country").alias("place_country")))
-    posts = _posts_with_home(spark, base_dir).where(F.col("home_country").isNotNull()).join(pl, "place_id")
+    return _posts_with_home(spark, base_dir).where(F.col("home_country").isNotNull()).join(pl, "place_id")
+
+
+def place_vs_profile_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts per (place country, author home country) and whether they agree."""
+    posts = _posts_with_both_countries(spark, base_dir)
     return (posts.groupBy("place_country", "home_country").agg(F.count(F.lit(1)).alias("posts"))
             .withColumn("agree", F.col("place_country") == F.col("home_country")))
 
 
+def place_country_mismatch_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Authors with more than half of their geotagged posts outside the home
+    country of their profile, whose state counts are therefore doubtful."""
+    outside = F.count_if(F.col("place_country") != F.col("home_country"))
+    return (_posts_with_both_countries(spark, base_dir).groupBy("author_id", "home_country")
+            .agg(F.count(F.lit(1)).alias("posts"), outside.alias("outside"))
+            .where(F.col("outside") * 2 > F.col("posts")))
+
+
 def expand_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each post with the author snapshot current at its creation (else the
     earliest one) and its place, rebuilding the expanded envelope.
@@ -113,6 +127,23 @@ def place_ancestors(spark: SparkSession, base_dir: str) -> DataFrame:
     return places.ancestors(_places(spark, base_dir))
 
 
+def region_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves of authors between regions per UTC month: neighbouring geotagged
+    posts of one author whose places lie in different regions.
+
+    Posts are ordered per (author, month), so a very active author is spread
+    over tasks; only the last post of a month is carried to the next.
+    """
+    regions = broadcast_if_bounded(places.regions(_places(spark, base_dir)).withColumnRenamed("id", "place_id"))
+    posts = (stored_tweets_current(spark, base_dir).where(F.col("created_at").isNotNull()).join(regions, "place_id")
+             .select("author_id", "region_id", F.struct("created_at", "id").alias("at"),
+                     F.trunc(utc_day("created_at"), "month").alias("month")))
+    moves = ordered.previous_value(posts, ["author_id"], "at", "region_id", F.col("month"), "from_region")
+    return (moves.where(F.col("from_region") != F.col("region_id"))
+            .groupBy("month", "from_region", F.col("region_id").alias("to_region"))
+            .agg(F.count(F.lit(1)).alias("moves"), F.countDistinct("author_id").alias("authors")))
+
+
 def _geotagged(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.valid_coordinates(stored_tweets_current(spark, base_dir)).select("id", "lon", "lat")
 

@@ -96,6 +96,13 @@ def hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tags.groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def hashtag_trend_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts per UTC day and lower-cased hashtag, for trend lines beside the map."""
+    posts = stored_tweets_current(spark, base_dir).where(F.col("created_at").isNotNull())
+    tags = stored.post_hashtags(posts.withColumn("day", utc_day("created_at")), keep=("day",))
+    return tags.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def hashtag_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per unordered pair of different hashtags used together."""
     posts = stored_tweets_current(spark, base_dir).where(F.col("text").isNotNull())

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from geopulse.plans import feed, geocoder, people, resolved, state_counts, states, stored
+from geopulse.plans import feed, geocoder, learning, people, resolved, state_counts, states, stored
 from tests import brute
 
 
@@ -652,3 +652,120 @@ def test_raw_archive_lines(spark, base):
                                    if r["value"] is not None)
     got = collections.Counter(r["value"] for r in streams.raw_archive(spark, base).collect())
     assert got == expected
+
+
+def test_post_store(spark, base, tmp_path):
+    expected = {}
+    records = brute.distinct_records(brute.table(base, "feed_log"))
+    for r in sorted(records, key=lambda r: (r["ts"], r["partition"], r["offset"])):
+        env = brute.envelope(r["value"])
+        d = brute.data(env)
+        i, author = brute.as_text(d.get("id")), brute.as_text(d.get("author_id"))
+        if i is None or i in expected:
+            continue
+        geo = d.get("geo") if isinstance(d.get("geo"), dict) else {}
+        location = next((brute.as_text(u.get("location")) for u in brute.users(env)
+                         if isinstance(u, dict) and author is not None and brute.as_text(u.get("id")) == author), None)
+        expected[i] = (utc(brute.iso(d.get("created_at"))), author, brute.as_text(d.get("text")),
+                       brute.as_text(d.get("lang")), brute.as_text(geo.get("place_id")), location)
+    # The first run stores a part of the feed, the second adds the rest, the third nothing.
+    path, feed_rows = f"{tmp_path}/posts", feed.feed_records(spark, base)
+    early = sorted(r["ts"] for r in records)[len(records) // 2]
+    for part in (feed_rows.where(F.col("ts") < F.lit(early)), feed_rows, feed_rows):
+        feed.extend_post_store(part, path)
+    for store in (feed.read_post_store(spark, path), feed.post_store(spark, base)):
+        rows = store.withColumn("created_at", F.unix_micros("created_at")).collect()
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        assert len(rows) == len(expected)
+        assert {r["id"]: tuple(r)[1:] for r in rows} == {
+            i: (None if v[0] is None else (v[0] - epoch) // dt.timedelta(microseconds=1), *v[1:])
+            for i, v in expected.items()}
+
+
+def test_published_count_audit(spark, base):
+    published = {r["key"]: r["count"] for r in states.current_counts(states.count_records(spark, base)).collect()}
+    recounted = brute.counter(r["state"] for r in states.state_records(spark, base).collect())
+    expected = {s: (published.get(s), recounted.get(s), s in recounted and published.get(s) == recounted[s])
+                for s in {*published, *recounted}}
+    rows = states.published_count_audit(spark, base).collect()
+    assert len(rows) == len(expected) and {r["state"]: tuple(r)[1:] for r in rows} == expected
+
+
+def test_hashtag_trend_daily(spark, base):
+    rows = stored.hashtag_trend_daily(spark, base).collect()
+    by_tag = brute.counter(r["tag"] for r in rows for _ in range(r["posts"]))
+    undated = stored.stored_tweets_current(spark, base).where("created_at is null").select("id", "text")
+    from geopulse.operators.stored import post_hashtags
+    by_tag.update(r["tag"] for r in post_hashtags(undated).collect())
+    assert by_tag == {r["tag"]: r["posts"] for r in stored.hashtag_counts(spark, base).collect()}
+    assert len({(r["day"], r["tag"]) for r in rows}) == len(rows)
+
+
+def test_place_country_mismatch_authors(spark, base):
+    country = {p["id"]: p["country"] for p in brute.table(base, "places")}
+    homes = {r["user_id"]: r["country"] for r in people.author_home_state(spark, base).collect()}
+    seen = collections.defaultdict(list)
+    for p in brute.current_posts(base):
+        if country.get(p["place_id"]) is not None and homes.get(p["author_id"]) is not None:
+            seen[p["author_id"]].append(country[p["place_id"]] != homes[p["author_id"]])
+    expected = {(a, homes[a], len(v), sum(v)) for a, v in seen.items() if 2 * sum(v) > len(v)}
+    rows = people.place_country_mismatch_authors(spark, base).collect()
+    assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
+
+
+def test_region_moves(spark, base):
+    known = {p["id"]: p for p in brute.table(base, "places")}
+
+    def region(place):
+        level, seen = {place}, set()
+        while level:
+            found = [p for p in level if known[p]["place_type"] == "admin"]
+            if found:
+                return min(found)
+            seen |= level
+            level = {q for p in level for q in known[p]["contained_within"] or [] if q in known} - seen
+        return None
+
+    tracks = collections.defaultdict(list)
+    for p in brute.current_posts(base):
+        if p["created_at"] is not None and p["place_id"] in known and region(p["place_id"]):
+            tracks[p["author_id"]].append((utc(p["created_at"]), p["id"], region(p["place_id"])))
+    moves = collections.defaultdict(list)
+    for author, track in tracks.items():
+        track.sort()
+        for (_, _, a), (t, _, b) in zip(track, track[1:]):
+            if a != b:
+                moves[t.date().replace(day=1), a, b].append(author)
+    rows = people.region_moves(spark, base).collect()
+    assert {tuple(r) for r in rows} == {(*k, len(v), len(set(v))) for k, v in moves.items()}
+    assert len(rows) == len(moves)
+
+
+def test_author_influence(spark, base):
+    edges = set()
+    for r in brute.distinct_records(brute.table(base, "feed_log")):
+        env = brute.envelope(r["value"])
+        author = brute.as_text(brute.data(env).get("author_id"))
+        edges |= {(author, brute.as_text(u.get("id"))) for u in brute.users(env) if isinstance(u, dict)}
+    edges = {(a, b) for a, b in edges if a is not None and b is not None and a != b}
+    accounts = {a for edge in edges for a in edge}
+    out, n = brute.counter(a for a, _ in edges), len(accounts)
+    score = dict.fromkeys(accounts, 1 / n)
+    for _ in range(200):
+        idle = sum(score[a] for a in accounts if a not in out)
+        new = dict.fromkeys(accounts, 0.15 / n + 0.85 * idle / n)
+        for a, b in edges:
+            new[b] += 0.85 * score[a] / out[a]
+        score = new
+    rows = feed.author_influence(spark, base).collect()
+    assert {r["user_id"]: r["mentioned_by"] for r in rows} == {a: sum(b == a for _, b in edges) for a in accounts}
+    assert {r["user_id"]: r["score"] for r in rows} == pytest.approx(score, rel=1e-3)
+    assert sum(r["score"] for r in rows) == pytest.approx(1)
+
+
+def test_post_topics(spark, base):
+    rows = learning.post_topics(spark, base, k=4).collect()
+    months = brute.counter(r["month"] for r in rows)
+    assert months and set(months.values()) == {4}
+    for month in months:
+        assert sum(r["share"] for r in rows if r["month"] == month) == pytest.approx(1)
