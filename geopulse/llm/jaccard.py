@@ -3,10 +3,12 @@
 Two documents link when their sets of word n-grams overlap enough. A set is
 cut into parts by hash, more of them than two linked sets of its size can
 differ in, so linked sets share a part that is equal in both. Sets with an
-equal part meet in tiles. There, sets of fitting size are compared by hashed
-bitmaps, whose bit counts bound the overlap from above, and only pairs that
-pass are intersected exactly. Pairs that are already connected are skipped, so
-a large group of near copies costs about one comparison per member.
+equal part meet in tiles of fitting size. There, hashed bitmaps are compared
+first, whose bit counts bound the overlap from above; they take a fortieth of
+the text's room. Only sets with a partner that passes send their texts to a
+second, smaller set of tiles, where they are intersected exactly. Pairs that
+are already connected are skipped, so a large group of near copies costs about
+one comparison per member.
 """
 
 from __future__ import annotations
@@ -26,10 +28,11 @@ from geopulse.llm.common import byte_slices, mix, read, word_hashes, written
 from geopulse.llm.graph import components
 from geopulse.operators.joins import broadcast_if_bounded
 
-BITS = 1024
-# A tile holds at most about so many n-grams and sets of each of its two blocks.
-TILE_SHINGLES = 1 << 22
+# A tile holds at most about so many sets of each of its two blocks, and so many
+# n-grams: of sets that come as bitmaps, and of sets that come as texts.
 TILE_SETS = 8192
+BITMAP_SHINGLES = 1 << 26
+TEXT_SHINGLES = 1 << 22
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -95,14 +98,23 @@ def fingerprint(grams: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(grams ^ np.uint64(0x5555)), keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def bitmap(grams: np.ndarray) -> bytes:
+    """Whether an odd number of n-grams falls on each bit, with one or two bits an n-gram.
+
+    Bits in which two bitmaps differ stand for n-grams that only one set has.
+    """
+    bits = 1 << max(len(grams) - 1, 63).bit_length()
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1 == 1).tobytes()
+
+
 def summarize(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, n_shingles, fingerprint of the set)."""
+    """(id, text) to (id, n_shingles, fingerprint of the set, bitmap)."""
     for batch in batches:
         for part in byte_slices(batch, 1, 8 << 20):
-            found = [(len(g), fingerprint(g)) for g in shingle_sets(part.column(1), words)]
-            sizes, prints = zip(*found)
-            yield pa.record_batch([part.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64())],
-                                  names=["id", "n_shingles", "print"])
+            found = [(len(g), fingerprint(g), bitmap(g)) for g in shingle_sets(part.column(1), words)]
+            sizes, prints, bitmaps = zip(*found)
+            yield pa.record_batch([part.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
+                                   pa.array(bitmaps, pa.binary())], names=["id", "n_shingles", "print", "bitmap"])
 
 
 def deal_parts(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -138,56 +150,101 @@ def meet_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def links_of_tile(ids: list[int], sets: list[np.ndarray], blocks: np.ndarray, guests: np.ndarray,
-                  percent: int) -> Iterator[tuple[int, int]]:
+def stacked(bitmaps: list[bytes], width: int) -> np.ndarray:
+    """Bitmaps of ``width`` or twice as many bytes, in that order, as rows of ``width`` bytes."""
+    narrow = np.frombuffer(b"".join(b for b in bitmaps if len(b) == width), np.uint64).reshape(-1, width // 8)
+    wide = np.frombuffer(b"".join(b for b in bitmaps if len(b) > width), np.uint64).reshape(-1, 2, width // 8)
+    return np.concatenate([narrow, wide[:, 0] ^ wide[:, 1]])
+
+
+def links_of_tile(ids: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], sets: list[np.ndarray] | None,
+                  blocks: np.ndarray, guests: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect the sets of a tile as all its links would.
 
-    ``blocks`` tells the tile's two blocks apart; pairs within a block belong
-    to another tile when both blocks are present, as do pairs of two guests.
+    Without ``sets``, a pair links when its bitmaps allow it. ``blocks`` tells
+    the tile's two blocks apart; pairs within a block belong to another tile
+    when both blocks are present, as do pairs of two guests.
     """
-    order = sorted(range(len(ids)), key=lambda i: (len(sets[i]), ids[i]))
-    ids, sets, blocks, guests = [ids[i] for i in order], [sets[i] for i in order], blocks[order], guests[order]
-    sizes = np.array([len(s) for s in sets])
-    bitmaps = np.zeros((len(sets), BITS // 64), np.uint64)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    bits = np.concatenate(sets) & np.uint64(BITS - 1)
-    np.bitwise_or.at(bitmaps, (owner, bits >> np.uint64(6)), np.uint64(1) << (bits & np.uint64(63)))
-    own_bits = np.bitwise_count(bitmaps).sum(1, dtype=np.int64)
-    group = np.arange(len(sets))
+    order = np.lexsort((ids, sizes))
+    ids, sizes, blocks, guests = ids[order], sizes[order], blocks[order], guests[order]
+    bitmaps = [bitmaps[i] for i in order]
+    sets = sets and [sets[i] for i in order]
+    widths = np.array([len(b) for b in bitmaps])
+    group = np.arange(len(ids))
     across = blocks.min() != blocks.max()
+    width = start = 0
     for i in np.flatnonzero(~guests).tolist():  # a guest is larger than all others
+        if widths[i] != width:  # partners' bitmaps are as wide as this one or twice as wide
+            width, start = int(widths[i]), i
+            rows = stacked(bitmaps[i:int(np.searchsorted(widths, 2 * width, "right"))], width)
         end = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
         near = np.flatnonzero(group[i + 1:end] != group[i]) + i + 1
         if across:
             near = near[blocks[near] != blocks[i]]
         if not len(near):
             continue
-        shared = np.bitwise_count(bitmaps[near] & bitmaps[i]).sum(1, dtype=np.int64)
-        # A bit that only one of two sets has stands for an n-gram that the other lacks.
-        most = np.minimum(sizes[i] - own_bits[i] + shared, sizes[near] - own_bits[near] + shared)
-        near = near[100 * most >= percent * (sizes[i] + sizes[near] - most)]
-        for j in near.tolist():
+        both = sizes[i] + sizes[near]
+        most = (both - np.bitwise_count(rows[near - start] ^ rows[i - start]).sum(1, dtype=np.int64)) // 2
+        for j in near[100 * most >= percent * (both - most)].tolist():
             if group[i] == group[j]:
                 continue
-            at = np.searchsorted(sets[j], sets[i])
-            common = int((sets[j][np.minimum(at, sizes[j] - 1)] == sets[i]).sum())
-            if 100 * common >= percent * int(sizes[i] + sizes[j] - common):
-                group[group == group[j]] = group[i]
-                yield ids[i], ids[j]
+            if sets:
+                at = np.searchsorted(sets[j], sets[i])
+                common = int((sets[j][np.minimum(at, sizes[j] - 1)] == sets[i]).sum())
+                if 100 * common < percent * int(sizes[i] + sizes[j] - common):
+                    continue
+            group[group == group[j]] = group[i]
+            yield int(ids[i]), int(ids[j])
 
 
 def link_tiles(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links of each tile, from rows (set, text, block, guest, tile...) that are sorted by tile."""
+    """Links of each tile, from rows (set, text or bitmap, n_shingles, block, guest, tile...) sorted by tile."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    for _, tile in groupby(rows, key=itemgetter(slice(4, None))):
-        ids, texts, blocks, guests = list(zip(*tile))[:4]
-        sets = list(shingle_sets(pa.array(texts, pa.large_string()), words))
-        found = list(links_of_tile(ids, sets, np.array(blocks), np.array(guests), percent))
+    for _, tile in groupby(rows, key=itemgetter(slice(5, None))):
+        ids, held, sizes, blocks, guests = list(zip(*tile))[:5]
+        sets = None
+        if isinstance(held[0], str):
+            sets = list(shingle_sets(pa.array(held, pa.large_string()), words))
+            held, sizes = [bitmap(grams) for grams in sets], [len(grams) for grams in sets]
+        found = list(links_of_tile(np.array(ids), np.array(sizes), held, sets, np.array(blocks), np.array(guests),
+                                   percent))
         if found:
             a, b = zip(*found)
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
+def placed(family: DataFrame, percent: int, shingles: int) -> DataFrame:
+    """The sets of ``family(component, print, n_shingles, ...)`` with their tiles and blocks.
+
+    A family too large for one tile is cut into bands of size, so wide that a
+    set's partners are in its own band or the next. Tile t compares the sets of
+    band t with each other and with band t + 1, its guests. A tile that is
+    still too large is compared block by block.
+    """
+    sums = [F.sum("n_shingles").alias("grams"), F.count("print").alias("members")]
+    blocks = F.ceil(F.greatest(F.col("grams") / shingles, F.col("members") / TILE_SETS)).cast("int")
+    large = family.groupBy("component").agg(*sums).select("component", (blocks > 1).alias("large"))
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100.1 / percent)).cast("int")
+    member = (family.join(large, "component").withColumn("band", F.when(F.col("large"), band).otherwise(0))
+              .withColumn("tile", F.explode(F.when(F.col("large"), F.array("band", F.col("band") - 1))
+                                            .otherwise(F.array("band")))))
+    tiles = (member.groupBy("component", "tile").agg(*sums, F.min("band").alias("lowest"))
+             .filter("lowest = tile").select("component", "tile", blocks.alias("blocks")))
+    return (member.join(tiles, ["component", "tile"])
+            .withColumn("block", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int"))
+            .withColumn("guest", F.col("band") > F.col("tile")).drop("large", "band"))
+
+
+def compared(sets: DataFrame, held: str, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between placed sets, by the texts or bitmaps in column ``held``."""
+    tile = ["component", "tile", "low", "high"]
+    return (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("print", held, "n_shingles", "block", "guest", "component", "tile",
+                    F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .repartition(*tile).sortWithinPartitions(*tile)
+            .mapInArrow(partial(link_tiles, words=words, percent=percent), "a bigint, b bigint"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """``id, n_shingles, component_id`` of every row: its class under all links.
@@ -202,41 +259,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if percent < 70:
         raise ValueError("percent must be at least 70")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = written(texts.mapInArrow(partial(summarize, words=words), "id bigint, n_shingles bigint, print bigint"),
-                   "shingle-sets")
+    rows = written(texts.mapInArrow(partial(summarize, words=words),
+                                    "id bigint, n_shingles bigint, print bigint, bitmap binary"), "shingle-sets")
     # Equal sets are one from here on.
     sets = rows.filter("n_shingles > 0").groupBy("print").agg(F.min("id").alias("set_id"),
-                                                              F.first("n_shingles").alias("n_shingles"))
+                                                              F.first("n_shingles").alias("n_shingles"),
+                                                              F.first("bitmap").alias("bitmap"))
     meet = (texts.select("text").mapInArrow(partial(deal_parts, words=words, percent=percent),
                                             "key bigint, print bigint")
             .repartition("key").sortWithinPartitions("key", "print").mapInArrow(meet_first, "a bigint, b bigint"))
-    family = components(meet).withColumnRenamed("node", "print")
-    sized = written(family.join(sets, "print"), "families")
-    # A large family is cut into bands of size, so wide that a set's partners are
-    # in its own band or the next. Tile t compares the sets of band t with each
-    # other and with band t + 1, its guests.
-    family_size = (sized.groupBy("component")
-                   .agg(F.sum("n_shingles").alias("grams"), F.count("print").alias("members"))
-                   .select("component", ((F.col("grams") > TILE_SHINGLES) | (F.col("members") > TILE_SETS)).alias("large")))
-    band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100.1 / percent)).cast("int")
-    member = (sized.join(family_size, "component").withColumn("band", F.when(F.col("large"), band).otherwise(0))
-              .withColumn("tile", F.explode(F.when(F.col("large"), F.array("band", F.col("band") - 1))
-                                            .otherwise(F.array("band")))))
-    # A tile that is still too large is compared block by block.
-    blocks = member.groupBy("component", "tile").agg(F.greatest(
-        F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count("print") / TILE_SETS)).cast("int").alias("blocks"),
-        F.min("band").alias("lowest")).filter(F.col("lowest") == F.col("tile")).drop("lowest")
-    placed = (member.join(blocks, ["component", "tile"])
-              .select("set_id", "print", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int").alias("block"),
-                      (F.col("band") > F.col("tile")).alias("guest"), "component", "tile", "blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tiles = (texts.join(broadcast_if_bounded(written(placed, "tile-sets"), 200_000), F.col("id") == F.col("set_id"))
-             .select("print", "text", "block", "guest", "component", "tile", other.alias("other"))
-             .select("print", "text", "block", "guest", "component", "tile", F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high"))
-             .repartition("component", "tile", "low", "high")
-             .sortWithinPartitions("component", "tile", "low", "high"))
-    links = tiles.mapInArrow(partial(link_tiles, words=words, percent=percent), "a bigint, b bigint")
+    family = components(meet).withColumnRenamed("node", "print").join(sets, "print")
+    likely = compared(placed(written(family, "families"), percent, BITMAP_SHINGLES), "bitmap", words, percent)
+    family = components(likely).withColumnRenamed("node", "print").join(sets.drop("bitmap"), "print")
+    chosen = written(placed(written(family, "families"), percent, TEXT_SHINGLES), "tile-sets")
+    links = compared(texts.join(broadcast_if_bounded(chosen, 200_000), F.col("id") == F.col("set_id")), "text",
+                     words, percent)
     joined = components(links).withColumnRenamed("node", "print").join(sets, "print")
     classes = joined.join(joined.groupBy("component").agg(F.min("set_id").alias("component_id")), "component")
     labelled = sets.join(classes.select("print", "component_id"), "print", "left").select(
