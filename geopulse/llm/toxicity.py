@@ -22,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import hash_spans, mix, read, text_bytes, words_of
+from geopulse.llm.common import byte_slices, hash_spans, mix, read, text_bytes, words_of
 
 BUCKETS = 1 << 15
 DIM = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 STEM = 5
+# Text scored at a time; its words take about fifteen times as much memory.
+SLICE_BYTES = 4 << 20
 # Letters common in one language and rare in the others.
 MARKS = {"de": "äöüß", "es": "ñíó", "fr": "èêç"}
 
@@ -252,7 +254,9 @@ def add_score(docs: DataFrame, model: TextCnn, text_col: str = "text", cut: floa
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(shared.value.score(pa.array(texts, pa.large_string()), cut).astype(np.float64))
+            batch = pa.record_batch([pa.array(texts, pa.large_string())], names=["text"])
+            scores = [shared.value.score(part.column(0), cut) for part in byte_slices(batch, 0, SLICE_BYTES)]
+            yield pd.Series(np.concatenate([np.zeros(0), *scores]))
 
     return docs.withColumn(out, score(F.col(text_col)))
 
