@@ -218,8 +218,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """A classifier fitted on at most ``most`` labelled texts of at most ``most_bytes`` together.
 
     The sample is the labels with the smallest hash of their id, half of it
-    toxic where there are so many; no other text leaves its partition. Rows
-    without id, text or label take no part.
+    toxic where there are so many; no other text leaves its partition. Each
+    label has half of the bytes; a text that does not fit in what is left of
+    them is passed over, and later ones still count. Rows without id, text or
+    label take no part.
     """
     known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("label"),
@@ -232,8 +234,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     room = {0: most_bytes // 2, 1: most_bytes // 2}
     ids = []
     for row in sizes:
-        room[row["label"]] -= row["size"]
-        if room[row["label"]] >= 0:
+        if row["size"] <= room[row["label"]]:
+            room[row["label"]] -= row["size"]
             ids.append((row["id"], row["label"]))
     spark = docs.sparkSession
     sample = texts.join(F.broadcast(spark.createDataFrame(ids, "id long, label int")), "id").collect()

@@ -237,6 +237,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.drop_toxic(table, model).filter("text is null").count() == 1
 
 
+def test_a_labelled_text_that_does_not_fit_leaves_the_others_in_training(spark):
+    """Made-up words stand for insults."""
+    rows = [(i, f"text {i} {'zorx' if i % 2 else 'calm'}", i % 2) for i in range(60)]
+    early = [r[0] for r in spark.range(1000, 9000).orderBy(F.xxhash64("id")).take(2)]  # these are looked at first
+    long = [(i, "long " * 400, label) for label, i in enumerate(early)]
+    schema = "doc_id long, text string, toxic int"
+    alone, beside = (spark.createDataFrame(r, schema) for r in (rows, rows + long))
+    expected, found = (toxicity.train(t, t, most_bytes=3000) for t in (alone, beside))
+    assert np.array_equal(found.embedding, expected.embedding)
+    assert np.array_equal(found.output, expected.output)
+
+
 def test_checksums_agree_with_plain_python(spark, docs, rows):
     found = {r[0]: r[1] for r in docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)).collect()}
     assert all(found[r[0]] == hashlib.sha256((r[1] or "").encode()).hexdigest() for r in rows)
