@@ -38,7 +38,7 @@ def planes(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
 
 
-def from_planes(data: bytes, kind: type) -> np.ndarray:
+def from_planes(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
@@ -112,7 +112,8 @@ def range_starts(parts: int) -> np.ndarray:
 
 def answer_counts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Corpus counts for every block's n-grams of a hash range, in the order asked."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    rows = ((part.as_py(), block.as_py(), keys.as_buffer(), counts.as_buffer())  # no copies
+            for batch in batches for part, block, keys, counts in zip(*batch.columns))
     for part, asked in groupby(rows, key=itemgetter(0)):
         asked = list(asked)
         keys = [np.cumsum(from_planes(row[2], np.uint64), dtype=np.uint64) for row in asked]
@@ -188,20 +189,25 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                        F.col(id_col).cast("long").alias("id"), held_out.alias("held_out"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Each n-gram asked takes about a hundred bytes while its range is answered.
+    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     asked = rows.select("block", (~F.col("held_out")).cast("int").alias("learn"), "text").mapInArrow(
         partial(ask_counts, order=order, parts=parts), "part int, block bigint, keys binary, counts binary")
-    answers = written(asked.repartition("part").sortWithinPartitions("part", "block")
+    answers = written(asked.repartitionById(order * parts, "part").sortWithinPartitions("part", "block")
                       .mapInArrow(partial(answer_counts, parts=parts), COUNTS), "ngram-counts")
     types, tokens = answers.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     meet = (answers.select("block", "part", "counts").unionByName(
         rows.withColumn("part", F.lit(-1)), allowMissingColumns=True)
-        .repartition("block").sortWithinPartitions("block", "part"))
+        .repartition(order * parts, "block").sortWithinPartitions("block", "part"))
     return meet.mapInArrow(partial(score_blocks, order=order, parts=parts, prior=prior, types=types, tokens=tokens),
                            SCORES)
 
 
 def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's score; a fifth of them, by the checksum of the id, is held out of the model."""
+    """Every document's score with two words of context.
+
+    A fifth of the documents, by the checksum of the id, is held out of the model.
+    """
     checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
-    return score_texts(read(spark, base_dir, "documents"), checksum % 5 == 1).withColumnRenamed("id", "doc_id")
+    return score_texts(read(spark, base_dir, "documents"), checksum % 5 == 1, order=3,
+                       block_rows=2048).withColumnRenamed("id", "doc_id")

@@ -153,6 +153,14 @@ def test_language_model(docs, rows, empty, order):
     assert language_model.score_texts(empty, held).count() == 0
 
 
+def test_documents_are_scored_with_two_words_of_context(spark, tmp_path):
+    # Made-up texts: "b" is followed by "c" after "a", and by "d" after "x".
+    rows = [(i, "a b c" if i % 2 else "x b d") for i in range(200)] + [(200, "a b c"), (201, "a b d")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    score = {r["doc_id"]: r["score"] for r in language_model.score_documents(spark, str(tmp_path)).collect()}
+    assert score[200] > score[201] + 0.1
+
+
 def test_packing_round_trip(docs, rows, empty):
     from tokenizers import Tokenizer
 
