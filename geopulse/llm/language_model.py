@@ -1,17 +1,21 @@
-"""Language-model scores by a weighted backoff automaton.
+"""Language-model scores, those of a weighted backoff automaton.
 
-A state is a run of words seen in training. From state h, the arc of word w
-has weight ``(c(hw) + k p(w | h')) / (c(h) + k)``, where h' is h without its
-first word; a word without an arc takes the failure arc, of weight
+In that automaton, a state is a run of words seen in training. From state h,
+the arc of word w has weight ``(c(hw) + k p(w | h')) / (c(h) + k)``, where h' is
+h without its first word; a word without an arc takes the failure arc, of weight
 ``k / (c(h) + k)``, to h' and goes on from there. Both are one formula with
 ``c(hw) = 0``, and the weights of a state sum to one. A text's score is the
 sum of logarithms on its path from the start state to the end token.
 
-The automaton of a large corpus fits no single machine, and no task needs all
-of it. Texts are taken in blocks. Each block asks for the counts of its own
+No states or arcs are built and no text is walked: a path's weights depend on
+the last few words only, so the formula is evaluated at all positions at once,
+from the counts of the n-grams that end there.
+
+The counts of a large corpus fit no single machine, and no task needs all of
+them. Texts are taken in blocks. Each block asks for the counts of its own
 distinct n-grams, as sorted arrays that are cut by hash range. A range adds up
-the blocks' counts and answers each block, which then holds exactly the states
-and arcs that its texts pass.
+the blocks' counts and answers each block, which then holds exactly the counts
+that its texts need.
 """
 
 from __future__ import annotations

@@ -153,6 +153,31 @@ def test_language_model(docs, rows, empty, order):
     assert language_model.score_texts(empty, held).count() == 0
 
 
+def test_scores_are_those_of_a_walk_over_failure_arcs(docs, rows):
+    held = F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))
+    texts = [(i, [None, *words(t), "</end>"]) for i, t, *_ in rows]
+    counts = Counter(tuple(w[j:j + n]) for i, w in texts if i is None or i % 5 != 1
+                     for n in (1, 2, 3) for j in range(len(w) - n + 1))
+    known = {k: c for k, c in counts.items() if len(k) == 1 and k != (None,)}
+    total = sum(known.values()) + 0.5 * (len(known) + 1)
+    arcs = {k: (c + 0.5) / total for k, c in known.items()}
+    for k in sorted((k for k in counts if len(k) > 1), key=len):
+        if k[-1] is not None:
+            arcs[k] = (counts[k] + 9 * arcs[k[1:]]) / (counts[k[:-1]] + 9)
+    expected = set()
+    for i, w in texts:
+        state, score = (None,), 0.0
+        for word in w[1:]:
+            while state and (*state, word) not in arcs:
+                score += np.log10(9 / (counts[state] + 9))
+                state = state[1:]
+            score += np.log10(arcs.get((*state, word), 0.5 / total))
+            state = (*state, word)[-2:] if (*state, word) in arcs else ()
+        expected.add((i, round(float(score), 4)))
+    found = language_model.score_texts(docs, held, order=3, prior=9.0, block_rows=20).collect()
+    assert {(r["id"], round(r["score"], 4)) for r in found} == expected
+
+
 def test_documents_are_scored_with_two_words_of_context(spark, tmp_path):
     # Made-up texts: "b" is followed by "c" after "a", and by "d" after "x".
     rows = [(i, "a b c" if i % 2 else "x b d") for i in range(200)] + [(200, "a b c"), (201, "a b d")]
