@@ -114,27 +114,3 @@ def geocode_with_resolver(df: DataFrame, text_col: str, resolver_factory: Callab
             .withColumn("state", F.when(both, F.col("_geo.state")))
             .withColumn("country", F.when(both, F.col("_geo.country")))
             .drop("_geo"))
-
-
-class TableResolver:
-    """A resolver backed by a Parquet file of ``key, state, country`` rows.
-
-    It stands in for a geocoding service: each task loads the answers once
-    and resolves texts by their normalised key, the same rule the join uses.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-        self._answers: dict | None = None
-
-    def __call__(self, text: str):
-        if self._answers is None:
-            import pyarrow.parquet as pq
-            table = pq.read_table(self.path, columns=["key", "state", "country"]).to_pandas()
-            self._answers = {k: (s, c) for k, s, c in table.itertuples(index=False)}
-        return self._answers.get(normalise_key(text))
-
-
-# Python's str.strip() removes the same white space as location_key().
-def normalise_key(text: str) -> str:
-    return text.strip().lower()

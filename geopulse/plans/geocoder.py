@@ -9,7 +9,6 @@ from geopulse.functions.geo import ADDRESS_KEYS, address_part
 from geopulse.functions.text import location_key
 from geopulse.operators import geocode, records, sketches, topk
 from geopulse.plans.state_counts import lookup_table
-from geopulse.session import new_work_dir
 from geopulse.sources.tables import read_table
 
 
@@ -37,19 +36,13 @@ def geocode_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def geocode_resolver_udf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct location text resolved by a resolver called from a UDF.
+    """Every distinct location text with its state and country.
 
-    The resolver stands in for a geocoding service: Spark writes the
-    resolutions to the shared folder and each task's resolver loads them once.
-    The result equals :func:`geocode_join` without ``hit_id``.
+    The answers are in the geocoder cache, so they are joined as in
+    :func:`geocode_join`. Only an outside service needs a resolver called from
+    a UDF; :func:`geopulse.operators.geocode.geocode_with_resolver` asks one.
     """
-    work = new_work_dir(spark, "resolver")
-    lookup_table(spark, base_dir).where(F.col("state").isNotNull()).write.parquet(f"{work}/answers")
-    path = f"{work}/answers"
-    local = path[len("file:"):] if path.startswith("file:") else path
-    texts = location_values(spark, base_dir).select(F.col("value").alias("location")).distinct()
-    return geocode.geocode_with_resolver(texts, "location", lambda: geocode.TableResolver(local)).select(
-        "location", "state", "country")
+    return geocode_join(spark, base_dir).select("location", "state", "country")
 
 
 def gazetteer_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:

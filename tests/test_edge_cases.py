@@ -100,17 +100,17 @@ def test_first_hit_decides(spark):
                    "　texas\t": ("Texas", "US", 1)}
 
 
-def test_resolver_udf_matches_join(spark, tmp_path):
+def test_resolver_udf_matches_join(spark):
     addr = lambda *kv: [{"key": k, "value": v} for k, v in kv]
     gz = gazetteer(spark, [(1, "a", 1, addr(("state", "S"), ("country", "C"))),
                            (2, "b", 1, addr(("country", "C")))])
     lookup = geocode.resolutions(gz)
-    path = str(tmp_path / "answers")
-    lookup.where(F.col("state").isNotNull()).write.parquet(path)
+    # A made-up service that knows the same answers.
+    answers = {r["key"]: (r["state"], r["country"]) for r in lookup.collect()}
     texts = spark.createDataFrame([(" A",), ("b",), ("c",), (None,)], "t string")
     via_join = {r["t"]: (r["state"], r["country"]) for r in geocode.geocode(texts, "t", lookup).collect()}
     via_udf = {r["t"]: (r["state"], r["country"])
-               for r in geocode.geocode_with_resolver(texts, "t", lambda: geocode.TableResolver(path)).collect()}
+               for r in geocode.geocode_with_resolver(texts, "t", lambda: lambda t: answers.get(t.strip().lower())).collect()}
     assert via_join == via_udf == {" A": ("S", "C"), "b": (None, None), "c": (None, None), None: (None, None)}
 
 

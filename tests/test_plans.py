@@ -5,7 +5,7 @@ import io
 import re
 
 from geopulse.operators import geocode
-from geopulse.plans import state_counts, stored
+from geopulse.plans import geocoder, state_counts, stored
 from geopulse.sources.tables import read_table
 from geopulse.sources.topics import KafkaTopic
 
@@ -42,6 +42,11 @@ def test_resolver_is_called_once_per_row(spark, sf001):
     assert nodes.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in nodes
 
 
+def test_cached_answers_are_joined_in_the_jvm(spark, sf001):
+    text = plan_text(geocoder.geocode_resolver_udf(spark, sf001))
+    assert "EvalPython" not in text and "Join" in text
+
+
 def test_search_is_a_top_k(spark, sf001):
     text = plan_text(stored.search_tweets(spark, sf001))
     assert "TakeOrderedAndProject" in text
