@@ -7,7 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from geopulse.operators.topk import top_k_per_group
 from geopulse.session import new_work_dir, ship_package
 
 # Words are runs of anything but the space and the control characters 9 to 13.
@@ -31,6 +33,27 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def labelled_sample(rows: DataFrame, most: int, most_bytes: int) -> tuple[pa.Array, list]:
+    """Distinct texts of ``rows(text, label)`` and their labels, for training on the driver.
+
+    Each label gives at most ``most`` texts of at most ``most_bytes`` together,
+    those with the smallest hash; a text that does not fit in what is left is
+    passed over. Rows without text or label take no part.
+    """
+    keyed = rows.filter("text is not null and label is not null").withColumn("key", F.xxhash64("text", "label"))
+    sizes = keyed.select("label", "key", F.octet_length("text").alias("size")).distinct()
+    room, chosen = {}, []
+    for row in sorted(top_k_per_group(sizes, ["label"], [F.col("key"), F.col("size")], most).collect(),
+                      key=lambda row: row["key"]):
+        if row["size"] <= room.setdefault(row["label"], most_bytes):
+            room[row["label"]] -= row["size"]
+            chosen.append((row["key"],))
+    keys = F.broadcast(rows.sparkSession.createDataFrame(chosen, "key long"))
+    found = keyed.join(keys, "key").groupBy("key").agg(F.first("text").alias("text"), F.first("label").alias("label"))
+    found = sorted(found.collect(), key=lambda row: row["key"])
+    return pa.array([row["text"] for row in found], pa.large_string()), [row["label"] for row in found]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its rows; null is empty."""
     if isinstance(texts, pa.ChunkedArray):
