@@ -33,6 +33,8 @@ from geopulse.operators.joins import broadcast_if_bounded
 TILE_SETS = 8192
 BITMAP_SHINGLES = 1 << 26
 TEXT_SHINGLES = 1 << 22
+# Times that a set's n-grams may be dealt anew into parts.
+TURNS = 12
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -62,14 +64,28 @@ def levels(percent: int) -> tuple[list[int], list[int]]:
     while lows[-1] < 1 << 40:
         lows.append(lows[-1] * 3 // 2 + 1)
     differ = [2 * (high - 1) * (100 - percent) // (100 + percent) for high in lows[1:]]
-    return lows, [d + 3 + d // 20 if d else 0 for d in differ]
+    return lows, [part_count(d, low * percent // 100) if d else 0 for d, low in zip(differ, lows)]
+
+
+def part_count(differ: int, least: int) -> int:
+    """Parts for sets of ``least`` n-grams or more of which up to ``differ`` can differ.
+
+    There are some to spare, so that few sets leave more than those empty.
+    """
+    count = differ + 3
+    while count - differ - 3 < 1.3 * count * math.exp(-least / count) and count < 2 * differ + 3:
+        count += 1 + count // 50
+    return count
 
 
 def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys that a set shares with every set it links to.
 
-    Parts outnumber the possible differences by more than ``spare``, so leaving
-    out up to that many empty parts still leaves a common one.
+    Parts outnumber the possible differences by more than ``spare``, so linked
+    sets have more equal parts than that. Only if both leave more than ``spare``
+    parts empty can all of these be empty ones; such sets deal their n-grams
+    again by another hash. Empty parts themselves, which unrelated sets have in
+    common, count only after many such turns.
     """
     if not len(grams):
         return np.zeros(0, np.int64)
@@ -80,16 +96,20 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         count = parts[level]
         if not count or (level > band and len(grams) * 100 // percent < lows[level]):
             continue
-        part = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-        heads = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-        sums = np.add.reduceat(mix(grams), heads)
-        differ = 2 * (lows[level + 1] - 1) * (100 - percent) // (100 + percent)
-        spare = count - differ - 1
-        used = part[heads]
-        if count - len(heads) > spare:
-            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), used)
-            used, sums = np.r_[used, empty], np.r_[sums, np.zeros(len(empty), np.uint64)]
-        keys.append(mix(mix(sums) + used * np.uint64(64) + np.uint64(level)))
+        spare = count - 2 * (lows[level + 1] - 1) * (100 - percent) // (100 + percent) - 1
+        dealt = grams
+        for turn in range(TURNS):
+            part = ((dealt >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+            heads = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+            used, sums = part[heads], np.add.reduceat(mix(dealt), heads)
+            scarce = count - len(heads) > spare
+            if scarce and turn == TURNS - 1:
+                empty = np.setdiff1d(np.arange(count, dtype=np.uint64), used)
+                used, sums = np.r_[used, empty], np.r_[sums, np.zeros(len(empty), np.uint64)]
+            keys.append(mix(mix(sums + np.uint64(turn)) + used * np.uint64(64) + np.uint64(level)))
+            if not scarce:
+                break
+            dealt = np.sort(mix(dealt + np.uint64(turn + 1)))
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
