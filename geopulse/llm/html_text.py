@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
 from html import unescape
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 
 from geopulse.llm.common import read
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>"
-                   r".*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)"
-                   r"(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+# Each alternative ends at the end of the page at the latest and never steps back,
+# so that tags that nothing closes are read once. A quote opens a value only behind "=".
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*+"
+                   r"(?:>.*?(?:</(?P=raw)\s*+>|\Z)|\Z)|<[!?][^>]*+(?:>|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)"
+                   r"(?P<attrs>(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*.?true|display\s*:\s*none", re.I)
 PART = re.compile(r"[a-z]+")
@@ -48,6 +51,9 @@ class Page:
         self.linked = [0]
         self.labels = [False]
         self.runs: list[tuple[int, list[str]]] = [(0, [])]
+        # Depths of the open elements by tag, and of those that shield what lies outside.
+        self.open: dict[str, list[int]] = {}
+        self.walls: list[int] = []
         self._parse(html)
 
     def _text(self, node: int, text: str, in_link: bool) -> None:
@@ -75,25 +81,29 @@ class Page:
                 self.runs[-1][1].append(" ")
                 continue
             if match["close"]:
-                depth = len(stack) - 1
-                while depth and stack[depth][0] != tag and (tag != "p" or stack[depth][0] not in WALLS):
-                    depth -= 1
-                if depth and stack[depth][0] == tag:
-                    del stack[depth:]
+                if self.open.get(tag):
+                    self._close(self.open[tag][-1], stack)
             else:
                 if stack[-1][0] == "p":  # any block ends an open paragraph
-                    stack.pop()
-                depth = len(stack) - 1
-                while depth and tag in CLOSES and stack[depth][0] not in WALLS:
-                    if stack[depth][0] in CLOSES[tag]:
-                        del stack[depth:]
-                    depth -= 1
+                    self._close(len(stack) - 1, stack)
+                wall = self.walls[-1] if self.walls else 0
+                within = [depths[bisect_right(depths, wall)] for depths in
+                          (self.open.get(other) for other in CLOSES.get(tag, ())) if depths and depths[-1] > wall]
+                if within:
+                    self._close(min(within), stack)
                 self._open(tag, match["attrs"], stack)
             links = 0
             self.runs.append((stack[-1][1], []))
         if at < len(html):
             self._text(stack[-1][1], html[at:], links > 0)
 
+    def _close(self, depth: int, stack: list) -> None:
+        for tag, _ in stack[depth:]:
+            self.open[tag].pop()
+            if tag in WALLS:
+                self.walls.pop()
+        del stack[depth:]
+
     def _open(self, tag: str, attrs: str, stack: list) -> None:
         names = {"tag:" + tag}
         for values in NAMES.findall(attrs) if attrs else ():
@@ -106,6 +116,9 @@ class Page:
         self.letters.append(0)
         self.linked.append(0)
         self.labels.append("data-content" in attrs)
+        self.open.setdefault(tag, []).append(len(stack))
+        if tag in WALLS:
+            self.walls.append(len(stack))
         stack.append((tag, node))
 
     def features(self) -> list[set[str]]:
