@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import byte_slices, hash_spans, mix, read, text_bytes, words_of
+from geopulse.llm.common import byte_slices, hash_spans, labelled_sample, mix, read, text_bytes, words_of
 
 BUCKETS = 1 << 15
 DIM = 8
@@ -220,28 +220,19 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     The sample is the labels with the smallest hash of their id, half of it
     toxic where there are so many; no other text leaves its partition. Each
     label has half of the bytes; a text that does not fit in what is left of
-    them is passed over, and later ones still count. Rows without id, text or
-    label take no part.
+    them is passed over, and later ones still count. Equal texts of one label
+    count once, also under a repeated id. Rows without id, text or label take
+    no part.
     """
     known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("label"),
-        F.xxhash64(id_col).alias("order"))
+        F.xxhash64(id_col).alias("order")).distinct()
     chosen = [known.filter(F.col("label") == label).orderBy("order", "id").limit(most // 2) for label in (0, 1)]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").isNotNull())
-    # Both broadcasts hold at most ``most`` ids.
-    sizes = (texts.select("id", F.octet_length("text").alias("size"))
-             .join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").orderBy("order", "id").collect())
-    room = {0: most_bytes // 2, 1: most_bytes // 2}
-    ids = []
-    for row in sizes:
-        if row["size"] <= room[row["label"]]:
-            room[row["label"]] -= row["size"]
-            ids.append((row["id"], row["label"]))
-    spark = docs.sparkSession
-    sample = texts.join(F.broadcast(spark.createDataFrame(ids, "id long, label int")), "id").collect()
-    sample = sorted({(r["text"], r["label"]) for r in sample})
-    return TextCnn().fit(pa.array([text for text, _ in sample], pa.string()),
-                         np.array([label for _, label in sample], np.float32))
+    # The broadcast holds at most ``most`` ids.
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+             .join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").select("text", "label"))
+    texts, own = labelled_sample(texts, most // 2, most_bytes // 2)
+    return TextCnn().fit(texts, np.array(own, np.float32))
 
 
 def add_score(docs: DataFrame, model: TextCnn, text_col: str = "text", cut: float = 0.7,
@@ -249,7 +240,8 @@ def add_score(docs: DataFrame, model: TextCnn, text_col: str = "text", cut: floa
     """Add ``out``, the toxicity of the whole text from 0 to 1.
 
     ``cut`` is the score from which a text counts as toxic in any language. A
-    null or empty text scores what the model gives a text without words.
+    null or empty text scores what the model gives a text without words. An
+    existing column ``out`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few MB at any data size
 
