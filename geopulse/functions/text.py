@@ -45,14 +45,25 @@ def _quote_regex(text: str) -> str:
     return "".join("\\" + ch if ch in "\\^$.|?*+()[]{}" else ch for ch in text)
 
 
+def ascii_lower(col: Column) -> Column:
+    """Lower-case A to Z and leave all other letters as they are."""
+    return F.translate(col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def whole_hashtag_patterns(tag: Column) -> Column:
+    """``whole_hashtag_pattern`` of a column of hashtags."""
+    quoted = F.regexp_replace(tag, "([\\\\^$.|?*+()\\[\\]{}])", "\\\\$1")
+    return F.concat(F.lit(f"(?i)(^|[^{WORD_CLASS}])"), quoted, F.lit(f"($|[^{WORD_CLASS}])"))
+
+
 def whole_hashtag_pattern(tag: str) -> str:
-    """Regex for a whole hashtag in any letter case.
+    """Regex for a whole hashtag; case is ignored in the letters A to Z only.
 
     ``tag`` includes its ``#``. The tag may not touch a letter, digit or
     underscore on either side, so ``#covid19`` matches ``#COVID19!`` but not
     ``#COVID19vaccine`` nor the full-width sign.
     """
-    return f"(?iu)(^|[^{WORD_CLASS}]){_quote_regex(tag)}($|[^{WORD_CLASS}])"
+    return f"(?i)(^|[^{WORD_CLASS}]){_quote_regex(tag)}($|[^{WORD_CLASS}])"
 
 
 # The feed's registered rule, as a whole-hashtag pattern.

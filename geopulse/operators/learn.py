@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
@@ -18,7 +17,6 @@ from pyspark.ml.feature import (CountVectorizer, HashingTF, NGram, StopWordsRemo
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geopulse.functions.text import collapse_whitespace, strip_whitespace
 
@@ -76,10 +74,9 @@ def accuracy(predicted: DataFrame, label_col: str, pred_col: str) -> float:
     return float(row["a"]) if row["a"] is not None else float("nan")
 
 
-@F.pandas_udf(T.LongType())
-def code_point_sum(texts: pd.Series) -> pd.Series:
+def code_point_sum(text: Column) -> Column:
     """Sum of the Unicode code points of each text."""
-    return texts.map(lambda t: sum(map(ord, t)) if isinstance(t, str) else None)
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), lambda total, c: total + F.ascii(c))
 
 
 def unit_vector(lat: Column, lon: Column) -> list[Column]:

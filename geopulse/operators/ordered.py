@@ -36,7 +36,7 @@ def last_marked(df: DataFrame, group: list[str], order: str, marker: str, value:
     b = df.withColumn("_ov_bucket", bucket)
     marked = F.when(F.col(marker), F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
     w = (Window.partitionBy(*group, "_ov_bucket").orderBy(order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     b = b.withColumn("_ov_here", F.max(marked).over(w))
     last = b.groupBy(*group, "_ov_bucket").agg(F.max(marked).alias("_ov_last"))
     wb = Window.partitionBy(*group).orderBy("_ov_bucket").rowsBetween(Window.unboundedPreceding, -1)

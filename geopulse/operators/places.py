@@ -24,12 +24,13 @@ def city_centres(places: DataFrame) -> DataFrame:
                          ((F.col("s") + F.col("n")) / 2).alias("site_lat"))
 
 
-def ancestors(places: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestors(places: DataFrame) -> DataFrame:
     """Every (id, ancestor_id) reachable by parent links, with the shortest
     depth and the ancestor's type.
 
     Breadth-first: each round extends the newest pairs by one parent link and
     keeps only pairs not seen before, so cycles end and depths are shortest.
+    It stops when a round finds nothing new.
     Rounds are checkpointed to cut the growing plan. The edge table (one row
     per parent link) is broadcast when its size allows.
     """
@@ -43,7 +44,7 @@ def ancestors(places: DataFrame, max_rounds: int = 64) -> DataFrame:
     frontier = edges.select(F.col("child").alias("id"), F.col("parent").alias("ancestor_id"),
                             F.lit(1).alias("depth")).checkpoint(eager=True)
     found = frontier
-    for _ in range(max_rounds):
+    while True:
         step = (frontier.join(edges_b, frontier["ancestor_id"] == edges_b["child"])
                 .select("id", F.col("parent").alias("ancestor_id"), (F.col("depth") + 1).alias("depth"))
                 .groupBy("id", "ancestor_id").agg(F.min("depth").alias("depth")))

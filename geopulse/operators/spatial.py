@@ -15,8 +15,9 @@ from geopulse.functions.geo import EARTH_RADIUS_KM, haversine_km
 from geopulse.operators.joins import broadcast_if_bounded
 from geopulse.session import shared_root
 
-# Cells on a one-degree grid: 360 columns of longitude, 180 rows of latitude.
-_LON_CELLS = 360
+# Cell sizes in degrees, all divisors of 360, so that columns are
+# equally wide; three of the last ones span the globe.
+CELL_SIZES = (1, 2, 4, 8, 24, 120)
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_deg: float = 1.0) -> DataFrame:
@@ -64,26 +65,25 @@ def _edge_distance_km(lat: Column, lon: Column, size: float) -> Column:
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, point_id: str = "id",
-                  site_id: str = "site_id", start_deg: float = 1.0) -> DataFrame:
+                  site_id: str = "site_id") -> DataFrame:
     """For each point (``lon``, ``lat``) the nearest site (``site_lon``,
     ``site_lat``) by great-circle distance; ties go to the smallest site id.
 
     Levels of ever coarser grids: a point looks at the sites in the 3x3 cells
     around it and keeps the nearest one only when it is closer than anything
-    outside that block could be. Points not settled move to the next level,
-    whose cells are twice as large; at the last level the block spans the
-    globe, so every point is settled. Each level's result is checkpointed,
-    which keeps the plan short. Returns ``point_id, site_id, distance_km``.
+    outside that block could be. Points not settled move to the next level
+    with larger cells; at the last level the block spans the globe, so every
+    point is settled. Each level's result is checkpointed, which keeps the plan
+    short. Returns ``point_id, site_id, distance_km``.
     """
     shared_root(points.sparkSession)
-    size = start_deg
     pending = points.select(point_id, "lon", "lat")
     found = None
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    while True:
-        last = 3 * size >= 360
-        columns = F.lit(int(math.ceil(360 / size)))
+    for size in CELL_SIZES:
+        last = size == CELL_SIZES[-1]
+        columns = F.lit(360 // size)
         site_cells = sites.select(site_id, "site_lon", "site_lat",
                                   F.floor(F.col("site_lat") / size).cast("int").alias("_cy"),
                                   F.pmod(F.floor(F.col("site_lon") / size).cast("int"), columns).alias("_cx"))
@@ -108,4 +108,3 @@ def nearest_sites(points: DataFrame, sites: DataFrame, point_id: str = "id",
                    .checkpoint(eager=True))
         if pending.isEmpty():
             return found
-        size *= 2

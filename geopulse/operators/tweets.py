@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions import payload
-from geopulse.functions.text import COVID19_PATTERN, decode_utf8, hashtags, whole_hashtag_pattern
-from geopulse.operators.joins import broadcast_if_bounded
+from geopulse.functions.text import COVID19_PATTERN, decode_utf8, whole_hashtag_pattern
 from geopulse.schemas import (ENVELOPE_DDL, FATAL_DISCONNECT_CODES, FULL_ENVELOPE_DDL,
                               LOCATIONS_ONLY_DDL)
 
@@ -132,36 +131,7 @@ def covid19_matches(text_col: str = "text"):
 def search_posts(posts: DataFrame, tag: str = "#covid19", max_posts: int = 10,
                  id_col: str = "id", text_col: str = "text") -> DataFrame:
     """The ``max_posts`` posts with the highest numeric ids carrying the whole
-    hashtag ``tag`` in any letter case. Planned as a top-k: each task keeps its
+    hashtag ``tag`` in any case of A to Z. Planned as a top-k: each task keeps its
     best ``max_posts`` rows before they meet."""
     found = posts.where(F.coalesce(F.col(text_col).rlike(whole_hashtag_pattern(tag)), F.lit(False)))
     return found.orderBy(F.col(id_col).try_cast("bigint").desc_nulls_last(), F.col(id_col).desc()).limit(max_posts)
-
-
-def rule_terms(rules: DataFrame) -> DataFrame:
-    """Hashtag terms of active rules: (rule_id, tag, terms) with the tag
-    lower-cased; other operators in the rule text are ignored."""
-    tokens = F.split(F.trim(F.col("value")), "\\s+")
-    tags = F.array_distinct(F.transform(F.filter(tokens, lambda t: t.startswith("#")),
-                                        lambda t: F.lower(t)))
-    return (rules.where(F.col("active"))
-            .select("rule_id", tags.alias("tags"))
-            .select("rule_id", F.size("tags").alias("terms"), F.explode("tags").alias("tag")))
-
-
-def match_rules(posts: DataFrame, rules: DataFrame, id_col: str = "id",
-                text_col: str = "text") -> DataFrame:
-    """Posts matching at least one rule, with the ascending ids of every rule
-    they match. A rule matches when the post carries all its hashtags.
-
-    Expressed as an equi-join of each post's distinct hashtags with the rules'
-    terms, so no post is paired with a rule it shares no tag with. The term
-    table is broadcast when its size check allows.
-    """
-    terms = broadcast_if_bounded(rule_terms(rules))
-    post_tags = posts.select(id_col, F.explode(hashtags(text_col)).alias("tag"))
-    hits = (post_tags.join(terms, "tag")
-            .groupBy(id_col, "rule_id", "terms")
-            .agg(F.count("*").alias("matched"))
-            .where(F.col("matched") == F.col("terms")))
-    return hits.groupBy(id_col).agg(F.sort_array(F.collect_set("rule_id")).alias("rule_ids"))

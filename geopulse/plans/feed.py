@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.payload import parse_envelope
 from geopulse.functions.text import COVID19_PATTERN, decode_utf8, iso_utc_timestamp
-from geopulse.operators import influence, ordered, records, topk, tweets, validate
+from geopulse.functions.time import utc_day
+from geopulse.operators import fields, influence, ordered, records, topk, tweets, validate
 from geopulse.operators.joins import broadcast_if_bounded
 from geopulse.schemas import FULL_ENVELOPE_DDL
 from geopulse.session import new_work_dir
@@ -223,3 +224,9 @@ def topic_offsets_report(spark: SparkSession, base_dir: str) -> DataFrame:
                           "repeated_rows", "first_ts", "last_ts"))
         out = report if out is None else out.unionByName(report)
     return out
+
+
+def feed_field_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field of the feed's payloads with its types, how often and when it occurs."""
+    return fields.field_census(read_table(spark, base_dir, "feed_log").select(
+        "partition", "offset", utc_day("ts").alias("day"), decode_utf8("value").alias("text")))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.geo import ADDRESS_KEYS, address_part
 from geopulse.functions.text import location_key
-from geopulse.operators import geocode, records, sketches, topk
+from geopulse.operators import geocode, names, records, sketches, spelling, topk
+from geopulse.operators.joins import broadcast_if_bounded
 from geopulse.plans.state_counts import lookup_table
+from geopulse.plans.stored import stored_tweets_current
 from geopulse.sources.tables import read_table
 
 
@@ -35,16 +37,6 @@ def geocode_join(spark: SparkSession, base_dir: str) -> DataFrame:
         "location", "hit_id", "state", "country")
 
 
-def geocode_resolver_udf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct location text with its state and country.
-
-    The answers are in the geocoder cache, so they are joined as in
-    :func:`geocode_join`. Only an outside service needs a resolver called from
-    a UDF; :func:`geopulse.operators.geocode.geocode_with_resolver` asks one.
-    """
-    return geocode_join(spark, base_dir).select("location", "state", "country")
-
-
 def gazetteer_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys whose different raw spellings resolve differently."""
     hits = read_table(spark, base_dir, "gazetteer")
@@ -86,3 +78,23 @@ def heavy_hitter_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     vals = location_values(spark, base_dir)
     found = sketches.frequent_items(vals, "value", support=0.01, error=0.001)
     return found.select(F.col("item").alias("location"), F.col("estimate").alias("records_estimate"))
+
+
+def misspelt_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nearest known spellings of location keys that the cache has never been asked about."""
+    unknown = unresolved_locations(spark, base_dir).where(~F.col("has_hit")).select("key", "records")
+    known = lookup_table(spark, base_dir).select("key", "state", "country")
+    near = spelling.nearest_spellings(unknown.select("key"), known.select("key"))
+    return (near.join(unknown, "key").join(known.withColumnRenamed("key", "known_key"), "known_key")
+            .select("key", "records", "known_key", "distance", "state", "country"))
+
+
+def place_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known places named inside stored posts and location texts."""
+    posts = stored_tweets_current(spark, base_dir).select(F.lit("post").alias("source"), F.col("id").alias("ref"), "text")
+    texts = location_values(spark, base_dir).select("value").distinct().select(
+        F.lit("location").alias("source"), F.col("value").alias("ref"), F.col("value").alias("text"))
+    places = (read_table(spark, base_dir, "places").select(F.col("id").alias("place_id"), location_key("name").alias("name"))
+              .where(F.col("name") != ""))
+    found = names.mentions(posts.unionByName(texts), places.select("name").distinct())
+    return found.join(broadcast_if_bounded(places), "name").select("source", "ref", "start", "place_id", "name")

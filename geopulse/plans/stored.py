@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopulse.functions.time import utc_day
-from geopulse.operators import counts, stored, topk, tweets
+from geopulse.operators import counts, rules, search, stored, topk, tweets
 from geopulse.session import new_work_dir
 from geopulse.sources import files
 from geopulse.sources.tables import read_table
@@ -27,9 +27,33 @@ def search_tweets(spark: SparkSession, base_dir: str, tag: str = "#covid19", max
 
 
 def match_hashtag_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Posts matching the active hashtag rules, with the ids of the rules matched."""
-    posts = stored_tweets_current(spark, base_dir).select("id", "text")
-    return tweets.match_rules(posts, read_table(spark, base_dir, "feed_rules"))
+    """Posts matching the active hashtag rules, with the ids of the rules matched.
+
+    Only the hashtags of a rule count here; a rule without any matches nothing.
+    """
+    parsed = rules.parse_rules(read_table(spark, base_dir, "feed_rules"), hashtags_only=True)
+    found = rules.matches(stored_tweets_current(spark, base_dir), parsed)
+    return found.groupBy("id").agg(F.sort_array(F.collect_set("rule_id")).alias("rule_ids"))
+
+
+def feed_rule_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored post with each active feed rule whose whole text it meets.
+
+    Rules that cannot be read match nothing; they are written, with the reason,
+    to a table of their own.
+    """
+    parsed = rules.parse_rules(read_table(spark, base_dir, "feed_rules"))
+    parsed.where(F.col("problem").isNotNull()).select("rule_id", "value", "problem").write.parquet(
+        f"{new_work_dir(spark, 'feed-rules')}/unreadable")
+    return rules.matches(stored_tweets_current(spark, base_dir), parsed)
+
+
+def ranked_search(spark: SparkSession, base_dir: str, words: tuple[str, ...] = ("covid19", "vaccine", "lockdown"),
+                  most: int = 10) -> DataFrame:
+    """The posts that fit the words best, through an index of all stored posts."""
+    index = f"{new_work_dir(spark, 'post-index')}/terms"
+    search.write_index(stored_tweets_current(spark, base_dir), index)
+    return search.ranked(spark, index, words, most)
 
 
 def lang_report_files(spark: SparkSession, json_path: str, out_path: str) -> None:

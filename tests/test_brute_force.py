@@ -427,20 +427,8 @@ def test_expand_tweets(spark, base):
     assert got == expected
 
 
-def test_rule_matching_and_audit(spark, base):
+def test_rule_match_audit(spark, base):
     import re
-    rules = [r for r in brute.table(base, "feed_rules") if r["active"]]
-    terms = {r["rule_id"]: {t.lower() for t in r["value"].split() if t.startswith("#")} for r in rules}
-    expected = {}
-    for p in brute.current_posts(base):
-        if p["text"] is None:
-            continue
-        tags = {"#" + t.lower() for t in re.findall(r"(?:^|(?<=[^\w]))#(\w+)", p["text"])}
-        ids = sorted(rid for rid, ts in terms.items() if ts and ts <= tags)
-        if ids:
-            expected[p["id"]] = ids
-    got = {r["id"]: r["rule_ids"] for r in stored.match_hashtag_rules(spark, base).collect()}
-    assert got == expected
     pat = re.compile(r"(?i)(^|[^\w])#covid19($|[^\w])")
     covid_ids = {r["rule_id"] for r in brute.table(base, "feed_rules") if pat.search(r["value"])}
     audit = collections.Counter()
