@@ -19,13 +19,17 @@ def current_posts(stored: DataFrame) -> DataFrame:
     copies into an existing table is the same maximum, so re-running with the
     same input changes nothing.
     """
+    return upsert_current(flat_posts(stored))
+
+
+def flat_posts(stored: DataFrame) -> DataFrame:
+    """Stored posts with ``geo`` flattened to ``place_id``, ``lon`` and ``lat``."""
     coords = F.col("geo.coordinates.coordinates")
-    flat = stored.select(
+    return stored.select(
         "id", "created_at", "author_id", "text", "lang", "source",
         F.col("geo.place_id").alias("place_id"),
         F.get(coords, 0).alias("lon"), F.get(coords, 1).alias("lat"),
         "possibly_sensitive", "retweet_count")
-    return upsert_current(flat)
 
 
 def upsert_current(rows: DataFrame) -> DataFrame:

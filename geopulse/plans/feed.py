@@ -12,8 +12,10 @@ from geopulse.functions.time import utc_day
 from geopulse.operators import fields, influence, ordered, records, topk, tweets, validate
 from geopulse.operators.joins import broadcast_if_bounded
 from geopulse.schemas import FULL_ENVELOPE_DDL
-from geopulse.session import new_work_dir
-from geopulse.sources.tables import read_table
+from geopulse.session import new_work_dir, ship_package
+from geopulse.sources.tables import read_table, stream_table
+from geopulse.streaming import jobs
+from geopulse.streaming.upsert import KeyedTable
 
 TOPICS = ("feed_log", "location_log", "state_log", "count_log")
 
@@ -86,9 +88,22 @@ def first_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("tweet_id", "f.*", "deliveries"))
 
 
+def delivered_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every post of the feed with its first delivery, as a table that the feed's stream keeps up to date.
+
+    The stream's checkpoint holds the records seen, the table the posts, so
+    neither a restart nor a repeat days later counts anything twice.
+    """
+    ship_package(spark)
+    work = new_work_dir(spark, "delivered-posts")
+    deliveries = jobs.deliveries_stream(stream_table(spark, base_dir, "feed_log"))
+    table = KeyedTable(f"{work}/table", "tweet_id", deliveries.schema, jobs.first_deliveries)
+    return table.replay(deliveries, f"{work}/checkpoint")
+
+
 def dedup_feed_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per post id: where and when it was first delivered, and how often."""
-    return first_deliveries(spark, base_dir).select("tweet_id", "partition", "offset", "ts", "deliveries")
+    return delivered_posts(spark, base_dir).select("tweet_id", "partition", "offset", "ts", "deliveries")
 
 
 STORED_POST_DDL = ("id string, created_at timestamp, author_id string, text string, lang string, "

@@ -10,7 +10,7 @@ from geopulse.functions.text import location_key
 from geopulse.operators import geocode, names, records, sketches, spelling, topk
 from geopulse.operators.joins import broadcast_if_bounded
 from geopulse.plans.state_counts import lookup_table
-from geopulse.plans.stored import stored_tweets_current
+from geopulse.plans.stored import current_posts
 from geopulse.sources.tables import read_table
 
 
@@ -91,7 +91,7 @@ def misspelt_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def place_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Known places named inside stored posts and location texts."""
-    posts = stored_tweets_current(spark, base_dir).select(F.lit("post").alias("source"), F.col("id").alias("ref"), "text")
+    posts = current_posts(spark, base_dir).select(F.lit("post").alias("source"), F.col("id").alias("ref"), "text")
     texts = location_values(spark, base_dir).select("value").distinct().select(
         F.lit("location").alias("source"), F.col("value").alias("ref"), F.col("value").alias("text"))
     places = (read_table(spark, base_dir, "places").select(F.col("id").alias("place_id"), location_key("name").alias("name"))

@@ -12,7 +12,7 @@ from geopulse.functions.text import location_key
 from geopulse.functions.time import utc_day
 from geopulse.operators import learn, records, stored
 from geopulse.plans.state_counts import lookup_table
-from geopulse.plans.stored import stored_tweets_current
+from geopulse.plans.stored import current_posts
 from geopulse.session import new_work_dir, ship_package
 from geopulse.sources.tables import read_table
 
@@ -41,7 +41,7 @@ def lang_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_lang_classifier(spark: SparkSession, base_dir: str, work: str) -> tuple[DataFrame, dict]:
     """Train, save and evaluate the language model under ``work``; returns the
     predictions for posts without a usable language and the metrics."""
-    posts = (stored_tweets_current(spark, base_dir).where(F.col("text").isNotNull())
+    posts = (current_posts(spark, base_dir).where(F.col("text").isNotNull())
              .select("id", "lang", F.regexp_replace("text", _NOISE, " ").alias("clean"),
                      F.col("text").startswith("RT @").alias("retweet")))
     # Training, evaluation and the retweet rule read the prepared posts several
@@ -137,7 +137,7 @@ def fit_location_classifier(spark: SparkSession, base_dir: str, work: str) -> tu
 
 def location_clusters(spark: SparkSession, base_dir: str, k: int = 12) -> DataFrame:
     """Posting hotspots: k-means clusters of geotagged post coordinates."""
-    posts = stored.valid_coordinates(stored_tweets_current(spark, base_dir)).select("lon", "lat")
+    posts = stored.valid_coordinates(current_posts(spark, base_dir)).select("lon", "lat")
     return learn.hotspots(posts, k=k)
 
 
@@ -149,7 +149,7 @@ def post_topics(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     posts, ``posts`` the number of posts in which it weighs most.
     """
     clean = F.split(F.lower(F.regexp_replace("text", _NOISE, " ")), "[^\\p{L}\\p{N}]+")
-    posts = (stored_tweets_current(spark, base_dir).where(F.col("created_at").isNotNull() & F.col("text").isNotNull())
+    posts = (current_posts(spark, base_dir).where(F.col("created_at").isNotNull() & F.col("text").isNotNull())
              .select(F.trunc(utc_day("created_at"), "month").alias("month"),
                      F.col("text").startswith("RT @").alias("retweet"),
                      F.filter(clean, lambda w: F.char_length(w) >= 3).alias("words"))

@@ -9,15 +9,28 @@ from geopulse.functions.time import utc_day
 from geopulse.operators import ordered, places, profiles, spatial, stored, topk
 from geopulse.operators.joins import broadcast_if_bounded
 from geopulse.plans.state_counts import lookup_table
-from geopulse.plans.stored import stored_tweets_current
-from geopulse.sources.tables import read_table
+from geopulse.plans.stored import current_posts
+from geopulse.session import new_work_dir
+from geopulse.sources.tables import read_table, stream_table
+from geopulse.streaming.upsert import KeyedTable
 
 
-def latest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The most recently observed profile snapshot of each user."""
+def current_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most recently observed profile snapshot of each user, computed for this read."""
     return profiles.latest_profiles(read_table(spark, base_dir, "profiles"))
 
 
+def latest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current profile of every user, as a table that a stream of snapshots keeps up to date.
+
+    A snapshot that arrives late never replaces a newer one.
+    """
+    work = new_work_dir(spark, "current-profiles")
+    snapshots = stream_table(spark, base_dir, "profiles").select(*profiles.PROFILE_COLUMNS)
+    table = KeyedTable(f"{work}/table", "user_id", snapshots.schema, profiles.latest_profiles)
+    return table.replay(snapshots, f"{work}/checkpoint")
+
+
 def profile_location_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity intervals of each user's profile location."""
     return profiles.location_history(read_table(spark, base_dir, "profiles"))
@@ -25,13 +38,13 @@ def profile_location_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def author_home_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's current profile location resolved to a state and country."""
-    return profiles.home_states(latest_profiles(spark, base_dir), lookup_table(spark, base_dir))
+    return profiles.home_states(current_profiles(spark, base_dir), lookup_table(spark, base_dir))
 
 
 def _posts_with_home(spark: SparkSession, base_dir: str) -> DataFrame:
     homes = (author_home_state(spark, base_dir).where(F.col("state").isNotNull())
              .select(F.col("user_id").alias("author_id"), "state", F.col("country").alias("home_country")))
-    return stored_tweets_current(spark, base_dir).join(homes, "author_id")
+    return current_posts(spark, base_dir).join(homes, "author_id")
 
 
 def lang_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +69,7 @@ def _places(spark: SparkSession, base_dir: str) -> DataFrame:
 def posts_per_place_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts and distinct matched places per place country; posts whose place
     is unknown form the null-country row."""
-    posts = stored_tweets_current(spark, base_dir).where(F.col("place_id").isNotNull())
+    posts = current_posts(spark, base_dir).where(F.col("place_id").isNotNull())
     pl = broadcast_if_bounded(_places(spark, base_dir).select(F.col("id").alias("place_id"), "country",
                                                               F.lit(True).alias("_known")))
     joined = posts.join(pl, "place_id", "left")
@@ -96,7 +109,7 @@ def expand_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
     active author is spread over tasks and no post is paired with every
     snapshot of its author.
     """
-    posts = stored_tweets_current(spark, base_dir).select("id", "text", "author_id", "created_at", "place_id")
+    posts = current_posts(spark, base_dir).select("id", "text", "author_id", "created_at", "place_id")
     snaps = read_table(spark, base_dir, "profiles").distinct()
     snap_val = F.struct("username", "name", "location")
     events = (snaps.select(F.col("user_id").alias("author_id"), F.col("observed_at").alias("t"),
@@ -135,7 +148,7 @@ def region_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     over tasks; only the last post of a month is carried to the next.
     """
     regions = broadcast_if_bounded(places.regions(_places(spark, base_dir)).withColumnRenamed("id", "place_id"))
-    posts = (stored_tweets_current(spark, base_dir).where(F.col("created_at").isNotNull()).join(regions, "place_id")
+    posts = (current_posts(spark, base_dir).where(F.col("created_at").isNotNull()).join(regions, "place_id")
              .select("author_id", "region_id", F.struct("created_at", "id").alias("at"),
                      F.trunc(utc_day("created_at"), "month").alias("month")))
     moves = ordered.previous_value(posts, ["author_id"], "at", "region_id", F.col("month"), "from_region")
@@ -145,7 +158,7 @@ def region_moves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _geotagged(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stored.valid_coordinates(stored_tweets_current(spark, base_dir)).select("id", "lon", "lat")
+    return stored.valid_coordinates(current_posts(spark, base_dir)).select("id", "lon", "lat")
 
 
 def points_in_place_bbox(spark: SparkSession, base_dir: str) -> DataFrame:

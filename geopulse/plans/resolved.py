@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from geopulse.functions.payload import parse_envelope
 from geopulse.functions.text import decode_utf8, iso_utc_timestamp
 from geopulse.functions.time import utc_day
-from geopulse.operators import geocode, tweets
+from geopulse.operators import counts, geocode, tweets
+from geopulse.plans.feed import delivered_posts
 from geopulse.plans.state_counts import lookup_table
-from geopulse.session import new_work_dir
-from geopulse.sources.tables import read_table, stream_table
-from geopulse.streaming import jobs, runner
+from geopulse.sources.tables import read_table
 
 _POST_DDL = ("data struct<id:string,created_at:string,lang:string>, "
              "includes struct<users:array<struct<id:string,location:string>>>")
@@ -103,17 +102,7 @@ def approx_distinct_users_per_state(spark: SparkSession, base_dir: str, rsd: flo
 
 
 def exactly_once_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-state counts where a post delivered several times counts once.
-
-    A stream de-duplicates posts by id (state kept across restarts in the
-    checkpoint, bounded by a watermark on broker time) before exploding
-    users and counting.
-    """
-    work = new_work_dir(spark, "exactly-once")
-    posts = jobs.first_deliveries_stream(stream_table(spark, base_dir, "feed_log"))
-    locs = tweets.drop_null_locations(posts.select(F.explode("users.location").alias("location")))
-    resolved = geocode.drop_unresolved(geocode.geocode(locs, "location", lookup_table(spark, base_dir)))
-    counted = resolved.groupBy("state").agg(F.count(F.lit(1)).alias("count"))
-    runner.finish(runner.write_changelog(counted, f"{work}/counts", f"{work}/checkpoint", interval=None))
-    from geopulse.plans.state_counts import final_totals
-    return final_totals(spark, f"{work}/counts")
+    """Per-state counts where a post delivered several times counts once, by its first delivery."""
+    posts = delivered_posts(spark, base_dir)
+    located = tweets.drop_null_locations(posts.select(F.explode("locations").alias("location")))
+    return counts.count_by(geocode.drop_unresolved(geocode.geocode(located, "location", lookup_table(spark, base_dir))), "state")

@@ -11,18 +11,27 @@ from geopulse.functions.time import utc_day
 from geopulse.operators import counts, rules, search, stored, topk, tweets
 from geopulse.session import new_work_dir
 from geopulse.sources import files
-from geopulse.sources.tables import read_table
+from geopulse.sources.tables import read_table, stream_table
+from geopulse.streaming.upsert import KeyedTable
 
 
-def stored_tweets_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per post id (the copy with the most retweets)."""
+def current_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current row per post id (the copy with the most retweets), computed for this read."""
     return stored.current_posts(read_table(spark, base_dir, "stored_tweets"))
 
 
+def stored_tweets_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current row of every post id, as a table that a stream of stored posts keeps up to date."""
+    work = new_work_dir(spark, "current-posts")
+    posts = stored.flat_posts(stream_table(spark, base_dir, "stored_tweets"))
+    table = KeyedTable(f"{work}/table", "id", posts.schema, stored.upsert_current)
+    return table.replay(posts, f"{work}/checkpoint")
+
+
 def search_tweets(spark: SparkSession, base_dir: str, tag: str = "#covid19", max_tweets: int = 10) -> DataFrame:
     """The posts with the highest numeric ids that carry the whole hashtag
     (``#COVID19`` by default)."""
-    found = tweets.search_posts(stored_tweets_current(spark, base_dir), tag, max_tweets)
+    found = tweets.search_posts(current_posts(spark, base_dir), tag, max_tweets)
     return found.select("id", "author_id", "text", "lang", "source", "place_id")
 
 
@@ -32,7 +41,7 @@ def match_hashtag_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     Only the hashtags of a rule count here; a rule without any matches nothing.
     """
     parsed = rules.parse_rules(read_table(spark, base_dir, "feed_rules"), hashtags_only=True)
-    found = rules.matches(stored_tweets_current(spark, base_dir), parsed)
+    found = rules.matches(current_posts(spark, base_dir), parsed)
     return found.groupBy("id").agg(F.sort_array(F.collect_set("rule_id")).alias("rule_ids"))
 
 
@@ -45,14 +54,14 @@ def feed_rule_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = rules.parse_rules(read_table(spark, base_dir, "feed_rules"))
     parsed.where(F.col("problem").isNotNull()).select("rule_id", "value", "problem").write.parquet(
         f"{new_work_dir(spark, 'feed-rules')}/unreadable")
-    return rules.matches(stored_tweets_current(spark, base_dir), parsed)
+    return rules.matches(current_posts(spark, base_dir), parsed)
 
 
 def ranked_search(spark: SparkSession, base_dir: str, words: tuple[str, ...] = ("covid19", "vaccine", "lockdown"),
                   most: int = 10) -> DataFrame:
     """The posts that fit the words best, through an index of all stored posts."""
     index = f"{new_work_dir(spark, 'post-index')}/terms"
-    search.write_index(stored_tweets_current(spark, base_dir), index)
+    search.write_index(current_posts(spark, base_dir), index)
     return search.ranked(spark, index, words, most)
 
 
@@ -116,20 +125,20 @@ def line_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hashtag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per lower-cased hashtag."""
-    tags = stored.post_hashtags(stored_tweets_current(spark, base_dir))
+    tags = stored.post_hashtags(current_posts(spark, base_dir))
     return tags.groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def hashtag_trend_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per UTC day and lower-cased hashtag, for trend lines beside the map."""
-    posts = stored_tweets_current(spark, base_dir).where(F.col("created_at").isNotNull())
+    posts = current_posts(spark, base_dir).where(F.col("created_at").isNotNull())
     tags = stored.post_hashtags(posts.withColumn("day", utc_day("created_at")), keep=("day",))
     return tags.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def hashtag_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per unordered pair of different hashtags used together."""
-    posts = stored_tweets_current(spark, base_dir).where(F.col("text").isNotNull())
+    posts = current_posts(spark, base_dir).where(F.col("text").isNotNull())
     from geopulse.functions.text import hashtags
     tags = F.array_sort(hashtags("text"))
     n = F.size("tags")
@@ -146,7 +155,7 @@ def hashtag_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def text_length_by_lang(spark: SparkSession, base_dir: str) -> DataFrame:
     """Post length in code points per language: posts, min, max and mean."""
-    posts = stored_tweets_current(spark, base_dir).where(F.col("text").isNotNull())
+    posts = current_posts(spark, base_dir).where(F.col("text").isNotNull())
     n = F.char_length("text")
     return (posts.groupBy("lang")
             .agg(F.count(F.lit(1)).alias("posts"), F.min(n).alias("min_chars"),
@@ -160,7 +169,7 @@ def approx_text_length_quantiles(spark: SparkSession, base_dir: str,
     ``percentile_approx`` keeps a bounded summary per group and merges partial
     summaries across tasks; its rank error is at most 1/accuracy of the group.
     """
-    posts = stored_tweets_current(spark, base_dir).where(F.col("text").isNotNull())
+    posts = current_posts(spark, base_dir).where(F.col("text").isNotNull())
     q = F.percentile_approx(F.char_length("text"), [0.5, 0.9, 0.99], accuracy)
     return (posts.groupBy("lang").agg(q.alias("q"))
             .select("lang", F.col("q")[0].cast("int").alias("p50"),
@@ -169,21 +178,21 @@ def approx_text_length_quantiles(spark: SparkSession, base_dir: str,
 
 def source_client_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts and distinct authors per posting client."""
-    posts = stored_tweets_current(spark, base_dir)
+    posts = current_posts(spark, base_dir)
     return posts.groupBy("source").agg(F.count(F.lit(1)).alias("posts"),
                                        F.countDistinct("author_id").alias("authors"))
 
 
 def daily_lang_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts per UTC day and language."""
-    posts = stored_tweets_current(spark, base_dir).where(F.col("created_at").isNotNull())
+    posts = current_posts(spark, base_dir).where(F.col("created_at").isNotNull())
     return (posts.groupBy(utc_day("created_at").alias("day"), "lang")
             .agg(F.count(F.lit(1)).alias("posts")))
 
 
 def grid_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Geotagged posts per one-degree cell."""
-    posts = stored.valid_coordinates(stored_tweets_current(spark, base_dir))
+    posts = stored.valid_coordinates(current_posts(spark, base_dir))
     return (posts.groupBy(F.floor("lon").cast("int").alias("cell_lon"),
                           F.floor("lat").cast("int").alias("cell_lat"))
             .agg(F.count(F.lit(1)).alias("posts")))
@@ -192,7 +201,7 @@ def grid_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
 def retweet_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Texts shared by at least two posts once retweet prefixes, case and
     spacing are set aside."""
-    posts = stored_tweets_current(spark, base_dir).where(F.col("text").isNotNull())
+    posts = current_posts(spark, base_dir).where(F.col("text").isNotNull())
     return (posts.groupBy(stored.retweet_base("text").alias("base"))
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.sum(F.col("text").startswith("RT @").cast("int")).cast("bigint").alias("retweets"))
@@ -207,7 +216,7 @@ def stratified_lang_sample(spark: SparkSession, base_dir: str, per_lang: int = 1
     smallest keys per language win; the top-k runs per (language, salt
     bucket) first, so a dominant language is spread over many tasks.
     """
-    posts = stored_tweets_current(spark, base_dir).select("id", "lang")
+    posts = current_posts(spark, base_dir).select("id", "lang")
     keyed = posts.withColumn("_r", F.xxhash64("id", F.lit(seed)))
     picked = topk.top_k_per_group(keyed, ["lang"], [F.col("_r"), F.col("id")], per_lang,
                                   salt=F.pmod(F.col("_r"), F.lit(64)))

@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.functions.payload import encode_json
+from geopulse.functions import payload
 from geopulse.functions.text import decode_utf8
 from geopulse.operators import counts, geocode, records, tweets
+from geopulse.streaming import once
 
 
 def _once(df: DataFrame, dedup: bool, repeat_delay: str) -> DataFrame:
@@ -46,7 +47,7 @@ def geocode_stream(locations: DataFrame, lookup: DataFrame, dedup: bool = True,
     text = src.select("partition", "offset", decode_utf8("value").alias("location"))
     resolved = geocode.drop_unresolved(geocode.geocode(text, "location", lookup))
     return resolved.select("partition", "offset", "state", "country",
-                           encode_json("state", "country").alias("value"))
+                           payload.encode_json("state", "country").alias("value"))
 
 
 def aggregate_stream(states: DataFrame, keys: tuple[str, ...] = ("state",), dedup: bool = True,
@@ -67,8 +68,7 @@ def fused_state_counts(feed: DataFrame, lookup: DataFrame, dedup: bool = True,
 
 def lang_counts_stream(feed: DataFrame, repeat_delay: str = records.DEFAULT_REPEAT_DELAY) -> DataFrame:
     """Running count of posts per declared language (null is a group)."""
-    from geopulse.functions.payload import parse_envelope
-    env = parse_envelope(decode_utf8("value"), "data struct<id:string,lang:string>")
+    env = payload.parse_envelope(decode_utf8("value"), "data struct<id:string,lang:string>")
     posts = (records.distinct_records(feed, repeat_delay)
              .select(env.alias("e"))
              .where(F.col("e.data.id").isNotNull())
@@ -76,21 +76,23 @@ def lang_counts_stream(feed: DataFrame, repeat_delay: str = records.DEFAULT_REPE
     return counts.count_by(posts, "lang")
 
 
-FIRST_DELIVERY_DDL = ("data struct<id:string,created_at:string,lang:string>, "
-                      "includes struct<users:array<struct<id:string,location:string>>>")
+DELIVERY_DDL = "data struct<id:string>, includes struct<users:array<struct<location:string>>>"
 
 
-def first_deliveries_stream(feed: DataFrame, repeat_delay: str = records.DEFAULT_REPEAT_DELAY) -> DataFrame:
-    """Posts of the feed, each id emitted once, on its first delivery.
+def deliveries_stream(feed: DataFrame) -> DataFrame:
+    """``tweet_id, ts, partition, offset, locations, deliveries`` of every record that carries a post.
 
-    Seen ids live in the checkpointed state for the watermark span on broker
-    time, which must cover how late a producer retry can arrive.
+    Each record passes once, also when it is repeated long after; ``deliveries`` is 1.
     """
-    from geopulse.functions.payload import parse_envelope
-    env = parse_envelope(decode_utf8("value"), FIRST_DELIVERY_DDL)
-    return (records.distinct_records(feed, repeat_delay)
-            .select("partition", "offset", "ts", env.alias("e"))
-            .where(F.col("e.data.id").isNotNull())
-            .select("partition", "offset", "ts", F.col("e.data.id").alias("tweet_id"),
-                    F.col("e.includes.users").alias("users"))
-            .dropDuplicatesWithinWatermark(["tweet_id"]))
+    env = payload.parse_envelope(decode_utf8("value"), DELIVERY_DDL)
+    posts = (feed.select("partition", "offset", "ts", env.alias("e")).where(F.col("e.data.id").isNotNull())
+             .select(F.col("e.data.id").alias("tweet_id"), "ts", "partition", "offset",
+                     F.col("e.includes.users.location").alias("locations"), F.lit(1).cast("bigint").alias("deliveries")))
+    return once.each_record_once(posts)
+
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per post: its first delivery by broker time, partition and offset, and how many there were."""
+    first = F.min(F.struct("ts", "partition", "offset", "locations")).alias("f")
+    return rows.groupBy("tweet_id").agg(first, F.sum("deliveries").alias("deliveries")).select(
+        "tweet_id", "f.*", "deliveries")

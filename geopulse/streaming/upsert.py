@@ -1,50 +1,89 @@
-"""A current-value table kept up to date from a stream, one version per micro-batch.
+"""A current-value table kept up to date from a stream, in hash buckets of its key.
 
-Each micro-batch merges its rows into the previous version and writes the
-result as version ``batch_id``, once: a replayed micro-batch finds its
-committed version and leaves the table as it is. Older versions stay as
+A micro-batch reads and rewrites only the buckets that its keys fall in. Each
+version of the table is a small manifest that names the folder of every bucket,
+so untouched buckets keep their files. A version is written once: a replayed
+micro-batch finds its own and leaves the table as it is. Older versions stay as
 history, like a table format's time travel.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from geopulse.streaming.runner import with_trigger, write_batch_once
-
-Merge = Callable[["DataFrame | None", DataFrame], DataFrame]
-
-
-def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir}/v={version:012d}"
-
-
-def apply_batch(table_dir: str, merge: Merge, batch: DataFrame, batch_id: int) -> None:
-    """Write version ``batch_id``: the previous version merged with ``batch``.
-    Running it again for the same batch writes nothing."""
-    spark = batch.sparkSession
-    previous = read_version(spark, table_dir, batch_id - 1) if batch_id > 0 else None
-    write_batch_once(merge(previous, batch), version_path(table_dir, batch_id))
-
-
-def upsert_stream(stream: DataFrame, table_dir: str, checkpoint: str, merge: Merge,
-                  interval: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start a stream that merges every micro-batch into the table."""
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(table_dir, merge, batch, batch_id)).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    return with_trigger(writer, interval).start()
-
-
-def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(table_dir, version)).drop("attempt")
-
-
-def last_version(query: StreamingQuery) -> int:
-    """The last micro-batch a finished query committed."""
-    progress = query.recentProgress
-    ids = [p["batchId"] for p in progress if p.get("numInputRows", 0) > 0 or p["batchId"] == 0]
-    return max(ids) if ids else 0
+from geopulse.streaming.runner import finish, with_trigger, write_batch_once
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table at ``path`` with one row for each value of ``key``.
+
+    ``merge`` reduces rows, old and new together, to one row per key; it must
+    give the same result in any order and number of steps, as a maximum or a
+    sum does. ``buckets`` is fixed for the life of the table; choose it so that
+    one bucket fits a task.
+    """
+
+    path: str
+    key: str
+    schema: T.StructType
+    merge: Callable[[DataFrame], DataFrame]
+    buckets: int = 32
+
+    def manifest(self, spark: SparkSession) -> dict[int, str]:
+        """The folder of each bucket in the latest version; at most ``buckets`` rows."""
+        try:
+            versions = spark.read.parquet(f"{self.path}/versions")
+        except AnalysisException:  # no version yet
+            return {}
+        latest = versions.agg(F.max("v")).first()[0]
+        return {row["bucket"]: row["folder"] for row in versions.where(F.col("v") == F.lit(latest)).collect()}
+
+    def read(self, spark: SparkSession, only: set[int] | None = None) -> DataFrame:
+        """The current rows, or those of some buckets."""
+        folders = [folder for bucket, folder in self.manifest(spark).items() if only is None or bucket in only]
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*folders)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge micro-batch ``batch_id`` into the table, once."""
+        spark = batch.sparkSession
+        version = f"{self.path}/versions/v={batch_id:012d}"
+        try:
+            spark.read.text(f"{version}/attempt=*/_SUCCESS")
+            return
+        except AnalysisException:
+            pass
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        new = batch.select(*self.schema.names)
+        touched = {row[0] for row in new.select(bucket).distinct().collect()}
+        folders = self.manifest(spark)
+        if touched:
+            data = f"{self.path}/data/{batch_id:012d}-{uuid.uuid4().hex}"
+            (self.merge(self.read(spark, touched).unionByName(new)).select(*self.schema.names)
+             .withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(data))
+            folders |= {number: f"{data}/_bucket={number}" for number in touched}
+        rows = spark.createDataFrame(sorted(folders.items()), "bucket int, folder string").coalesce(1)
+        write_batch_once(rows, version)
+
+    def follow(self, stream: DataFrame, checkpoint: str, interval: str | None = None,
+               name: str | None = None) -> StreamingQuery:
+        """Start a stream that merges every micro-batch into the table."""
+        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", checkpoint)
+        if name:
+            writer = writer.queryName(name)
+        return with_trigger(writer, interval).start()
+
+    def replay(self, stream: DataFrame, checkpoint: str) -> DataFrame:
+        """Merge all that ``stream`` holds now and return the table."""
+        finish(self.follow(stream, checkpoint))
+        return self.read(stream.sparkSession)

@@ -682,7 +682,7 @@ def test_published_count_audit(spark, base):
 def test_hashtag_trend_daily(spark, base):
     rows = stored.hashtag_trend_daily(spark, base).collect()
     by_tag = brute.counter(r["tag"] for r in rows for _ in range(r["posts"]))
-    undated = stored.stored_tweets_current(spark, base).where("created_at is null").select("id", "text")
+    undated = stored.current_posts(spark, base).where("created_at is null").select("id", "text")
     from geopulse.operators.stored import post_hashtags
     by_tag.update(r["tag"] for r in post_hashtags(undated).collect())
     assert by_tag == {r["tag"]: r["posts"] for r in stored.hashtag_counts(spark, base).collect()}

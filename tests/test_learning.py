@@ -10,7 +10,7 @@ def test_language_model_quality(spark, sf01, tmp_path):
     predictions, metrics = learning.fit_lang_classifier(spark, sf01, str(tmp_path))
     assert metrics["held_out_accuracy"] >= 0.9
     labels = set(metrics["labels"])
-    current = stored.stored_tweets_current(spark, sf01)
+    current = stored.current_posts(spark, sf01)
     unknown = current.where(F.col("text").isNotNull() &
                             (F.col("lang").isNull() | F.col("lang").isin(*learning.UNUSABLE_LANGS)))
     rows = predictions.collect()
@@ -29,6 +29,6 @@ def test_location_model_quality(spark, sf01, tmp_path):
 
 def test_hotspots_cover_every_point(spark, sf01):
     clusters = learning.location_clusters(spark, sf01).collect()
-    points = valid_coordinates(stored.stored_tweets_current(spark, sf01)).count()
+    points = valid_coordinates(stored.current_posts(spark, sf01)).count()
     assert sum(r["posts"] for r in clusters) == points
     assert all(-180 <= r["center_lon"] <= 180 and -90 <= r["center_lat"] <= 90 for r in clusters)

@@ -131,3 +131,41 @@ def test_stream_dedup_keeps_late_records(spark, tmp_path):
     runner.finish(q)
     got = sorted((r["partition"], r["offset"], r["value"]) for r in spark.read.parquet(out).collect())
     assert got == [(0, 1, b"x"), (0, 2, b"y"), (1, 1, b"old")]
+
+
+def test_repeats_pass_once_without_a_time_limit(spark, tmp_path):
+    """A repeat two days later and after a restart is dropped; a late record that is new passes."""
+    import datetime as dt
+    from geopulse.session import ship_package
+    from geopulse.streaming import once
+    ship_package(spark)
+    start = dt.datetime(2020, 6, 1)
+    batches = [[(0, o, start) for o in (*range(40), 3, 3)], [(0, 7, start + dt.timedelta(days=2)), (0, 45, start), (1, 7, start)],
+               [(0, o, start) for o in range(50)]]
+    seen = []
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, "partition int, offset bigint, ts timestamp").coalesce(1).write.mode("append") \
+            .parquet(str(tmp_path / "source"))
+        stream = spark.readStream.schema("partition int, offset bigint, ts timestamp").parquet(str(tmp_path / "source"))
+        runner.finish(once.each_record_once(stream).writeStream.format("parquet").option("path", str(tmp_path / "out"))
+                      .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+        seen.append(spark.read.parquet(str(tmp_path / "out")).select("partition", "offset").collect())
+    assert [len(rows) for rows in seen] == [40, 42, 51]
+    assert len(set(seen[-1])) == 51
+
+
+def test_seen_offsets_are_kept_as_intervals():
+    import random
+    import numpy as np
+    from geopulse.streaming import once
+    rng, seen = random.Random(1), set()
+    firsts = lasts = np.zeros(0, np.int64)
+    for _ in range(60):
+        numbers = np.array(sorted(set(rng.choices(range(300), k=rng.randint(1, 30)))))
+        new = once.unseen(numbers, firsts, lasts)
+        assert new.tolist() == [n not in seen for n in numbers.tolist()]
+        seen |= set(numbers.tolist())
+        if new.any():
+            firsts, lasts = once.merged(numbers[new], firsts, lasts)
+        assert {n for a, b in zip(firsts, lasts) for n in range(a, b + 1)} == seen
+        assert (firsts[1:] > lasts[:-1] + 1).all()

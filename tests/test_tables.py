@@ -5,11 +5,12 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geopulse.operators import profiles, stored
 from geopulse.sources import files
 from geopulse.sources.tables import read_table
-from geopulse.streaming import upsert
+from geopulse.streaming.upsert import KeyedTable
 
 
 def rows(df):
@@ -44,15 +45,39 @@ def test_csv_report_is_one_file_with_header(spark, tmp_path):
         files.csv_sink(df, out)
 
 
-def test_upsert_versions_survive_replay(spark, tmp_path):
-    table = str(tmp_path / "table")
+def keyed_table(path, buckets=8):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
+    return KeyedTable(str(path), "k", schema, lambda rows_: rows_.groupBy("k").agg(F.max("v").alias("v")), buckets)
 
-    def merge(previous, batch):
-        rows_ = batch if previous is None else previous.unionByName(batch)
-        return rows_.groupBy("k").agg(F.max("v").alias("v"))
 
-    b0 = spark.createDataFrame([("a", 1), ("b", 5)], "k string, v int")
-    b1 = spark.createDataFrame([("a", 3)], "k string, v int")
-    for batch_id, batch in [(0, b0), (1, b1), (1, b1)]:
-        upsert.apply_batch(table, merge, batch, batch_id)
-    assert rows(upsert.read_version(spark, table, 1)) == [("a", 3), ("b", 5)]
+def test_replayed_batches_change_nothing(spark, tmp_path):
+    table = keyed_table(tmp_path)
+    assert table.read(spark).collect() == []
+    b0 = spark.createDataFrame([("a", 1), ("b", 5), (None, 2)], table.schema)
+    b1 = spark.createDataFrame([("a", 3)], table.schema)
+    for batch_id, batch in [(0, b0), (1, b1), (1, b1), (0, b0), (2, b1.limit(0))]:
+        table.apply(batch, batch_id)
+    assert rows(table.read(spark)) == [("a", 3), ("b", 5), (None, 2)]
+
+
+def test_untouched_buckets_keep_their_files(spark, tmp_path):
+    table = keyed_table(tmp_path)
+    table.apply(spark.createDataFrame([(str(i), i) for i in range(100)], table.schema), 0)
+    before = table.manifest(spark)
+    table.apply(spark.createDataFrame([("7", 700)], table.schema), 1)
+    after = table.manifest(spark)
+    assert len(before) == len(after) == 8
+    assert sum(before[bucket] != after[bucket] for bucket in before) == 1
+    assert table.read(spark).where("k = '7'").collect()[0]["v"] == 700 and table.read(spark).count() == 100
+
+
+def test_table_follows_a_stream_over_restarts(spark, tmp_path):
+    """Also when an attempt wrote its data but no version."""
+    table, source = keyed_table(tmp_path / "table"), str(tmp_path / "source")
+    for round_, batch in enumerate([[("a", 1), ("b", 2)], [("b", 1), ("c", 9)], [("a", 4)]]):
+        spark.createDataFrame(batch, table.schema).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(table.schema).parquet(source)
+        found = table.replay(stream, str(tmp_path / "checkpoint"))
+        if round_ == 1:
+            spark.createDataFrame([("z", 1)], table.schema).write.parquet(f"{table.path}/data/000000000002-left/_bucket=0")
+    assert rows(found) == [("a", 4), ("b", 2), ("c", 9)]
