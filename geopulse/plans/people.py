@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geopulse.functions.text import location_key
 from geopulse.functions.time import utc_day
-from geopulse.operators import ordered, places, profiles, spatial, stored, topk
+from geopulse.operators import (homes, ordered, places, profiles, rules, spatial, spelling, stored, topk,
+                                tweets)
 from geopulse.operators.joins import broadcast_if_bounded
+from geopulse.plans.feed import feed_records
 from geopulse.plans.state_counts import lookup_table
 from geopulse.plans.stored import current_posts
 from geopulse.session import new_work_dir
@@ -173,3 +176,54 @@ def nearest_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nearest city centre to each geotagged post."""
     found = spatial.nearest_sites(_geotagged(spark, base_dir), places.city_centres(_places(spark, base_dir)))
     return found.select("id", F.col("site_id").alias("place_id"), "distance_km")
+
+
+def rule_counts_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts per feed rule and author home state, and their share of the state's posts."""
+    posts = _posts_with_home(spark, base_dir)
+    found = rules.matches(posts, rules.parse_rules(read_table(spark, base_dir, "feed_rules")), keep=("state",))
+    totals = posts.groupBy("state").agg(F.count(F.lit(1)).alias("all"))
+    return (found.groupBy("rule_id", "state", "tag").agg(F.count(F.lit(1)).alias("posts")).join(totals, "state")
+            .select("rule_id", "state", "tag", "posts", (F.col("posts") / F.col("all")).alias("share")))
+
+
+def _known_homes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return author_home_state(spark, base_dir).where(F.col("state").isNotNull()).select("user_id", "state")
+
+
+def inferred_home_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Home states of accounts without a usable profile location, from those they exchange mentions with."""
+    return homes.spread_states(tweets.mentions(feed_records(spark, base_dir)), _known_homes(spark, base_dir))
+
+
+def state_mention_ties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly the users of each state mention those of each other."""
+    return homes.ties(tweets.mentions(feed_records(spark, base_dir)), _known_homes(spark, base_dir))
+
+
+def widened_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Included users per state: located by their profile, by a near spelling of it, or by their home state.
+
+    Users are counted per location key and account first; everything after
+    works on those counts.
+    """
+    location = F.when(F.col("location") != "null", location_key("location"))
+    counted = (tweets.included_users(read_table(spark, base_dir, "feed_log"))
+               .select("partition", "offset", "position", "user_id", location.alias("key")).distinct()
+               .groupBy("key", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    known = lookup_table(spark, base_dir).select("key", "state")
+    unknown = counted.where(F.col("key").isNotNull()).select("key").distinct().join(known, "key", "left_anti")
+    respelt = (spelling.nearest_spellings(unknown, known.select("key"))
+               .join(known.where(F.col("state").isNotNull()).withColumnRenamed("key", "known_key"), "known_key")
+               .groupBy("key").agg(F.min("state").alias("respelt"), F.max("state").alias("last"))
+               .where(F.col("respelt") == F.col("last")).drop("last"))
+    inferred = (_known_homes(spark, base_dir).unionByName(inferred_home_states(spark, base_dir).select("user_id", "state"))
+                .withColumnRenamed("state", "inferred"))
+    ways = ("state", "respelt", "inferred")
+    found = (counted.join(known, "key", "left").join(respelt, "key", "left").join(inferred, "user_id", "left")
+             .withColumn("way", F.when(F.col("state").isNotNull(), "state").when(F.col("respelt").isNotNull(), "respelt")
+                         .otherwise("inferred"))
+             .select(F.coalesce(*ways).alias("state"), "way", "n").where(F.col("state").isNotNull()))
+    return found.groupBy("state").agg(
+        *[F.sum(F.when(F.col("way") == way, F.col("n")).otherwise(0)).alias(name)
+          for way, name in zip(ways, ("located", "respelt", "inferred"))], F.sum("n").alias("total"))

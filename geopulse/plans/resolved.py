@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from geopulse.functions.payload import parse_envelope
 from geopulse.functions.text import decode_utf8, iso_utc_timestamp
 from geopulse.functions.time import utc_day
-from geopulse.operators import counts, geocode, tweets
+from geopulse.operators import counts, geocode, levels, tweets, visitors
 from geopulse.plans.feed import delivered_posts
 from geopulse.plans.state_counts import lookup_table
+from geopulse.session import new_work_dir
 from geopulse.sources.tables import read_table
 
 _POST_DDL = ("data struct<id:string,created_at:string,lang:string>, "
@@ -106,3 +107,24 @@ def exactly_once_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     posts = delivered_posts(spark, base_dir)
     located = tweets.drop_null_locations(posts.select(F.explode("locations").alias("location")))
     return counts.count_by(geocode.drop_unresolved(geocode.geocode(located, "location", lookup_table(spark, base_dir))), "state")
+
+
+def returning_users_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users seen per state and month, and how many of them were seen there the month before.
+
+    The feed is read once, for one small summary per state and day; the rest is
+    answered from those.
+    """
+    path = f"{new_work_dir(spark, 'user-summaries')}/daily"
+    rows = resolved_users(spark, base_dir).select(utc_day("event_time").alias("day"), "state", "user_id")
+    visitors.daily_summaries(rows).write.parquet(path)
+    months = visitors.united(spark.read.parquet(path), F.trunc("day", "month").alias("month"), "state")
+    before = months.select(F.add_months("month", 1).alias("month"), "state", F.col("users").alias("before"))
+    return months.join(before, ["month", "state"], "left").select(
+        "month", "state", visitors.number("users").alias("users_estimate"),
+        visitors.shared("users", "before").alias("returning_estimate"))
+
+
+def state_trend_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of days in which a state's daily count kept its level."""
+    return levels.level_changes(daily_state_counts(spark, base_dir))
