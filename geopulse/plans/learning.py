@@ -52,12 +52,14 @@ def fit_lang_classifier(spark: SparkSession, base_dir: str, work: str) -> tuple[
     labels = sizes.select("lang")
     # At most one row per language.
     labelled = posts.join(F.broadcast(labels), "lang", "left_semi")
-    if labels.limit(2).count() < 2:
-        # Fewer than two languages qualify: there is nothing to tell apart.
-        metrics = {"held_out_accuracy": None, "labels": [], "note": "fewer than two labels with enough posts"}
+    names = [row["lang"] for row in labels.limit(2).collect()]
+    if len(names) < 2:
+        # There is nothing to tell apart: a single language is the answer for every post.
+        metrics = {"held_out_accuracy": None, "labels": names, "note": "fewer than two labels with enough posts"}
         _write_metrics(spark, f"{work}/metrics", metrics)
         posts.unpersist()
-        return spark.createDataFrame([], "id string, predicted_lang string"), metrics
+        only = posts.where(~usable & F.lit(bool(names)))
+        return only.select("id", F.lit(names[0] if names else None).cast("string").alias("predicted_lang")), metrics
     held = F.col("id").endswith("0")
     train, test = labelled.where(~held), labelled.where(held)
     # Retweets copy another post's text but carry a label of their own, so the
@@ -109,10 +111,14 @@ def fit_location_classifier(spark: SparkSession, base_dir: str, work: str) -> tu
     lk = lookup_table(spark, base_dir).select("key", "state")
     keyed = keys.join(lk, "key", "left").withColumn("_held", learn.code_point_sum(F.col("key")) % 10 == 0)
     resolved = keyed.where(F.col("state").isNotNull())
-    if resolved.select("state").distinct().limit(2).count() < 2:
+    names = [row["state"] for row in resolved.select("state").distinct().limit(2).collect()]
+    if len(names) < 2:
+        # A single state is the answer for every key; without any there is no answer.
         metrics = {"held_out_accuracy": None, "note": "fewer than two states to learn"}
         _write_metrics(spark, f"{work}/metrics", metrics)
-        return spark.createDataFrame([], "key string, predicted_state string, confidence double"), metrics
+        return keyed.where(F.col("state").isNull() & F.lit(bool(names))).select(
+            "key", F.lit(names[0] if names else None).cast("string").alias("predicted_state"),
+            F.lit(1.0).alias("confidence")), metrics
     # Location keys are short: words (the place and the state name or its
     # abbreviation) carry the signal, while character n-grams of place names
     # that recur across states blur it. Complement naive Bayes copes best

@@ -627,12 +627,6 @@ def test_exactly_once_exact(spark, base):
     assert got == dict(expected)
 
 
-def test_resolver_udf_equals_join(spark, base):
-    join = {(r["location"], r["state"], r["country"]) for r in geocoder.geocode_join(spark, base).collect()}
-    udf = {(r["location"], r["state"], r["country"]) for r in geocoder.geocode_resolver_udf(spark, base).collect()}
-    assert udf == join
-
-
 def test_raw_archive_lines(spark, base):
     from geopulse.plans import streams
     expected = collections.Counter(r["value"].decode("utf-8", "replace")

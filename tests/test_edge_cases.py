@@ -179,3 +179,13 @@ def test_search_any_tag(spark):
     posts = spark.createDataFrame([("5", "#MaskUp now"), ("12", "#maskup!"), ("7", "#MaskUpNow"), ("3", None)],
                                   "id string, text string")
     assert [r["id"] for r in tweets.search_posts(posts, "#maskup", 10).collect()] == ["12", "5"]
+
+
+def test_ancestors_of_a_long_chain_and_a_ring(spark):
+    from geopulse.operators import places
+    rows = [(f"p{i}", [f"p{i + 1}"] if i < 100 else None, "admin") for i in range(101)]
+    rows += [("a", ["b"], "city"), ("b", ["a", "gone"], "city")]
+    table = spark.createDataFrame(rows, "id string, contained_within array<string>, place_type string")
+    found = {(r["id"], r["ancestor_id"]): r["depth"] for r in places.ancestors(table).collect()}
+    assert found == {(f"p{i}", f"p{j}"): j - i for i in range(101) for j in range(i + 1, 101)} | {
+        ("a", "b"): 1, ("b", "a"): 1, ("a", "a"): 2, ("b", "b"): 2}

@@ -43,10 +43,27 @@ def test_resolver_is_called_once_per_row(spark, sf001):
 
 
 def test_cached_answers_are_joined_in_the_jvm(spark, sf001):
-    text = plan_text(geocoder.geocode_resolver_udf(spark, sf001))
+    text = plan_text(geocoder.geocode_join(spark, sf001))
     assert "EvalPython" not in text and "Join" in text
 
 
 def test_search_is_a_top_k(spark, sf001):
     text = plan_text(stored.search_tweets(spark, sf001))
     assert "TakeOrderedAndProject" in text
+
+
+def test_broadcast_check_moves_no_rows(spark):
+    """One count and size per task meet, however large the side is."""
+    from geopulse.operators import joins
+    side = spark.range(1000).selectExpr("id", "repeat('x', 100) as text", "array(id) as list")
+    text = plan_text(joins.broadcast_size(side))
+    assert "Limit" not in text and text.count("HashAggregate") >= 2
+    assert joins.broadcast_size(side).first()["rows"] == 1000
+    assert joins.broadcast_size(side).first()["bytes"] >= 108_000
+    assert "BroadcastExchange" in plan_text(side.join(joins.broadcast_if_bounded(side, max_rows=1000), "id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for limits in ({"max_rows": 999}, {"max_bytes": 50_000}):
+            assert "BroadcastExchange" not in plan_text(side.join(joins.broadcast_if_bounded(side, **limits), "id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -42,3 +42,14 @@ def test_points_in_boxes(spark):
     got = {(r["id"], r["place_id"]) for r in spatial.points_in_boxes(pdf, bdf).collect()}
     want = {(p, b) for p, lon, lat in points for b, w, s, e, n in boxes if w <= lon <= e and s <= lat <= n}
     assert got == want
+
+
+def test_nearest_site_across_the_antimeridian(spark):
+    """Few sites, so that the coarse grids decide."""
+    sites = spark.createDataFrame([("west", -174.0, 8.0), ("east", 152.0, 8.0)], "site_id string, site_lon double, site_lat double")
+    rnd = random.Random(8)
+    points = [("p", 170.0, 8.0)] + [(str(i), rnd.uniform(-180, 180), rnd.uniform(-90, 90)) for i in range(500)]
+    found = spatial.nearest_sites(spark.createDataFrame(points, "id string, lon double, lat double"), sites)
+    got = {r["id"]: r["site_id"] for r in found.collect()}
+    assert got == {p: min((haversine(lat, lon, 8.0, so), s) for s, so in (("west", -174.0), ("east", 152.0)))[1]
+                   for p, lon, lat in points}
