@@ -207,10 +207,10 @@ class TextCnn:
             self.shift[g] = overall if own is None else (len(rows) * own + 100 * overall) / (len(rows) + 100)
 
     def score(self, texts: pa.Array, cut: float) -> np.ndarray:
-        """Scores from 0 to 1; ``cut`` is the score at a language's threshold."""
+        """Scores from 0 to 1, 0 without words; ``cut`` is the score at a language's threshold."""
         words, first = word_buckets(texts)
         logits = self.logits(words, first) - self.shift[language_group(texts)]
-        return 1 / (1 + np.exp(-np.clip(logits + np.log(cut / (1 - cut)), -30, 30)))
+        return (np.diff(first) > 0) / (1 + np.exp(-np.clip(logits + np.log(cut / (1 - cut)), -30, 30)))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -240,8 +240,8 @@ def add_score(docs: DataFrame, model: TextCnn, text_col: str = "text", cut: floa
     """Add ``out``, the toxicity of the whole text from 0 to 1.
 
     ``cut`` is the score from which a text counts as toxic in any language. A
-    null or empty text scores what the model gives a text without words. An
-    existing column ``out`` is replaced.
+    text without words scores 0, a null one too. An existing column ``out`` is
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few MB at any data size
 
