@@ -1,10 +1,9 @@
 """Exact top-k search by inner product with vector-approximation files.
 
-Vectors are stored in blocks, each with a small approximation beside the exact
-integers: every component's cell among 16 equal ones between the block's
-smallest and largest value. A query scans the cells, which bound each score
-from above and below, and then reads exact vectors from the highest bound
-down, until no unread one can reach the k-th best.
+Vectors are stored in blocks of small approximations: for every component, its
+cell among 256 equal ones between the block's smallest and largest value. Each
+query scans the cells, which bound every score from above and below. Only vectors
+that can still be among the best are then read exactly.
 """
 
 from __future__ import annotations
@@ -18,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopulse.llm.common import read, written
+from geopulse.operators.topk import top_k_per_group
 
-CELLS = 16
+CELLS = 256
 BLOCK = "dims int, ids binary, vectors binary, cells binary, low binary, width binary"
 FIELDS = ["dims", "ids", "vectors", "cells", "low", "width"]
 
@@ -56,42 +56,27 @@ def approximate(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Rec
         yield block(dims)
 
 
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, row: dict, k: int) -> Iterator[tuple]:
-    """(query id, vector id, score) of each query's k best in one block, ties to smaller ids."""
+def bounds_in_block(row: dict, most: int) -> tuple[np.ndarray, ...]:
+    """Query, vector, lowest and highest possible score of the pairs that may be among a query's ``most`` best."""
     dims = row["dims"]
-    ids = np.frombuffer(row["ids"], np.int64)
-    vectors = np.frombuffer(row["vectors"], np.int64).reshape(-1, dims)
+    queries = np.frombuffer(row["queries"], np.int64).reshape(-1, dims)
     cells = np.frombuffer(row["cells"], np.uint8).reshape(-1, dims)
     width = np.frombuffer(row["width"], np.int64).astype(float)
-    edge = np.frombuffer(row["low"], np.int64) + cells * width
+    low = np.frombuffer(row["low"], np.int64) + cells * width
+    high = low + (width - 1)
     up, down = np.maximum(queries, 0).astype(float), np.minimum(queries, 0).astype(float)
-    # The highest score that any vector of the same cells could have.
-    bounds = up @ (edge + (width - 1)).T + down @ edge.T
-    first = min(len(ids), 8 * k)
-    order = np.argpartition(-bounds, first - 1, axis=1)[:, :first] if first < len(ids) else None
-    for i, query in enumerate(queries):
-        bound = bounds[i]
-        read = order[i] if order is not None else np.arange(len(ids))
-        read = read[ids[read] != query_ids[i]]
-        scores = vectors[read] @ query
-        if order is not None:
-            least = np.partition(scores, -k)[-k]
-            more = np.flatnonzero(bound >= least)  # all that can still reach the k-th best
-            read = more[ids[more] != query_ids[i]]
-            scores = vectors[read] @ query
-        best = np.lexsort((ids[read], -scores))[:k]
-        for j in best:
-            yield int(query_ids[i]), int(ids[read[j]]), int(scores[j])
-
-
-def search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    least, best = up @ low.T + down @ high.T, up @ high.T + down @ low.T
+    held = best >= np.partition(least, -most, axis=1)[:, -most, None] if most < len(cells) else np.ones(best.shape, bool)
+    query, vector = np.nonzero(held)
+    return (np.frombuffer(row["query_ids"], np.int64)[query], np.frombuffer(row["ids"], np.int64)[vector],
+            least[held], best[held])
+
+
+def scan_blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            query_ids = np.frombuffer(row["query_ids"], np.int64)
-            queries = np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), -1)
-            found = list(best_in_block(queries, query_ids, row, k))
-            columns = list(zip(*found)) or [[], [], []]
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+            yield pa.record_batch([pa.array(c) for c in bounds_in_block(row, most)],
+                                  names=["query", "vector", "least", "best"])
 
 
 def top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -101,26 +86,40 @@ def top_k(vectors: DataFrame, is_query: Column, id_col: str = "vec_id", vector_c
     A component x counts as ``floor(scale * x)``. Returns ``query_id, rank,
     vec_id, score``; equal scores rank by smaller id. Rows whose vector is
     null, empty, or holds a null or non-finite component take no part, nor do
-    rows without an id. Vectors of different lengths are not compared. Scaled
+    rows without an id. Repeated rows are vectors of their own; a query meets
+    none with its own id. Vectors of different lengths are not compared. Scaled
     components must stay below 2**24 for exact sums.
     """
     odd = F.exists(vector_col, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = vectors.filter(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & ~odd)
+    usable = vectors.filter(F.col(id_col).isNotNull() & (F.size(vector_col) > 0)).filter(~odd)
     scaled = usable.select(F.col(id_col).cast("long").alias("id"), F.transform(
         vector_col, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v"), is_query.alias("q"))
-    blocks = written(scaled.select("id", "v").mapInArrow(partial(approximate, rows=rows), BLOCK)
-                     .withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
-    queries = written(scaled.filter("q").select("id", "v").repartition(max(1, -(-scaled.filter("q").count() // query_rows)))
-                      .mapInArrow(partial(approximate, rows=query_rows), BLOCK)
-                      .select("dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                              F.monotonically_increasing_id().alias("query_block")), "query-blocks")
+    # Of equal vectors no query can need more than the first k besides its own.
+    first = top_k_per_group(scaled.select("id", "v"), ["v"], [F.col("id")], k + 1)
+    distinct = written(first.groupBy("v").agg(F.collect_list("id").alias("ids"))
+                       .withColumn("vector", F.monotonically_increasing_id()), "distinct-vectors")
+    queries = written(scaled.filter("q").select("id", "v").withColumn("query", F.monotonically_increasing_id()), "queries")
+    blocks = written(distinct.select("vector", "v").mapInArrow(partial(approximate, rows=rows), BLOCK).drop("vectors")
+                     .withColumn("block", F.monotonically_increasing_id()), "cells")
+    query_blocks = written(
+        queries.select("query", "v").repartition(max(1, -(-queries.count() // query_rows)))
+        .mapInArrow(partial(approximate, rows=query_rows), BLOCK)
+        .select("dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
+                F.monotonically_increasing_id().alias("query_block")), "query-blocks")
     # Every pair of blocks is one row under a key of its own, dealt evenly.
-    pairs = (blocks.select("dims", "block").join(queries.select("dims", "query_block"), "dims")
+    pairs = (blocks.select("dims", "block").join(query_blocks.select("dims", "query_block"), "dims")
              .select("block", "query_block"))
-    each = pairs.join(queries.drop("dims"), "query_block").join(blocks, "block")
-    found = (each.repartition("block", "query_block")
-             .mapInArrow(partial(search_blocks, k=k), "query_id bigint, vec_id bigint, score bigint"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    each = pairs.join(query_blocks.drop("dims"), "query_block").join(blocks, "block").repartition("block", "query_block")
+    bounds = each.mapInArrow(partial(scan_blocks, most=k + 1), "query bigint, vector bigint, least double, best double")
+    falling = (Window.partitionBy("query").orderBy(F.desc("least"))
+               .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    able = (bounds.withColumn("cut", F.nth_value("least", k + 1).over(falling))
+            .filter(F.col("cut").isNull() | (F.col("best") >= F.col("cut"))).select("query", "vector"))
+    score = F.aggregate(F.zip_with("v", "w", lambda a, b: a * b), F.lit(0).cast("long"), lambda total, x: total + x)
+    found = (able.join(distinct, "vector").join(queries.select("query", F.col("id").alias("query_id"), F.col("v").alias("w")), "query")
+             .select("query", "query_id", score.alias("score"), F.explode("ids").alias("vec_id"))
+             .filter(F.col("vec_id") != F.col("query_id")))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
