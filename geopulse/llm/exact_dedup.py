@@ -167,9 +167,14 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     A null text counts as empty. Of rows that share text and id one stays.
     """
-    marked = mark_copies(docs, id_col, text_col, memory)
-    kept = marked.filter(F.col(id_col).eqNullSafe(F.col("_dedup_keep")))
-    return kept.dropDuplicates(["_dedup_digest"]).select(*docs.columns)
+    groups = distinct_texts(docs, id_col, text_col, memory).select(
+        F.col("digest").alias("_dedup_digest"), F.col("keep_id").alias("_dedup_keep"))
+    content = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    # With the id in the key, the copies of one text do not meet in one task.
+    keyed = docs.withColumns({"_dedup_digest": F.unhex(F.sha2(content, 256)), "_dedup_id": F.col(id_col).cast("long")})
+    kept = keyed.join(groups.withColumnRenamed("_dedup_digest", "_dedup_same"), (F.col("_dedup_digest") == F.col("_dedup_same"))
+                      & F.col("_dedup_id").eqNullSafe(F.col("_dedup_keep")))
+    return kept.dropDuplicates(["_dedup_digest", "_dedup_id"]).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

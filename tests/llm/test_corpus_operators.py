@@ -229,6 +229,20 @@ def test_top_k(spark):
         best = sorted((-int(scaled[q] @ v), i) for i, v in scaled.items() if i != q)[:5]
         expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
     assert {tuple(r) for r in found} == expected
+    assert topk.top_k(table.limit(0), F.col("vec_id") % 50 == 0).collect() == []
+
+
+def test_top_k_among_many_copies(spark):
+    """A third of all rows are one vector, and rows repeat."""
+    vectors = [(i, [1.0, 2.0] if i % 3 else [float(i % 7), 1.0]) for i in range(300)]
+    vectors += [vectors[1], vectors[1], (301, [5.0])]
+    table = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>")
+    found = topk.top_k(table, F.col("vec_id") % 50 == 0, rows=32, query_rows=4).collect()
+    for q in range(0, 300, 50):
+        own = np.array(vectors[q][1]) * 256
+        best = sorted((-int(own @ (np.array(v) * 256)), i) for i, v in vectors if i != q and len(v) == 2)[:5]
+        assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == q) == [
+            (rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
 
 
 def test_page_text(spark):
