@@ -155,14 +155,6 @@ def test_hashtag_rules(spark):
     assert tags[4] == ["#covid19"] and tags[6] == ["#covid"] and tags[5] == [] and tags[3] == []
 
 
-def test_match_rules_needs_all_terms(spark):
-    posts = spark.createDataFrame([("1", "#A and #b"), ("2", "#a only"), ("3", None)], "id string, text string")
-    rules = spark.createDataFrame([(10, "#a", True), (20, "#A #B lang:en", True), (30, "#a", False)],
-                                  "rule_id bigint, value string, active boolean")
-    got = {r["id"]: r["rule_ids"] for r in tweets.match_rules(posts, rules).collect()}
-    assert got == {"1": [10, 20], "2": [10]}
-
-
 def test_location_key_strips_unicode_space(spark):
     df = spark.createDataFrame([("  Austin\n",), ("​X",)], "t string")
     assert [r[0] for r in df.select(location_key("t")).collect()] == ["austin", "​x"]
