@@ -1,26 +1,23 @@
-"""Language-model scores, those of a weighted backoff automaton.
+"""Language-model scores from a weighted backoff automaton.
 
-In that automaton, a state is a run of words seen in training. From state h,
-the arc of word w has weight ``(c(hw) + k p(w | h')) / (c(h) + k)``, where h' is
-h without its first word; a word without an arc takes the failure arc, of weight
-``k / (c(h) + k)``, to h' and goes on from there. Both are one formula with
-``c(hw) = 0``, and the weights of a state sum to one. A text's score is the
-sum of logarithms on its path from the start state to the end token.
+A state is a run of words seen in training. From state h, the arc of word w has
+weight ``(c(hw) + k p(w | h')) / (c(h) + k)``, where h' is h without its first
+word; a word without an arc takes the failure arc, of weight ``k / (c(h) + k)``,
+to h' and goes on from there. The weights of a state sum to one. A text is
+walked once from left to right, from the start state to the end token, and its
+score is the sum of logarithms on that path.
 
-No states or arcs are built and no text is walked: a path's weights depend on
-the last few words only, so the formula is evaluated at all positions at once,
-from the counts of the n-grams that end there.
-
-The counts of a large corpus fit no single machine, and no task needs all of
-them. Texts are taken in blocks. Each block asks for the counts of its own
+The automaton of a large corpus fits no single machine, and no task needs all
+of it. Texts are taken in blocks. Each block asks for the counts of its own
 distinct n-grams, as sorted arrays that are cut by hash range. A range adds up
-the blocks' counts and answers each block, which then holds exactly the counts
-that its texts need.
+the blocks' counts and answers each block, which then builds exactly the states
+and arcs that its texts can reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -31,9 +28,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import mix, read, word_hashes, written
+from geopulse.llm.common import mix, read, text_bytes, word_hashes, written
 
 START, END = np.uint64(0x53544152), np.uint64(0x454E44)
+# Tokens walked in one go; a longer text is walked in several stretches at the same time.
+STRETCH = 1024
+# Text whose n-grams of one length are counted together; each takes about a hundred bytes meanwhile.
+RANGE_BYTES = 8 << 20
+# What a row counts for beside its text.
+ROW_BYTES = 16
 COUNTS = "block bigint, part int, size int, counts binary, types bigint, tokens bigint"
 
 
@@ -73,6 +76,28 @@ def grams_of(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]
     return grams, np.r_[begin, total]
 
 
+def cut_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """(row, ..., text) with the row number of the first row of its block instead of its own.
+
+    Blocks are consecutive rows of about ``block_bytes``, wherever batches end.
+    """
+    block, room = 0, -1
+    for batch in batches:
+        ends = text_bytes(batch.column(batch.num_columns - 1))[1] + ROW_BYTES * np.arange(len(batch) + 1)
+        rows = batch.column(0).to_numpy()
+        blocks = np.empty(len(batch), np.int64)
+        at = 0
+        while at < len(batch):
+            upto = int(np.searchsorted(ends, ends[at] + room, "right")) - 1
+            if upto <= at:  # the next row does not fit
+                block, room = rows[at], block_bytes
+                upto = max(int(np.searchsorted(ends, ends[at] + room, "right")) - 1, at + 1)
+            blocks[at:upto] = block
+            room -= int(ends[upto] - ends[at])
+            at = upto
+        yield pa.record_batch([pa.array(blocks), *batch.columns[1:]], names=["block", *batch.schema.names[1:]])
+
+
 def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
     """Consecutive rows with the same first column."""
     held: list[pa.RecordBatch] = []
@@ -89,9 +114,9 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table
         yield held[0].column(0)[0].as_py(), pa.Table.from_batches(held)
 
 
-def ask_counts(batches: Iterator[pa.RecordBatch], order: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """(block, learn, text) to each block's distinct n-grams with their own counts, by hash range."""
-    for block, rows in blocks_of(batches):
+def ask_counts(batches: Iterator[pa.RecordBatch], order: int, parts: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """(row, learn, text) to each block's distinct n-grams with their own counts, by hash range."""
+    for block, rows in blocks_of(cut_blocks(batches, block_bytes)):
         grams, first = grams_of(rows.column(2), order)
         learn = np.repeat(rows.column(1).to_numpy(), np.diff(first)).astype(np.float64)
         out = []
@@ -137,6 +162,107 @@ def answer_counts(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.
                 names=["block", "part", "size", "counts", "types", "tokens"])
 
 
+@dataclass
+class Automaton:
+    """States and arcs as arrays. State 0 has seen nothing and has an arc for every word.
+
+    ``arcs`` are sorted numbers, state * words + word, each with the log10
+    ``weight`` and the state it leads ``to``. Every state has one failure arc.
+    """
+
+    words: int
+    start: int
+    arcs: np.ndarray
+    weight: np.ndarray
+    to: np.ndarray
+    fail_weight: np.ndarray
+    fail_to: np.ndarray
+
+    def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states that one more word leads to, and the log10 weights of the arcs on the way."""
+        state, weight = state.copy(), np.zeros(len(state))
+        left = np.arange(len(state))
+        while len(left):
+            wanted = state[left] * self.words + word[left]
+            arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+            found = self.arcs[arc] == wanted
+            done, arc = left[found], arc[found]
+            weight[done] += self.weight[arc]
+            state[done] = self.to[arc]
+            left = left[~found]
+            weight[left] += self.fail_weight[state[left]]
+            state[left] = self.fail_to[state[left]]
+        return state, weight
+
+
+def automaton(codes: list[np.ndarray], counts: list[np.ndarray], place: np.ndarray, base: np.ndarray,
+              prior: float) -> Automaton:
+    """The part of the corpus automaton that some texts can reach.
+
+    ``codes[n]`` numbers the run of n + 1 tokens that ends at each token,
+    ``counts[n]`` has the corpus count of each number, ``place`` is each
+    token's position in its text and ``base`` the chance of each single token.
+    """
+    order, words = len(codes), len(counts[0])
+    first_state = np.cumsum([1, *map(len, counts[:-1])])  # of the runs of each length; the longest are no states
+    fail_to = np.zeros(first_state[-1], np.int64)
+    fail_weight = np.zeros(first_state[-1])
+    seen = counts[0] > 0
+    arcs, weights = [np.arange(words)], [np.log10(base)]
+    to = [np.where(seen, 1 + np.arange(words), 0) if order > 1 else np.zeros(words, np.int64)]
+    chance = base
+    for n in range(1, order):
+        states = slice(first_state[n - 1], first_state[n])
+        fail_weight[states] = np.log10(prior / (counts[n - 1] + prior))
+        ends = np.flatnonzero(place >= n)
+        end = np.full(len(counts[n]), -1)
+        end[codes[n][ends]] = ends  # one place where each run ends
+        runs = np.flatnonzero((end >= 0) & (counts[n] > 0))
+        end = end[runs]
+        before, shorter = codes[n - 1][end - 1], codes[n - 1][end]
+        longer = np.zeros(len(counts[n]))
+        longer[runs] = (counts[n][runs] + prior * chance[shorter]) / (counts[n - 1][before] + prior)
+        chance = longer
+        arcs.append((first_state[n - 1] + before) * words + codes[0][end])
+        weights.append(np.log10(chance[runs]))
+        if n < order - 1:
+            to.append(first_state[n] + runs)
+            fail_to[first_state[n] + runs] = first_state[n - 1] + shorter
+        else:
+            to.append(first_state[n - 1] + shorter)
+    arcs = np.concatenate(arcs)
+    by_arc = np.argsort(arcs)
+    start = codes[0][0]  # every text begins with the start mark
+    return Automaton(words, int(start + 1) if order > 1 and seen[start] else 0, arcs[by_arc],
+                     np.concatenate(weights)[by_arc], np.concatenate(to)[by_arc], fail_weight, fail_to)
+
+
+def walk(machine: Automaton, words: np.ndarray, first: np.ndarray, order: int, stretch: int = STRETCH) -> np.ndarray:
+    """Log10 weight of each text's path; all texts take a step at a time.
+
+    A state depends on the last ``order - 1`` words only. So a long text is
+    walked in stretches, each from the state that the words before it lead to.
+    """
+    size = np.diff(first) - 1
+    stretches = -(-size // stretch)
+    text = np.repeat(np.arange(len(size)), stretches)
+    done = stretch * (np.arange(len(text)) - np.repeat(np.cumsum(stretches) - stretches, stretches))
+    left = np.minimum(size[text] - done, stretch)
+    longest = np.argsort(-left, kind="stable")
+    text, done, left = text[longest], done[longest], left[longest]
+    at = first[text] + 1 + done
+    state = np.where(done > 0, 0, machine.start)
+    later = np.flatnonzero(done > 0)
+    for back in range(order - 1, 0, -1):
+        state[later], _ = machine.step(state[later], words[at[later] - back])
+    score = np.zeros(len(text))
+    for i in range(int(left[0])):
+        going = int(np.searchsorted(-left, -i))
+        state[:going], weight = machine.step(state[:going], words[at[:going] + i])
+        score[:going] += weight
+    return np.bincount(text, score, len(size))
+
+
 def score_blocks(batches: Iterator[pa.RecordBatch], order: int, parts: int, prior: float, types: int,
                  tokens: int) -> Iterator[pa.RecordBatch]:
     """Scores of each block's texts; its rows are the answers by range, then the texts."""
@@ -145,32 +271,29 @@ def score_blocks(batches: Iterator[pa.RecordBatch], order: int, parts: int, prio
         answers, texts = rows.filter(pa.array(part >= 0)), rows.filter(pa.array(part < 0))
         grams, first = grams_of(texts.column("text"), order)
         by_order = answers.column("part").to_numpy() // parts
-        seen = []
+        codes, counts = [], []
         for n in range(order):
             found = [from_planes(a, np.uint64) for a in answers.column("counts").filter(pa.array(by_order == n)).to_pylist()]
-            codes, keys = pd.factorize(grams[n])
-            counts = np.zeros(len(keys))
+            own, keys = pd.factorize(grams[n])
             if sum(map(len, found)) != len(keys):
                 raise RuntimeError(f"the texts of block {block} changed between two reads; write them to a table first")
-            counts[np.argsort(keys)] = np.concatenate(found)
-            seen.append(counts[codes])
+            answer = np.zeros(len(keys))
+            answer[np.argsort(keys)] = np.concatenate(found)
+            codes.append(own)
+            counts.append(answer)
+        del grams
+        base = (counts[0] + 0.5) / (tokens + 0.5 * (types + 1))
         place = np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
-        scored = place > 0
-        base = (seen[0] + 0.5) / (tokens + 0.5 * (types + 1))
-        chance = base.copy()
-        for n in range(1, order):
-            at = np.flatnonzero(place >= n)
-            chance[at] = (seen[n][at] + prior * chance[at]) / (seen[n - 1][at - 1] + prior)
-        heads = first[:-1]
+        score = walk(automaton(codes, counts, place, base, prior), codes[0], first, order)
 
         def total(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(np.where(scored, values, 0), heads)
+            return np.add.reduceat(np.where(place > 0, values[codes[0]], 0), first[:-1])
 
         yield pa.record_batch([
             texts.column("id").combine_chunks(), texts.column("held_out").combine_chunks(),
-            pa.array(np.diff(first) - 1), pa.array(total(seen[0] > 0).astype(np.int64)),
-            pa.array(np.full(len(heads), tokens, np.int64)), pa.array(total(np.log10(base))),
-            pa.array(total(np.log10(chance)))], names=[f.split()[0] for f in SCORES.split(", ")])
+            pa.array(np.diff(first) - 1), pa.array(total(counts[0] > 0).astype(np.int64)),
+            pa.array(np.full(len(score), tokens, np.int64)), pa.array(total(np.log10(base))), pa.array(score)],
+            names=[f.split()[0] for f in SCORES.split(", ")])
 
 
 SCORES = ("id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
@@ -178,30 +301,31 @@ SCORES = ("id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_t
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2,
-                prior: float = 300.0, block_rows: int = 4096) -> DataFrame:
+                prior: float = 300.0, block_bytes: int = 8 << 20) -> DataFrame:
     """Log10 probability of every whole text under the model of all texts that are not ``held_out``.
 
     Returns ``id, held_out, n_tokens, n_known, train_tokens, base_score,
     score``; ``base_score`` is that of single tokens. Tokens are words, A-Z as
     a-z, and an end token; a null text has the end token only. ``docs`` is read
-    twice and must give the same partitions each time, as a table does; a
-    change is noticed and raises. A task holds one block of ``block_rows``
-    rows; where memory allows, larger blocks ask for fewer counts in all.
+    several times and must give the same partitions each time, as a table does;
+    a change is noticed and raises. A task holds one block of about
+    ``block_bytes`` of text, or one longer text; where memory allows, larger
+    blocks ask for fewer counts in all.
     """
-    # The row number within a partition is in the id's lower 33 bits.
-    rows = docs.select(F.floor(F.monotonically_increasing_id() / block_rows).alias("block"),
-                       F.col(id_col).cast("long").alias("id"), held_out.alias("held_out"),
-                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spark = docs.sparkSession
-    # Each n-gram asked takes about a hundred bytes while its range is answered.
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    asked = rows.select("block", (~F.col("held_out")).cast("int").alias("learn"), "text").mapInArrow(
-        partial(ask_counts, order=order, parts=parts), "part int, block bigint, keys binary, counts binary")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
+                       held_out.alias("held_out"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text") + F.lit(ROW_BYTES))).first()[0] or 0
+    parts = -(-size // RANGE_BYTES) or 1
+    asked = rows.select("row", (~F.col("held_out")).cast("int").alias("learn"), "text").mapInArrow(
+        partial(ask_counts, order=order, parts=parts, block_bytes=block_bytes),
+        "part int, block bigint, keys binary, counts binary")
     answers = written(asked.repartitionById(order * parts, "part").sortWithinPartitions("part", "block")
                       .mapInArrow(partial(answer_counts, parts=parts), COUNTS), "ngram-counts")
     types, tokens = answers.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    texts = rows.mapInArrow(partial(cut_blocks, block_bytes=block_bytes),
+                            "block bigint, id bigint, held_out boolean, text string")
     meet = (answers.select("block", "part", "counts").unionByName(
-        rows.withColumn("part", F.lit(-1)), allowMissingColumns=True)
+        texts.withColumn("part", F.lit(-1)), allowMissingColumns=True)
         .repartition(order * parts, "block").sortWithinPartitions("block", "part"))
     return meet.mapInArrow(partial(score_blocks, order=order, parts=parts, prior=prior, types=types, tokens=tokens),
                            SCORES)
@@ -213,5 +337,4 @@ def score_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     A fifth of the documents, by the checksum of the id, is held out of the model.
     """
     checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
-    return score_texts(read(spark, base_dir, "documents"), checksum % 5 == 1, order=3,
-                       block_rows=2048).withColumnRenamed("id", "doc_id")
+    return score_texts(read(spark, base_dir, "documents"), checksum % 5 == 1, order=3).withColumnRenamed("id", "doc_id")

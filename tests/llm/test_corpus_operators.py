@@ -130,7 +130,7 @@ def test_repeated_substrings(docs, rows, empty, monkeypatch, split):
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
-@pytest.mark.parametrize("order", [2, 3])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_language_model(docs, rows, empty, order):
     held = F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))
     texts = [(i, [None, *words(t), "</end>"]) for i, t, *_ in rows]
@@ -139,7 +139,7 @@ def test_language_model(docs, rows, empty, order):
     known = {k[0]: c for k, c in counts.items() if len(k) == 1 and k != (None,)}
     total = sum(known.values())
     found = {(r["id"], round(r["score"], 4)) for r in
-             language_model.score_texts(docs, held, order=order, prior=9.0, block_rows=20).collect()}
+             language_model.score_texts(docs, held, order=order, prior=9.0, block_bytes=5000).collect()}
     expected = set()
     for i, w in texts:
         score = 0.0
@@ -174,7 +174,7 @@ def test_scores_are_those_of_a_walk_over_failure_arcs(docs, rows):
             score += np.log10(arcs.get((*state, word), 0.5 / total))
             state = (*state, word)[-2:] if (*state, word) in arcs else ()
         expected.add((i, round(float(score), 4)))
-    found = language_model.score_texts(docs, held, order=3, prior=9.0, block_rows=20).collect()
+    found = language_model.score_texts(docs, held, order=3, prior=9.0, block_bytes=5000).collect()
     assert {(r["id"], round(r["score"], 4)) for r in found} == expected
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from geopulse.llm import html_text, jaccard, mixing, sharding, toxicity
+from geopulse.llm import html_text, jaccard, language_model, mixing, sharding, toxicity
 from geopulse.session import ship_package
 
 
@@ -149,3 +149,19 @@ def test_linked_sets_share_a_key(percent):
         other = np.unique(np.r_[grams, rng.integers(0, 2**64, int(rng.integers(0, most + 1)), dtype=np.uint64)])
         if len(other) > len(grams):  # equal sets are told by their fingerprint
             assert set(jaccard.part_keys(grams, percent)) & set(jaccard.part_keys(other, percent))
+
+
+@pytest.mark.parametrize("batch", [1, 7, 300])
+def test_blocks_do_not_depend_on_batches(batch):
+    rng = random.Random(8)
+    sizes = [rng.choice([0, 5, 90, 2000]) for _ in range(300)]
+    expected, room = [], -1
+    for row, size in enumerate(sizes):
+        size += language_model.ROW_BYTES
+        if size > room:
+            block, room = row, 1000
+        room -= size
+        expected.append(block)
+    table = pa.table({"row": range(300), "text": ["x" * size for size in sizes]})
+    found = [b.column(0).to_pylist() for b in language_model.cut_blocks(iter(table.to_batches(batch)), 1000)]
+    assert sum(found, []) == expected
