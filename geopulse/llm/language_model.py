@@ -183,7 +183,7 @@ class Automaton:
         state, weight = state.copy(), np.zeros(len(state))
         left = np.arange(len(state))
         while len(left):
-            wanted = state[left] * self.words + word[left]
+            wanted = state[left].astype(np.int64) * self.words + word[left]
             arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
             found = self.arcs[arc] == wanted
             done, arc = left[found], arc[found]
@@ -205,36 +205,40 @@ def automaton(codes: list[np.ndarray], counts: list[np.ndarray], place: np.ndarr
     """
     order, words = len(codes), len(counts[0])
     first_state = np.cumsum([1, *map(len, counts[:-1])])  # of the runs of each length; the longest are no states
-    fail_to = np.zeros(first_state[-1], np.int64)
+    fail_to = np.zeros(first_state[-1], np.int32)
     fail_weight = np.zeros(first_state[-1])
     seen = counts[0] > 0
     arcs, weights = [np.arange(words)], [np.log10(base)]
-    to = [np.where(seen, 1 + np.arange(words), 0) if order > 1 else np.zeros(words, np.int64)]
+    to = [(seen * (1 + np.arange(words)) if order > 1 else np.zeros(words)).astype(np.int32)]
     chance = base
     for n in range(1, order):
         states = slice(first_state[n - 1], first_state[n])
         fail_weight[states] = np.log10(prior / (counts[n - 1] + prior))
-        ends = np.flatnonzero(place >= n)
-        end = np.full(len(counts[n]), -1)
+        ends = np.flatnonzero(place >= n).astype(np.int32)
+        end = np.full(len(counts[n]), -1, np.int32)
         end[codes[n][ends]] = ends  # one place where each run ends
+        del ends
         runs = np.flatnonzero((end >= 0) & (counts[n] > 0))
         end = end[runs]
         before, shorter = codes[n - 1][end - 1], codes[n - 1][end]
         longer = np.zeros(len(counts[n]))
         longer[runs] = (counts[n][runs] + prior * chance[shorter]) / (counts[n - 1][before] + prior)
         chance = longer
-        arcs.append((first_state[n - 1] + before) * words + codes[0][end])
+        arcs.append((first_state[n - 1] + before.astype(np.int64)) * words + codes[0][end])
         weights.append(np.log10(chance[runs]))
         if n < order - 1:
-            to.append(first_state[n] + runs)
+            to.append((first_state[n] + runs).astype(np.int32))
             fail_to[first_state[n] + runs] = first_state[n - 1] + shorter
         else:
-            to.append(first_state[n - 1] + shorter)
+            to.append((first_state[n - 1] + shorter).astype(np.int32))
+        del end, runs, before, shorter, longer
     arcs = np.concatenate(arcs)
-    by_arc = np.argsort(arcs)
+    by_arc = np.argsort(arcs).astype(np.int32)
+    arcs = arcs[by_arc]
+    weights = np.concatenate(weights)[by_arc]
     start = codes[0][0]  # every text begins with the start mark
-    return Automaton(words, int(start + 1) if order > 1 and seen[start] else 0, arcs[by_arc],
-                     np.concatenate(weights)[by_arc], np.concatenate(to)[by_arc], fail_weight, fail_to)
+    return Automaton(words, int(start + 1) if order > 1 and seen[start] else 0, arcs, weights,
+                     np.concatenate(to)[by_arc], fail_weight, fail_to)
 
 
 def walk(machine: Automaton, words: np.ndarray, first: np.ndarray, order: int, stretch: int = STRETCH) -> np.ndarray:
@@ -275,16 +279,20 @@ def score_blocks(batches: Iterator[pa.RecordBatch], order: int, parts: int, prio
         for n in range(order):
             found = [from_planes(a, np.uint64) for a in answers.column("counts").filter(pa.array(by_order == n)).to_pylist()]
             own, keys = pd.factorize(grams[n])
+            grams[n] = None
             if sum(map(len, found)) != len(keys):
                 raise RuntimeError(f"the texts of block {block} changed between two reads; write them to a table first")
             answer = np.zeros(len(keys))
             answer[np.argsort(keys)] = np.concatenate(found)
-            codes.append(own)
+            codes.append(own.astype(np.int32))
             counts.append(answer)
-        del grams
+            del own, keys, found
         base = (counts[0] + 0.5) / (tokens + 0.5 * (types + 1))
-        place = np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
-        score = walk(automaton(codes, counts, place, base, prior), codes[0], first, order)
+        place = (np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))).astype(np.int32)
+        machine = automaton(codes, counts, place, base, prior)
+        del codes[1:], counts[1:]
+        score = walk(machine, codes[0], first, order)
+        del machine
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(np.where(place > 0, values[codes[0]], 0), first[:-1])
