@@ -117,22 +117,24 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table
 def ask_counts(batches: Iterator[pa.RecordBatch], order: int, parts: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """(row, learn, text) to each block's distinct n-grams with their own counts, by hash range."""
     for block, rows in blocks_of(cut_blocks(batches, block_bytes)):
-        grams, first = grams_of(rows.column(2), order)
-        learn = np.repeat(rows.column(1).to_numpy(), np.diff(first)).astype(np.float64)
-        out = []
-        for n in range(order):
-            codes, keys = pd.factorize(grams[n])
-            counts = np.bincount(codes, learn, len(keys)).astype(np.uint32)
-            by_key = np.argsort(keys)
-            keys, counts = keys[by_key], counts[by_key]
-            edges = np.r_[np.searchsorted(keys, range_starts(parts)), len(keys)]
-            for part, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
-                if b > a:
-                    gaps = np.diff(keys[a:b], prepend=np.uint64(0))
-                    out.append((n * parts + part, block, planes(gaps), planes(counts[a:b])))
-        columns = list(zip(*out))
+        yield from ask_block(block, rows.column(1), rows.column(2), order, parts)
+
+
+def ask_block(block: int, learn: pa.ChunkedArray, texts: pa.ChunkedArray, order: int,
+              parts: int) -> Iterator[pa.RecordBatch]:
+    grams, first = grams_of(texts, order)
+    learn = np.repeat(learn.to_numpy(), np.diff(first))
+    for n in range(order):
+        keys, codes = np.unique(grams[n], return_inverse=True)
+        grams[n] = None  # one length at a time bounds what a task holds
+        counts = np.bincount(codes, learn, len(keys)).astype(np.uint32)
+        del codes
+        edges = np.r_[np.searchsorted(keys, range_starts(parts)), len(keys)]
+        out = [(n * parts + part, block, planes(np.diff(keys[a:b], prepend=np.uint64(0))), planes(counts[a:b]))
+               for part, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())) if b > a]
+        del keys, counts
         yield pa.record_batch([pa.array(c, t) for c, t in zip(
-            columns, (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], names=["part", "block", "keys", "counts"])
+            zip(*out), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], names=["part", "block", "keys", "counts"])
 
 
 def range_starts(parts: int) -> np.ndarray:
@@ -271,37 +273,43 @@ def score_blocks(batches: Iterator[pa.RecordBatch], order: int, parts: int, prio
                  tokens: int) -> Iterator[pa.RecordBatch]:
     """Scores of each block's texts; its rows are the answers by range, then the texts."""
     for block, rows in blocks_of(batches):
-        part = rows.column("part").to_numpy()
-        answers, texts = rows.filter(pa.array(part >= 0)), rows.filter(pa.array(part < 0))
-        grams, first = grams_of(texts.column("text"), order)
-        by_order = answers.column("part").to_numpy() // parts
-        codes, counts = [], []
-        for n in range(order):
-            found = [from_planes(a, np.uint64) for a in answers.column("counts").filter(pa.array(by_order == n)).to_pylist()]
-            own, keys = pd.factorize(grams[n])
-            grams[n] = None
-            if sum(map(len, found)) != len(keys):
-                raise RuntimeError(f"the texts of block {block} changed between two reads; write them to a table first")
-            answer = np.zeros(len(keys))
-            answer[np.argsort(keys)] = np.concatenate(found)
-            codes.append(own.astype(np.int32))
-            counts.append(answer)
-            del own, keys, found
-        base = (counts[0] + 0.5) / (tokens + 0.5 * (types + 1))
-        place = (np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))).astype(np.int32)
-        machine = automaton(codes, counts, place, base, prior)
-        del codes[1:], counts[1:]
-        score = walk(machine, codes[0], first, order)
-        del machine
-
-        def total(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(np.where(place > 0, values[codes[0]], 0), first[:-1])
-
-        yield pa.record_batch([
-            texts.column("id").combine_chunks(), texts.column("held_out").combine_chunks(),
-            pa.array(np.diff(first) - 1), pa.array(total(counts[0] > 0).astype(np.int64)),
-            pa.array(np.full(len(score), tokens, np.int64)), pa.array(total(np.log10(base))), pa.array(score)],
-            names=[f.split()[0] for f in SCORES.split(", ")])
+        yield score_block(block, rows, order, parts, prior, types, tokens)
+
+
+def score_block(block: int, rows: pa.Table, order: int, parts: int, prior: float, types: int,
+                tokens: int) -> pa.RecordBatch:
+    part = rows.column("part").to_numpy()
+    texts = rows.filter(pa.array(part < 0))
+    grams, first = grams_of(texts.column("text"), order)
+    codes, counts = [], []
+    for n in range(order):
+        answers = rows.column("counts").filter(pa.array((part >= n * parts) & (part < (n + 1) * parts)))
+        # Ranges come in order, so their counts are in the order of the sorted hashes.
+        found = np.concatenate([from_planes(a.as_buffer(), np.uint64) for a in answers])
+        own, keys = pd.factorize(grams[n])  # numbers in order of appearance keep neighbours close in memory
+        grams[n] = None
+        if len(found) != len(keys):
+            raise RuntimeError(f"the texts of block {block} changed between two reads; write them to a table first")
+        codes.append(own.astype(np.int32))
+        counts.append(np.empty(len(keys)))
+        counts[n][np.argsort(keys)] = found
+        del answers, found, own, keys
+    del rows
+    base = (counts[0] + 0.5) / (tokens + 0.5 * (types + 1))
+    place = (np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))).astype(np.int32)
+    machine = automaton(codes, counts, place, base, prior)
+    del codes[1:], counts[1:]
+    score = walk(machine, codes[0], first, order)
+    del machine
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.where(place > 0, values[codes[0]], 0), first[:-1])
+
+    return pa.record_batch([
+        texts.column("id").combine_chunks(), texts.column("held_out").combine_chunks(),
+        pa.array(np.diff(first) - 1), pa.array(total(counts[0] > 0).astype(np.int64)),
+        pa.array(np.full(len(score), tokens, np.int64)), pa.array(total(np.log10(base))), pa.array(score)],
+        names=[f.split()[0] for f in SCORES.split(", ")])
 
 
 SCORES = ("id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
