@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import mix, read, text_bytes, word_hashes, written
+from geopulse.llm.common import mix, read, shuffles_freed, text_bytes, word_hashes, written
 
 START, END = np.uint64(0x53544152), np.uint64(0x454E44)
 # Tokens walked in one go; a longer text is walked in several stretches at the same time.
@@ -335,8 +335,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     asked = rows.select("row", (~F.col("held_out")).cast("int").alias("learn"), "text").mapInArrow(
         partial(ask_counts, order=order, parts=parts, block_bytes=block_bytes),
         "part int, block bigint, keys binary, counts binary")
-    answers = written(asked.repartitionById(order * parts, "part").sortWithinPartitions("part", "block")
-                      .mapInArrow(partial(answer_counts, parts=parts), COUNTS), "ngram-counts")
+    with shuffles_freed(docs.sparkSession):
+        answers = written(asked.repartitionById(order * parts, "part").sortWithinPartitions("part", "block")
+                          .mapInArrow(partial(answer_counts, parts=parts), COUNTS), "ngram-counts")
     types, tokens = answers.agg(F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     texts = rows.mapInArrow(partial(cut_blocks, block_bytes=block_bytes),
                             "block bigint, id bigint, held_out boolean, text string")

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from geopulse.llm import html_text, jaccard, language_model, mixing, sharding, toxicity
+from geopulse.llm import common, html_text, jaccard, language_model, mixing, sharding, toxicity
 from geopulse.session import ship_package
 
 
@@ -165,3 +165,15 @@ def test_blocks_do_not_depend_on_batches(batch):
     table = pa.table({"row": range(300), "text": ["x" * size for size in sizes]})
     found = [b.column(0).to_pylist() for b in language_model.cut_blocks(iter(table.to_batches(batch)), 1000)]
     assert sum(found, []) == expected
+
+
+def test_cleanup_setting_is_put_back(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    with pytest.raises(ValueError), common.shuffles_freed(spark):
+        assert spark.conf.get(setting) == "true"
+        raise ValueError
+    assert spark.conf.get(setting) == before
+    with common.shuffles_freed(spark):
+        table = common.written(spark.range(1000).repartition(7, "id"), "shuffled")
+    assert table.count() == 1000
