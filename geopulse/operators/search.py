@@ -13,6 +13,24 @@ from pyspark.sql import functions as F
 WORD = "[\\p{L}\\p{N}]+"
 # How fast repeats of a word in a post lose weight, and how much a post's length counts.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+# Words in one file of the index, which one task sorts. Above this many files (or shuffle partitions,
+# if more), files grow instead: to deal out to more, Spark gathers all words of a task in memory.
+FILE_WORDS, MOST_FILES = 500_000, 200
+
+
+def word_counts(split: DataFrame) -> DataFrame:
+    """``id, length, word, times``: the distinct words of each row of ``split(id, words)`` and how often each occurs.
+
+    Equal words stand together once a post's words are sorted, so each row is
+    counted by itself and a task holds the words of one post at a time.
+    """
+    starts = F.transform("words", lambda word, i: F.when(~word.eqNullSafe(F.get("words", i - 1)), i))
+    runs = F.transform("starts", lambda start, k: F.struct(
+        F.get("words", start).alias("word"),
+        (F.coalesce(F.get("starts", k + 1), F.size("words")) - start).cast("bigint").alias("times")))
+    return (split.select("id", F.sort_array("words").alias("words"))
+            .select("id", F.size("words").alias("length"), "words", F.array_compact(starts).alias("starts"))
+            .select("id", "length", F.inline(runs)))
 
 
 def write_index(posts: DataFrame, path: str) -> None:
@@ -20,14 +38,16 @@ def write_index(posts: DataFrame, path: str) -> None:
 
     Words are runs of letters and digits, lower-cased. Posts without text are
     not in the index; those without words count in the number of posts.
+    Each id stands for one post.
     """
     words = F.transform(F.regexp_extract_all("text", F.lit(WORD), 0), lambda w: F.lower(w))
     split = posts.where(F.col("text").isNotNull()).select("id", words.alias("words"))
     split.agg(F.count(F.lit(1)).alias("posts"), F.coalesce(F.sum(F.size("words")), F.lit(0)).alias("words")) \
         .write.parquet(f"{path}/totals")
-    (split.select("id", F.size("words").alias("length"), F.explode("words").alias("word"))
-     .groupBy("id", "length", "word").agg(F.count(F.lit(1)).alias("times"))
-     .repartitionByRange("word", "id").sortWithinPartitions("word").write.parquet(f"{path}/words"))
+    spark = posts.sparkSession
+    files = min(spark.read.parquet(f"{path}/totals").first()["words"] // FILE_WORDS + 1,
+                max(MOST_FILES, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    word_counts(split).repartitionByRange(files, "word", "id").sortWithinPartitions("word").write.parquet(f"{path}/words")
 
 
 def ranked(spark: SparkSession, path: str, words: tuple[str, ...], most: int = 10) -> DataFrame:

@@ -13,6 +13,7 @@ from geopulse.operators import fields, names, rules, search, spelling
 from geopulse.plans import feed, geocoder, stored
 
 from . import brute
+from .test_plans import plan_text
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -96,6 +97,20 @@ def test_ranked_search(spark, base, tmp_path):
     assert search.ranked(spark, str(tmp_path / "empty"), words).collect() == []
 
 
+def test_index_tasks_do_not_grow_with_the_posts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "FILE_WORDS", 500)
+    texts = {str(i): f"Mask mask {i} {i % 7} x{i % 50} {i} mask" for i in range(1000)} | {"none": "", "signs": "?!"}
+    search.write_index(spark.createDataFrame(list(texts.items()), "id string, text string").coalesce(1), str(tmp_path))
+    index = spark.read.parquet(f"{tmp_path}/words").withColumn("file", F.input_file_name()).collect()
+    assert sorted((r["id"], r["length"], r["word"], r["times"]) for r in index) == sorted(
+        (i, len(text.split()), word, times) for i, text in texts.items() if i != "signs"
+        for word, times in Counter(text.lower().split()).items())
+    assert max(Counter(r["file"] for r in index).values()) <= 1000
+    # An aggregate would hold the words of all posts of a task.
+    split = spark.createDataFrame([("1", ["b", "a", "b"])], "id string, words array<string>")
+    assert "Aggregate" not in plan_text(search.word_counts(split))
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
